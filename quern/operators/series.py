@@ -56,18 +56,23 @@ def _requests(spark: SparkSession, values: Sequence, dtype: T.DataType, name: st
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], schema)
 
 
-def lookup_labels(series: DataFrame, labels: Sequence[str], default=None,
+def requests_frame(spark: SparkSession, values: Sequence, dtype: T.DataType,
+                   name: str = "label") -> DataFrame:
+    """A small request list as ``(request_no, <name>)``, request_no 1-based."""
+    return _requests(spark, values, dtype, name)
+
+
+def lookup_labels(series: DataFrame, requests: DataFrame, default=None,
                   keep: Sequence[str] = ()) -> DataFrame:
     """Every match of each requested label, or one default row for a missing label.
 
-    Output: request_no (1-based, in request order), label, found, pos, *keep, value.
-    A left join from the (small) request list keeps misses; ``found`` tells a
-    stored NULL from a default, which ``coalesce`` would not.
+    ``requests`` is ``(request_no, label)``.  Output: request_no, label,
+    found, pos, *keep, value.  A left join from the (small) request list keeps
+    misses; ``found`` tells a stored NULL from a default, which ``coalesce``
+    would not.
     """
-    spark = series.sparkSession
-    req = _requests(spark, list(labels), series.schema["label"].dataType, "label")
     matched = series.select("label", "pos", "value", *keep).withColumn("_hit", F.lit(True))
-    j = F.broadcast(req).join(matched, on="label", how="left")
+    j = F.broadcast(requests).join(matched, on="label", how="left")
     found = F.coalesce(F.col("_hit"), F.lit(False))
     value = F.when(found, F.col("value")).otherwise(F.lit(default).cast(series.schema["value"].dataType))
     return j.select("request_no", "label", found.alias("found"), "pos", *keep, value.alias("value"))
@@ -87,19 +92,19 @@ def slice_labels(series: DataFrame, start_label, end_label) -> DataFrame:
     return series.filter((F.col("pos") >= lo) & (F.col("pos") <= hi))
 
 
-def contains(df: DataFrame, column: str, probes: Sequence, kind: str) -> DataFrame:
+def contains(df: DataFrame, column: str, probes: DataFrame, kind: str) -> DataFrame:
     """Whether each probe occurs in ``column``: (kind, probe_no, probe, present).
 
-    A left-semi style join of the small probe list against the distinct
-    matching values; exact equality.
+    ``probes`` is ``(request_no, probe)``, a small list.  The table is
+    semi-joined against the broadcast probe list, so only matching values
+    travel, and equality is exact.
     """
-    spark = df.sparkSession
-    req = _requests(spark, list(probes), df.schema[column].dataType, "probe")
-    hits = (df.select(F.col(column).alias("probe")).join(F.broadcast(req.select("probe")), "probe", "left_semi")
+    hits = (df.select(F.col(column).alias("probe"))
+            .join(F.broadcast(probes.select("probe")), "probe", "left_semi")
             .distinct().withColumn("_hit", F.lit(True)))
-    out = req.join(hits, "probe", "left")
-    return out.select(F.lit(kind).alias("kind"), F.col("request_no").alias("probe_no"), "probe",
-                      F.coalesce(F.col("_hit"), F.lit(False)).alias("present"))
+    out = probes.join(hits, "probe", "left")
+    return out.select(F.lit(kind).alias("kind"), F.col("request_no").cast("int").alias("probe_no"),
+                      "probe", F.coalesce(F.col("_hit"), F.lit(False)).alias("present"))
 
 
 def last_value_dictionary(df: DataFrame, key: str, value: str, order: str,
@@ -139,5 +144,6 @@ def mapped_by_literal(c: Column, mapping: dict) -> Column:
 
 __all__ = [
     "labelled_series", "at_positions", "slice_positions", "slice_from_end", "lookup_labels",
+    "requests_frame",
     "slice_labels", "contains", "last_value_dictionary", "map_values", "mapped_by_literal",
 ]
