@@ -65,10 +65,9 @@ def fill_with_mean(df: DataFrame, column: str, flag: str | None = None) -> DataF
     present = F.when(~is_missing(df, column), src)
     mean = df.agg(F.avg(present)).scalar()
     missing = is_missing(df, column)
-    out = df.withColumn(column, F.when(missing, mean).otherwise(src))
-    if flag:
-        out = out.withColumn(flag, missing)
-    return out
+    out = df.withColumn(flag or "_missing", missing)
+    out = out.withColumn(column, F.when(F.col(flag or "_missing"), mean).otherwise(src))
+    return out if flag else out.drop("_missing")
 
 
 def present_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -320,3 +320,45 @@ def watermarked_hourly_ratings_stream(spark: SparkSession, base_dir: str, out_di
 
 
 __all__ = ["RATINGS_SCHEMA", "pair_state_columns"]
+
+
+# --- collaborative filtering -------------------------------------------------------------
+
+def movie_ratings_als(spark: SparkSession, base_dir: str, out_dir: str | None = None, seed: int = 42,
+                      train_share: float = 0.8, rank: int = 10, max_iter: int = 5,
+                      reg_param: float = 0.01) -> DataFrame:
+    """Factorise current ratings, predict held-out pairs and summarise the absolute error.
+
+    Pairs are split by a seeded hash of (user, movie).  ALS needs 32-bit ids,
+    so users and movies are renumbered with dense positions and joined back.
+    Test predictions are written keyed by user_id and movie_id; a pair whose
+    user or movie has no training rating stays unscored (NaN).
+    """
+    from quern.ml.features import split_by_key
+    from quern.ml.models import fit_als
+    from quern.operators.ordering import dense_positions
+
+    root = job_dir(spark, "movie_ratings_als", out_dir)
+    pairs = cut_pairs(spark, base_dir, root)
+    users = dense_positions(pairs.select("user_id").distinct(), ["user_id"], pos_col="user_idx")
+    items = dense_positions(pairs.select("movie_id").distinct(), ["movie_id"], pos_col="movie_idx")
+    coded = (pairs.join(users, "user_id").join(items, "movie_id")
+             .withColumn("user_idx", F.col("user_idx").cast("int"))
+             .withColumn("movie_idx", F.col("movie_idx").cast("int")))
+    key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
+    train, test = split_by_key(coded.withColumn("_pair", key), "_pair", seed, train_share)
+    model = fit_als(train, "user_idx", "movie_idx", "rating", rank=rank, max_iter=max_iter,
+                    reg_param=reg_param, seed=seed)
+    pred = model.transform(test).select("user_id", "movie_id", "rating", F.col("prediction").cast("double"))
+    pred.write.mode("overwrite").parquet(f"{root}/test_predictions")
+    scored = spark.read.parquet(f"{root}/test_predictions")
+    err = F.when(~F.isnan("prediction"), F.abs(F.col("rating") - F.col("prediction")))
+    return scored.agg(F.count(F.lit(1)).alias("n_test"), F.count(err).alias("n_scored"),
+                      F.avg(err).alias("mean_abs_error"), F.stddev_samp(err).alias("stddev_abs_error"),
+                      F.min(err).alias("min_abs_error"), F.max(err).alias("max_abs_error"))
+
+
+def cut_pairs(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Current rating per (user, movie), written once under ``root`` and read back."""
+    current_ratings(ratings(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/current_pairs")
+    return spark.read.parquet(f"{root}/current_pairs")

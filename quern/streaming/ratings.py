@@ -140,10 +140,16 @@ def run_watermarked_hourly_ratings(spark: SparkSession, source: str, out_dir: st
     each hour is appended to a Parquet file sink exactly once when it closes.
     """
     events = read_rating_stream(spark, source, max_files_per_trigger)
-    kept = (events.withWatermark("rated_at", lateness)
+    # Watermarks need a zoned timestamp: read the wall-clock rating time in the
+    # session time zone, and turn the hour bounds back into wall-clock times.
+    zoned = events.withColumn("rated_at", F.col("rated_at").cast("timestamp"))
+    kept = (zoned.withWatermark("rated_at", lateness)
             .dropDuplicatesWithinWatermark(["rating_id"])
             .filter(F.col("rating").isNotNull()))
-    q = (_flatten_hourly(_hourly(kept)).writeStream.outputMode("append").format("parquet")
+    hours = _flatten_hourly(_hourly(kept)) \
+        .withColumn("window_start", F.col("window_start").cast("timestamp_ntz")) \
+        .withColumn("window_end", F.col("window_end").cast("timestamp_ntz"))
+    q = (hours.writeStream.outputMode("append").format("parquet")
          .option("path", f"{out_dir}/hours")
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
