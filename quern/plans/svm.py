@@ -16,8 +16,8 @@ from quern.ml.models import (
     training_history, tune_linear,
 )
 from quern.plans.regression import linear_fit_report
-from quern.session import cut_lineage, job_dir
-from quern.sources.libsvm import dense_features, parse_svm_text, read_libsvm, with_width, write_libsvm
+from quern.session import cut_lineage, job_dir, spread
+from quern.sources.libsvm import sparse_features, parse_svm_text, read_libsvm, with_width, write_libsvm
 from quern.sources.tables import read_table
 
 # The tuning grid's regularisation strengths.
@@ -27,14 +27,11 @@ SVM_REG_PARAMS = [0.1, 0.01]
 def parsed_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parsed samples (with each dataset's width) and quarantined lines.
 
-    The parse runs once: its result is checkpointed, and both outputs and
-    the width are read from that checkpoint.
+    The regular expressions run once: their result is checkpointed, and both
+    outputs and the width are read from that checkpoint.
     """
-    raw = read_table(spark, base_dir, "svm_lines")
+    raw = spread(read_table(spark, base_dir, "svm_lines"))
     good, bad = parse_svm_text(raw)
-    tagged = cut_lineage(good.unionByName(bad, allowMissingColumns=True))
-    good = tagged.filter(F.col("reason").isNull()).drop("reason")
-    bad = tagged.filter(F.col("reason").isNotNull()).drop("label", "indices", "values")
     return with_width(good, "dataset"), bad
 
 
@@ -58,7 +55,7 @@ def samples(spark: SparkSession, base_dir: str, dataset: str) -> tuple[DataFrame
     good, _ = parsed_lines(spark, base_dir)
     rows = good.filter(F.col("dataset") == dataset)
     width = rows.agg(F.coalesce(F.max("width"), F.lit(0))).first()[0]
-    return cut_lineage(dense_features(rows)), int(width)
+    return cut_lineage(sparse_features(rows)), int(width)
 
 
 def svm_linear_fit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,19 +11,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.ml.features import as_vector, compress_vectors
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from quern.operators.joins import join_lookup
+from quern.session import cut_lineage
 
 # A finite decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 
-def _finite(text: Column) -> Column:
-    v = text.try_cast("double")
-    return text.rlike(f"^{NUMBER}$") & v.isNotNull() & (F.abs(v) < F.lit(float("inf")))
+def extract_svm_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """One pass of regular expressions over the raw lines.
 
+    Adds ``_text`` (trimmed line), ``_label_ok``/``_line_ok`` (syntax of the
+    label and of the whole line), ``_label``, ``_idx`` (1-based indices) and
+    ``_vals``.  Materialise the result before classifying it: otherwise the
+    optimiser inlines the extractions into every check that reads them.
+    """
+    text = F.regexp_replace(F.col(line), r"^[ \t]+|[ \t]+$", "")
+    t = df.withColumn("_text", text)
+    return t.select(
+        *df.columns, "_text",
+        F.col("_text").rlike(rf"^{NUMBER}([ \t]|$)").alias("_label_ok"),
+        F.col("_text").rlike(rf"^{NUMBER}([ \t]+\d+:{NUMBER})*$").alias("_line_ok"),
+        F.regexp_extract("_text", rf"^({NUMBER})", 1).try_cast("double").alias("_label"),
+        F.regexp_extract_all("_text", F.lit(r"[ \t](\d+):"), 1).try_cast("array<bigint>").alias("_idx"),
+        F.regexp_extract_all("_text", F.lit(rf":({NUMBER})"), 1).try_cast("array<double>").alias("_vals"))
+
+
+def classify_svm_fields(t: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``reason`` (NULL for a valid line), ``label``, ``indices`` (0-based) and ``values``."""
+    inf = F.lit(float("inf"))
+    idx_c, vals_c = F.col("_idx"), F.col("_vals")
+    finite_vals = ~(F.array_contains(vals_c, inf) | F.array_contains(vals_c, -inf))
+    ascending = F.sort_array(F.array_distinct(idx_c)) == idx_c
+    reason = (F.when(F.col("_text") == "", F.lit("empty line"))
+              .when(~F.col("_label_ok") | F.col("_label").isNull() | (F.abs(F.col("_label")) == inf),
+                    F.lit("missing or bad label"))
+              .when(~F.col("_line_ok") | idx_c.isNull() | vals_c.isNull(), F.lit("bad index:value pair"))
+              .when(F.coalesce(F.array_min(idx_c) < 1, F.lit(False)), F.lit("index below 1"))
+              .when(F.coalesce(F.array_max(idx_c) > F.lit(2147483647), F.lit(False)), F.lit("index too large"))
+              .when(~finite_vals, F.lit("value not finite"))
+              .when(~ascending, F.lit("indices not strictly ascending")))
+    ok = reason.isNull()
+    return t.select(
+        *columns, reason.alias("reason"),
+        F.when(ok, F.col("_label")).alias("label"),
+        F.when(ok, F.transform(idx_c.cast("array<int>"), lambda i: i - 1)).alias("indices"),
+        F.when(ok, vals_c).alias("values"))
 
-def parse_svm_text(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+
+def parse_svm_text(df: DataFrame, line: str = "line", materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into parsed samples and quarantined lines.
 
     Spaces and tabs at either end are ignored; tokens are separated by runs
@@ -31,33 +68,18 @@ def parse_svm_text(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFr
     i >= 1, finite v and strictly ascending i.  Parsed rows keep every input
     column plus ``label``, ``indices`` (i - 1) and ``values``; quarantined
     rows keep every input column plus ``reason``.
+
+    One regular expression checks the whole line; indices and values are
+    pulled out with ``regexp_extract_all`` and checked with array functions
+    (strictly ascending means sorting and de-duplicating changes nothing).
+    The extraction is checkpointed once, and both outputs read from it.
     """
-    trimmed = F.regexp_replace(F.col(line), r"^[ \t]+|[ \t]+$", "")
-    tokens = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t]+"))
-    t = df.withColumn("_tok", tokens)
-    n = F.size("_tok")
-    label_text = F.get(F.col("_tok"), 0)
-    pairs = F.when(n > 1, F.slice("_tok", 2, n - 1)).otherwise(F.array().cast("array<string>"))
-    t = t.withColumn("_pairs", pairs)
-    pair_ok = F.forall("_pairs", lambda p: p.rlike(rf"^\d+:{NUMBER}$"))
-    idx = F.transform("_pairs", lambda p: F.regexp_extract(p, r"^(\d+):", 1).try_cast("int"))
-    vals = F.transform("_pairs", lambda p: F.regexp_extract(p, r"^\d+:(.*)$", 1).try_cast("double"))
-    t = t.withColumn("_idx", idx).withColumn("_vals", vals)
-    idx_ok = F.forall("_idx", lambda i: i.isNotNull() & (i >= 1))
-    vals_ok = F.forall("_vals", lambda v: v.isNotNull() & (F.abs(v) < F.lit(float("inf"))))
-    ascending = F.expr("size(_idx) <= 1 OR forall(sequence(1, size(_idx) - 1), k -> _idx[k] > _idx[k - 1])")
-    reason = (F.when(n == 0, F.lit("empty line"))
-              .when(~_finite(label_text), F.lit("missing or bad label"))
-              .when(~pair_ok, F.lit("bad index:value pair"))
-              .when(~idx_ok, F.lit("index below 1"))
-              .when(~vals_ok, F.lit("value not finite"))
-              .when(~ascending, F.lit("indices not strictly ascending")))
-    t = t.withColumn("_reason", reason)
-    base_cols = df.columns
-    bad = t.filter(F.col("_reason").isNotNull()).select(*base_cols, F.col("_reason").alias("reason"))
-    good = t.filter(F.col("_reason").isNull()).select(
-        *base_cols, label_text.try_cast("double").alias("label"),
-        F.transform("_idx", lambda i: i - 1).alias("indices"), F.col("_vals").alias("values"))
+    fields = extract_svm_fields(df, line)
+    if materialize:
+        fields = cut_lineage(fields)
+    tagged = classify_svm_fields(fields, df.columns)
+    good = tagged.filter(F.col("reason").isNull()).drop("reason")
+    bad = tagged.filter(F.col("reason").isNotNull()).drop("label", "indices", "values")
     return good, bad
 
 
@@ -68,15 +90,21 @@ def with_width(parsed: DataFrame, group: str) -> DataFrame:
     return join_lookup(parsed, widths, group, how="left", check_unique=False)
 
 
-def dense_features(df: DataFrame, output: str = "features") -> DataFrame:
-    """A vector column of each row's ``width`` from ``indices``/``values`` (absent indices 0).
+@F.udf(VectorUDT())
+def _sparse_vector(width, indices, values):
+    return SparseVector(width, indices, values)
+
+
+def sparse_features(df: DataFrame, output: str = "features") -> DataFrame:
+    """A sparse vector column of each row's ``width`` from ``indices``/``values``.
 
-    Vectors are stored in their smaller form, so mostly-zero rows stay sparse.
+    Spark SQL has no constructor for sparse ML vectors, so a one-line Python
+    helper builds each vector from its (already parsed and validated)
+    arrays.  Dense arrays of the full width would cost width x rows memory
+    and an interpreted per-element lambda; the sparse form costs only the
+    stored pairs.
     """
-    dense = F.transform(F.sequence(F.lit(0), F.col("width") - 1),
-                        lambda i: F.coalesce(F.element_at(F.map_from_arrays("indices", "values"), i), F.lit(0.0)))
-    with_dense = df.withColumn("_dense", F.when(F.col("width") > 0, dense).otherwise(F.array().cast("array<double>")))
-    return compress_vectors(with_dense.withColumn("_vec", as_vector("_dense")), "_vec", output).drop("_dense", "_vec")
+    return df.withColumn(output, _sparse_vector(F.col("width"), F.col("indices"), F.col("values")))
 
 
 def libsvm_lines(parsed: DataFrame) -> Column:
