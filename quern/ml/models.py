@@ -28,7 +28,7 @@ from quern.ml.evaluation import nearest_centre
 
 def fit_linear(df: DataFrame, features: str = "features", label: str = "label", reg_param: float = 0.3,
                elastic_net_param: float = 0.8, max_iter: int = 100, fit_intercept: bool = True,
-               tol: float = 1e-6):
+               tol: float = 1e-10):
     """Elastic-net linear regression with standardised features (Spark's objective)."""
     est = LinearRegression(featuresCol=features, labelCol=label, regParam=reg_param,
                            elasticNetParam=elastic_net_param, maxIter=max_iter,
