@@ -31,6 +31,15 @@ def at_positions(series: DataFrame, positions: Sequence[int]) -> DataFrame:
     return series.filter(F.col("pos").isin([int(p) for p in positions]))
 
 
+def take_positions(series: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rows at requested positions, tagged with their request number.
+
+    ``requests`` is ``(request_no, pos)``; a position asked twice appears
+    twice, an absent one gives no row.  Sort by ``request_no`` for request order.
+    """
+    return F.broadcast(requests).join(series, "pos", "inner")
+
+
 def slice_positions(series: DataFrame, start: int | None, stop: int | None) -> DataFrame:
     """Half-open slice ``[start, stop)`` of positions; either end may be open."""
     cond = F.lit(True)
@@ -143,7 +152,7 @@ def mapped_by_literal(c: Column, mapping: dict) -> Column:
 
 
 __all__ = [
-    "labelled_series", "at_positions", "slice_positions", "slice_from_end", "lookup_labels",
+    "labelled_series", "at_positions", "take_positions", "slice_positions", "slice_from_end", "lookup_labels",
     "requests_frame",
     "slice_labels", "contains", "last_value_dictionary", "map_values", "mapped_by_literal",
 ]

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.expressions import normalized_key
-from quern.operators.grouping import first_last_present, group_min_max
+from quern.operators.grouping import first_last_present, group_agg_all, group_min_max
 from quern.operators.ordering import dense_positions, top_n_per_group
-from quern.operators.series import contains, labelled_series, lookup_labels, slice_labels
+from quern.operators.series import contains, labelled_series, lookup_labels, slice_labels, take_positions
 from quern.operators.stats import is_unique, value_counts
 from quern.sources.tables import read_table
 
@@ -329,3 +329,36 @@ SELECT firm_id, company, row_number() OVER (ORDER BY firm_id) - 1 AS old_pos,
        row_number() OVER (ORDER BY company, firm_id) - 1 AS new_pos
 FROM firms
 """
+
+
+def sector_numeric_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum of every numeric column per sector group (the key column itself excluded)."""
+    df = keyed_firms(spark, base_dir).drop("sector")
+    return group_agg_all(df, ["sector_key"], "sum", ["revenue", "profits", "employees"])
+
+
+SECTOR_NUMERIC_SUMS_SQL = f"""
+SELECT {SECTOR_KEY} AS sector_key, sum(revenue) AS sum_revenue, sum(profits) AS sum_profits,
+       sum(employees) AS sum_employees
+FROM firms GROUP BY {SECTOR_KEY}
+"""
+
+
+def firms_at_positions(spark: SparkSession, base_dir: str, positions: Sequence[int] = (5, 0, 3, 5, 10**9)
+                       ) -> DataFrame:
+    """Firms at requested listing positions, tagged with the request number (a repeated
+    position appears twice, an absent one not at all)."""
+    requests = spark.createDataFrame([(i + 1, int(p)) for i, p in enumerate(positions)],
+                                     "request_no int, pos bigint")
+    got = take_positions(firm_series(spark, base_dir), requests)
+    return got.select("request_no", "pos", "firm_id", F.col("label").alias("company"),
+                      F.col("value").alias("revenue"))
+
+
+FIRMS_AT_POSITIONS_SQL = """
+WITH s AS (SELECT *, row_number() OVER (ORDER BY firm_id) - 1 AS pos FROM firms),
+r AS (SELECT * FROM (VALUES (1, 5), (2, 0), (3, 3), (4, 5), (5, 1000000000)) t(request_no, pos))
+SELECT CAST(r.request_no AS INTEGER) AS request_no, CAST(r.pos AS BIGINT) AS pos, s.firm_id, s.company,
+       s.revenue
+FROM r JOIN s ON s.pos = r.pos
+"""
