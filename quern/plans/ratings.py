@@ -38,9 +38,15 @@ def movies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_events(spark: SparkSession, base_dir: str, rated_only: bool = True) -> DataFrame:
-    """One row per rating_id; with ``rated_only`` the events without a rating are left out."""
-    df = first_per_key(ratings(spark, base_dir), ["rating_id"])
-    return df.filter(F.col("rating").isNotNull()) if rated_only else df
+    """One row per rating_id; with ``rated_only`` the events without a rating are left out.
+
+    Copies of an event are identical, so the NULL-rating filter runs before
+    the de-duplication and shrinks its shuffle.
+    """
+    df = ratings(spark, base_dir)
+    if rated_only:
+        df = df.filter(F.col("rating").isNotNull())
+    return first_per_key(df, ["rating_id"])
 
 
 EVENTS = "(SELECT DISTINCT ON (rating_id) * FROM ratings WHERE rating IS NOT NULL)"
