@@ -17,7 +17,7 @@ from quern.operators.joins import join_lookup
 from quern.operators.ordering import file_order_positions
 from quern.operators.relational import append_rows
 from quern.operators.stats import approx_distinct, approx_quantiles, value_counts
-from quern.session import job_dir
+from quern.session import job_dir, source_job_dir
 from quern.sources.tables import RATINGS_SCHEMA, read_table, table_path
 from quern.streaming.ratings import (
     flatten_pairs, fold_pairs, pair_state_columns, read_current_ratings, read_hourly_ratings,
@@ -291,8 +291,9 @@ def ratings_source(base_dir: str) -> str:
 def ingest_ratings_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rating feed into the restartable current-ratings table and return the table."""
-    root = job_dir(spark, "ingest_ratings_stream", out_dir)
-    run_current_ratings(spark, ratings_source(base_dir), root, max_files_per_trigger)
+    source = ratings_source(base_dir)
+    root = source_job_dir(spark, "ingest_ratings_stream", source, out_dir)
+    run_current_ratings(spark, source, root, max_files_per_trigger)
     return read_current_ratings(spark, root).select(
         "user_id", "movie_id", "rating", "rated_at", "rating_id", "n_events")
 
@@ -303,8 +304,9 @@ INGEST_RATINGS_STREAM_SQL = CURRENT_RATINGS_SQL
 def hourly_movie_ratings_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream hourly rating counts and means per movie, counting late events."""
-    root = job_dir(spark, "hourly_movie_ratings_stream", out_dir)
-    run_hourly_ratings(spark, ratings_source(base_dir), root, max_files_per_trigger)
+    source = ratings_source(base_dir)
+    root = source_job_dir(spark, "hourly_movie_ratings_stream", source, out_dir)
+    run_hourly_ratings(spark, source, root, max_files_per_trigger)
     return read_hourly_ratings(spark, root)
 
 
@@ -320,8 +322,9 @@ def watermarked_hourly_ratings_stream(spark: SparkSession, base_dir: str, out_di
                                       lateness: str = "6 hours",
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream hourly rating counts per movie, dropping events later than the watermark."""
-    root = job_dir(spark, "watermarked_hourly_ratings_stream", out_dir)
-    run_watermarked_hourly_ratings(spark, ratings_source(base_dir), root, lateness, max_files_per_trigger)
+    source = ratings_source(base_dir)
+    root = source_job_dir(spark, "watermarked_hourly_ratings_stream", source + "|" + lateness, out_dir)
+    run_watermarked_hourly_ratings(spark, source, root, lateness, max_files_per_trigger)
     return read_watermarked_hourly_ratings(spark, root)
 
 

@@ -8,6 +8,7 @@ never fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
-    Looks at the SparkContext first (set by ``setCheckpointDir`` or by the
-    ``spark.checkpoint.dir`` setting at start-up), then at the SQL conf.
+    The ``spark.checkpoint.dir`` setting comes first: it is stable across
+    application restarts, which a restarted stream needs to find its state.
+    Otherwise the SparkContext's folder (set by ``setCheckpointDir``) is used.
     Raises when neither is set: the caller owns that choice.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -42,6 +44,18 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/quern/{job}"
 
 
+def source_job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
+    """Folder for a job whose state belongs to one input (a stream and its feed).
+
+    The folder name carries a digest of the source path, so running the same
+    job on another feed starts fresh state instead of resuming the old one.
+    """
+    if out_dir:
+        return out_dir.rstrip("/")
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/quern/{job}/source-{digest}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/quern/{job}/run-{uuid.uuid4().hex}"
