@@ -365,15 +365,21 @@ def ingest_daily_prices(spark: SparkSession, base_dir: str, out_dir: str | None
               .when(F.col("high") < F.col("low"), F.lit("high below low"))
               .when(F.col("volume") < 0, F.lit("negative volume")))
     checked = raw.withColumn("reason", reason)
-    invalid = checked.filter(F.col("reason").isNotNull())
-    valid = distinct_rows(checked.filter(F.col("reason").isNull()).drop("reason"))
-    versions = valid.groupBy("ticker", "trade_date").agg(F.count(F.lit(1)).alias("_versions"))
-    keyed = valid.join(versions, ["ticker", "trade_date"])
-    conflicts = keyed.filter(F.col("_versions") > 1).drop("_versions") \
-        .withColumn("reason", F.lit("conflicting versions of ticker and date"))
-    clean = keyed.filter(F.col("_versions") == 1).drop("_versions") \
-        .withColumn("year", F.year("trade_date").cast("int"))
-    quarantine = distinct_rows(invalid).unionByName(conflicts)
+    invalid = distinct_rows(checked.filter(F.col("reason").isNotNull()))
+    # One shuffle by (ticker, trade_date): the set of distinct versions of
+    # each key is built map-side first, so repeated copies collapse early.
+    values = ["open", "high", "low", "close", "volume"]
+    versions = (checked.filter(F.col("reason").isNull())
+                .groupBy("ticker", "trade_date")
+                .agg(F.collect_set(F.struct(*values)).alias("_v")))
+    clean = (versions.filter(F.size("_v") == 1)
+             .select("ticker", "trade_date", *[F.col("_v")[0][c].alias(c) for c in values])
+             .withColumn("year", F.year("trade_date").cast("int")))
+    conflicts = (versions.filter(F.size("_v") > 1)
+                 .select("ticker", "trade_date", F.explode("_v").alias("_r"))
+                 .select("ticker", "trade_date", *[F.col("_r")[c].alias(c) for c in values])
+                 .withColumn("reason", F.lit("conflicting versions of ticker and date")))
+    quarantine = invalid.unionByName(conflicts)
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     clean.write.mode("overwrite").partitionBy("year").parquet(f"{root}/quotes")
     back = spark.read.parquet(f"{root}/quotes")

@@ -140,8 +140,12 @@ FROM (SELECT movie_id, count(*) AS n_events, count(DISTINCT user_id) AS n_users,
 
 
 def approx_distinct_raters(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct raters per movie from mergeable HLL sketches (about 0.8% error)."""
-    ev = rating_events(spark, base_dir)
+    """Estimated distinct raters per movie from mergeable HLL sketches (about 0.8% error).
+
+    A sketch of distinct users ignores repeated rows, so re-delivered events
+    need no de-duplication shuffle: one partial aggregation does all the work.
+    """
+    ev = ratings(spark, base_dir).filter(F.col("rating").isNotNull())
     return ev.groupBy("movie_id").agg(approx_distinct("user_id", lg_config_k).alias("approx_users"))
 
 
@@ -202,8 +206,10 @@ def sample_ratings(spark: SparkSession, base_dir: str, fraction: float = 0.01, s
     Each event is kept when a hash of (seed, rating_id) falls below
     ``fraction``: the same seed and events give the same rows on any cluster.
     """
-    ev = rating_events(spark, base_dir, rated_only=False)
-    return ev.filter(seeded_uniform(seed, F.col("rating_id")) < F.lit(fraction)).select(*RATING_COLUMNS)
+    # Copies share their rating_id, so they pass or fail the hash test
+    # together: testing first leaves only the sample to de-duplicate.
+    kept = ratings(spark, base_dir).filter(seeded_uniform(seed, F.col("rating_id")) < F.lit(fraction))
+    return first_per_key(kept, ["rating_id"]).select(*RATING_COLUMNS)
 
 
 def ratings_file_positions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -118,3 +118,16 @@ def test_profile_table(spark, odd):
         # NaN counts as present: only NULLs are missing in a schema profile
         assert got[c].n_rows == arrow.num_rows and got[c].n_present == arrow.num_rows - arrow.column(c).null_count
     assert got["passenger_id"].data_type == "bigint" and got["age"].data_type == "double"
+
+
+def test_ingest_daily_prices_covers_every_distinct_row(spark, odd, out_dir):
+    first = prices.ingest_daily_prices(spark, odd, out_dir)
+    clean = first.drop("year")
+    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
+    covered = clean.unionByName(quarantine.drop("reason")).distinct().count()
+    assert covered == clean.count() + quarantine.count()
+    assert covered == spark.read.parquet(f"{odd}/daily_prices.parquet").distinct().count()
+    assert clean.groupBy("ticker", "trade_date").count().filter("count > 1").count() == 0
+    again = prices.ingest_daily_prices(spark, odd, out_dir)
+    assert sorted(again.collect()) == sorted(first.collect())
