@@ -129,5 +129,6 @@ def test_ingest_daily_prices_covers_every_distinct_row(spark, odd, out_dir):
     assert covered == clean.count() + quarantine.count()
     assert covered == spark.read.parquet(f"{odd}/daily_prices.parquet").distinct().count()
     assert clean.groupBy("ticker", "trade_date").count().filter("count > 1").count() == 0
+    before = sorted(first.collect())
     again = prices.ingest_daily_prices(spark, odd, out_dir)
-    assert sorted(again.collect()) == sorted(first.collect())
+    assert sorted(again.collect()) == before
