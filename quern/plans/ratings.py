@@ -261,27 +261,65 @@ def merge_rating_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return j.select("user_id", "movie_id", ids.alias("rating_ids"), cur.alias("current"))
 
 
+# Storage buckets of the current-ratings table; raise with the table size (a merge rewrites whole buckets).
+PAIR_BUCKETS = 16
+
+
+def pair_bucket(buckets: int = PAIR_BUCKETS):
+    """Storage bucket of a (user, movie) pair: a hash of the user, so a user's pairs share a bucket."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+
+
+def write_pair_table(pairs: DataFrame, path: str, buckets: int = PAIR_BUCKETS) -> None:
+    """Write a pair table ``(user_id, movie_id, rating_ids, current)`` partitioned by bucket.
+
+    The rebalance hint clusters rows by bucket (few files per bucket) and lets
+    adaptive execution split a bucket that is too large for one task.
+    """
+    (pairs.withColumn("bucket", pair_bucket(buckets)).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def merge_into_pair_table(spark: SparkSession, path: str, batch: DataFrame, staging: str,
+                          buckets: int = PAIR_BUCKETS) -> None:
+    """Merge a batch of raw events into the bucketed pair table at ``path``.
+
+    Only the buckets that the batch touches are read and rewritten: their
+    merged content is staged first, then swapped in with a dynamic partition
+    overwrite.  A merge is idempotent (id sets unite, the later event wins),
+    so if a run stops between the two steps, running it again completes it.
+    """
+    touched = [r.bucket for r in fold_pairs(batch).select(pair_bucket(buckets).alias("bucket"))
+               .distinct().collect()]  # at most `buckets` numbers
+    if not touched:
+        return
+    existing = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).drop("bucket")
+    merged = merge_rating_batch(existing, batch)
+    write_pair_table(merged, staging, buckets)
+    (spark.read.parquet(staging).hint("rebalance", "bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
 def upsert_latest_ratings(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF,
                           out_dir: str | None = None, repeat_merge: bool = True) -> DataFrame:
     """Build the current-ratings table from events before ``cutoff``, merge the later
     events as one batch, and return the merged table.
 
-    Each table version is written to its own folder, so a failed merge leaves
-    the previous version intact.  With ``repeat_merge`` the batch is merged a
-    second time to show that a repeated merge is a no-op.
+    The table is stored bucketed by user, and a merge rewrites only the
+    buckets its batch touches.  With ``repeat_merge`` the batch is merged a
+    second time, which changes nothing.
     """
     root = job_dir(spark, "upsert_latest_ratings", out_dir)
     df = ratings(spark, base_dir)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     before = df.filter(F.col("ingested_at") < cut)
     batch = df.filter(F.col("ingested_at") >= cut)
-    fold_pairs(before).write.mode("overwrite").parquet(f"{root}/v0")
-    merge_rating_batch(spark.read.parquet(f"{root}/v0"), batch).write.mode("overwrite").parquet(f"{root}/v1")
-    final = f"{root}/v1"
+    table = f"{root}/current"
+    write_pair_table(fold_pairs(before), table)
+    merge_into_pair_table(spark, table, batch, f"{root}/staging-1")
     if repeat_merge:
-        merge_rating_batch(spark.read.parquet(f"{root}/v1"), batch).write.mode("overwrite").parquet(f"{root}/v2")
-        final = f"{root}/v2"
-    return flatten_pairs(spark.read.parquet(final))
+        merge_into_pair_table(spark, table, batch, f"{root}/staging-2")
+    return flatten_pairs(spark.read.parquet(table).drop("bucket"))
 
 
 UPSERT_LATEST_RATINGS_SQL = CURRENT_RATINGS_SQL

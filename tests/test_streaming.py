@@ -85,3 +85,25 @@ def test_merge_is_idempotent_and_equals_all_at_once(spark, odd):
     all_at_once = _rows(current_ratings(df), cols)
     assert _rows(flatten_pairs(once), cols) == all_at_once
     assert _rows(flatten_pairs(twice), cols) == all_at_once
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, odd, tmp_path):
+    from quern.plans.ratings import merge_into_pair_table, write_pair_table
+
+    df = ratings(spark, odd)
+    cut = F.lit("2025-01-01 12:00:00").cast("timestamp_ntz")
+    before, batch = df.filter(F.col("ingested_at") < cut), df.filter(F.col("ingested_at") >= cut)
+    table = str(tmp_path / "current")
+    write_pair_table(fold_pairs(before), table, buckets=32)
+    stamps = {d: os.path.getmtime(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("bucket=")}
+    merge_into_pair_table(spark, table, batch, str(tmp_path / "s1"), buckets=32)
+    merge_into_pair_table(spark, table, batch, str(tmp_path / "s2"), buckets=32)
+    cols = ["user_id", "movie_id", "rating", "rated_at", "rating_id", "n_events"]
+    got = flatten_pairs(spark.read.parquet(table).drop("bucket"))
+    assert _rows(got, cols) == _rows(current_ratings(df), cols)
+    touched = {f"bucket={r.b}" for r in fold_pairs(batch).select(
+        F.pmod(F.xxhash64("user_id"), F.lit(32)).alias("b")).distinct().collect()}
+    assert touched and set(stamps) - touched
+    for d, stamp in stamps.items():
+        if d not in touched:
+            assert os.path.getmtime(os.path.join(table, d)) == stamp
