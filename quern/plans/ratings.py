@@ -393,11 +393,15 @@ def movie_ratings_als(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     root = job_dir(spark, "movie_ratings_als", out_dir)
     pairs = cut_pairs(spark, base_dir, root)
-    users = dense_positions(pairs.select("user_id").distinct(), ["user_id"], pos_col="user_idx")
-    items = dense_positions(pairs.select("movie_id").distinct(), ["movie_id"], pos_col="movie_idx")
-    coded = (pairs.join(users, "user_id").join(items, "movie_id")
-             .withColumn("user_idx", F.col("user_idx").cast("int"))
-             .withColumn("movie_idx", F.col("movie_idx").cast("int")))
+    bounds = pairs.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")).first()
+    coded = pairs
+    for col, lo, hi in (("user_id", bounds[0], bounds[1]), ("movie_id", bounds[2], bounds[3])):
+        idx = col.replace("_id", "_idx")
+        if lo is not None and lo >= 0 and hi <= _INT_MAX:
+            coded = coded.withColumn(idx, F.col(col).cast("int"))
+        else:
+            codes = dense_positions(pairs.select(col).distinct(), [col], pos_col=idx)
+            coded = coded.join(codes, col).withColumn(idx, F.col(idx).cast("int"))
     key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
     train, test = split_by_key(coded.withColumn("_pair", key), "_pair", seed, train_share)
     model = fit_als(train, "user_idx", "movie_idx", "rating", rank=rank, max_iter=max_iter,
@@ -411,6 +415,9 @@ def movie_ratings_als(spark: SparkSession, base_dir: str, out_dir: str | None =
                       F.min(err).alias("min_abs_error"), F.max(err).alias("max_abs_error"))
 
 
+_INT_MAX = 2**31 - 1
+
+
 def cut_pairs(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Current rating per (user, movie), written once under ``root`` and read back."""
     current_ratings(ratings(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/current_pairs")

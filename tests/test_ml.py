@@ -97,6 +97,9 @@ def test_als_beats_training_mean(spark, medium, out_dir):
                             ["user_id", "movie_id"], "left_anti").agg(F.avg("rating")).first()[0]
     baseline = pred.agg(F.avg(F.abs(F.col("rating") - F.lit(train_mean)))).first()[0]
     assert summary.mean_abs_error < baseline
+    hot = pairs.groupBy("movie_id").count().orderBy(F.col("count").desc()).first().movie_id
+    hot_test = spark.read.parquet(f"{out_dir}/test_predictions").filter(F.col("movie_id") == hot)
+    assert hot_test.count() > 0 and hot_test.filter(F.isnan("prediction")).count() == 0
 
 
 def test_split_is_disjoint_and_partition_free(spark):
