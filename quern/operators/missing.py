@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quern.functions.expressions import is_floating, is_missing, is_present
+from quern.functions.expressions import is_missing, is_present
 
 
 def drop_missing_any(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -87,5 +87,5 @@ def present_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 __all__ = [
     "drop_missing_any", "keep_min_present", "fill_missing", "fill_by_type",
-    "fill_with_mean", "present_counts", "is_floating",
+    "fill_with_mean", "present_counts",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quern.functions.expressions import (
-    ColumnOrName, col_of, is_floating, is_present, nan_to_null, pearson, quote, sql_type_name,
+    ColumnOrName, col_of, is_floating, nan_to_null, pearson, quote, sql_type_name,
 )
 from quern.operators.ordering import dense_positions
 
@@ -232,5 +232,5 @@ def table_profile(df: DataFrame) -> DataFrame:
 __all__ = [
     "summary_stats", "product_of", "correlation", "percent_where", "value_counts", "modes",
     "exact_quantiles", "describe_series", "approx_quantiles", "approx_distinct", "is_unique",
-    "describe_table", "table_profile", "is_present",
+    "describe_table", "table_profile",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.expressions import bands, pearson, safe_ratio
 from quern.operators.dedupe import distinct_rows
-from quern.operators.grouping import group_agg_spec, monthly_stats, yearly_stats
+from quern.operators.grouping import monthly_stats, yearly_stats
 from quern.operators.ordering import positions_per_group, tail_per_group, top_n_per_group
 from quern.operators.stats import (
     approx_quantiles, describe_series, describe_table, modes, percent_where,

@@ -8,19 +8,21 @@ rating, and one movie holds about a tenth of all events.  A re-rating of a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quern.functions.expressions import seeded_uniform
 from quern.operators.dedupe import first_per_key
 from quern.operators.joins import join_lookup
-from quern.operators.ordering import file_order_positions
+from quern.ml.features import split_by_key
+from quern.ml.models import fit_als
+from quern.operators.ordering import dense_positions, file_order_positions
 from quern.operators.relational import append_rows
-from quern.operators.stats import approx_distinct, approx_quantiles, value_counts
+from quern.operators.stats import approx_distinct, value_counts
 from quern.session import job_dir, source_job_dir
-from quern.sources.tables import RATINGS_SCHEMA, read_table, table_path
+from quern.sources.tables import read_table, table_path
 from quern.streaming.ratings import (
-    flatten_pairs, fold_pairs, pair_state_columns, read_current_ratings, read_hourly_ratings,
+    flatten_pairs, fold_pairs, read_current_ratings, read_hourly_ratings,
     read_watermarked_hourly_ratings, run_current_ratings, run_hourly_ratings,
     run_watermarked_hourly_ratings,
 )
@@ -186,7 +188,6 @@ def top_users_by_ratings(spark: SparkSession, base_dir: str, k: int = 100) -> Da
     per_user = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_events"),
                                          F.count_distinct("movie_id").alias("n_movies"))
     top = per_user.orderBy(F.col("n_events").desc(), F.col("user_id").asc()).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("n_events").desc(), F.col("user_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "n_events", "n_movies")
 
@@ -372,8 +373,6 @@ def watermarked_hourly_ratings_stream(spark: SparkSession, base_dir: str, out_di
     return read_watermarked_hourly_ratings(spark, root)
 
 
-__all__ = ["RATINGS_SCHEMA", "pair_state_columns"]
-
 
 # --- collaborative filtering -------------------------------------------------------------
 
@@ -387,10 +386,6 @@ def movie_ratings_als(spark: SparkSession, base_dir: str, out_dir: str | None =
     Test predictions are written keyed by user_id and movie_id; a pair whose
     user or movie has no training rating stays unscored (NaN).
     """
-    from quern.ml.features import split_by_key
-    from quern.ml.models import fit_als
-    from quern.operators.ordering import dense_positions
-
     root = job_dir(spark, "movie_ratings_als", out_dir)
     pairs = cut_pairs(spark, base_dir, root)
     bounds = pairs.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")).first()
