@@ -26,6 +26,7 @@ from quern.streaming.ratings import (
     read_watermarked_hourly_ratings, run_current_ratings, run_hourly_ratings,
     run_watermarked_hourly_ratings,
 )
+from quern.streaming.tables import key_bucket, swap_in_buckets, touched_buckets, write_bucketed
 
 RATING_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rated_at", "ingested_at"]
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
@@ -268,17 +269,12 @@ PAIR_BUCKETS = 16
 
 def pair_bucket(buckets: int = PAIR_BUCKETS):
     """Storage bucket of a (user, movie) pair: a hash of the user, so a user's pairs share a bucket."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    return key_bucket("user_id", buckets)
 
 
 def write_pair_table(pairs: DataFrame, path: str, buckets: int = PAIR_BUCKETS) -> None:
-    """Write a pair table ``(user_id, movie_id, rating_ids, current)`` partitioned by bucket.
-
-    The rebalance hint clusters rows by bucket (few files per bucket) and lets
-    adaptive execution split a bucket that is too large for one task.
-    """
-    (pairs.withColumn("bucket", pair_bucket(buckets)).hint("rebalance", "bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    """Write a pair table ``(user_id, movie_id, rating_ids, current)`` partitioned by bucket."""
+    write_bucketed(pairs.withColumn("bucket", pair_bucket(buckets)), path)
 
 
 def merge_into_pair_table(spark: SparkSession, path: str, batch: DataFrame, staging: str,
@@ -290,15 +286,12 @@ def merge_into_pair_table(spark: SparkSession, path: str, batch: DataFrame, stag
     overwrite.  A merge is idempotent (id sets unite, the later event wins),
     so if a run stops between the two steps, running it again completes it.
     """
-    touched = [r.bucket for r in fold_pairs(batch).select(pair_bucket(buckets).alias("bucket"))
-               .distinct().collect()]  # at most `buckets` numbers
+    touched = touched_buckets(fold_pairs(batch).select(pair_bucket(buckets).alias("bucket")))
     if not touched:
         return
     existing = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).drop("bucket")
-    merged = merge_rating_batch(existing, batch)
-    write_pair_table(merged, staging, buckets)
-    (spark.read.parquet(staging).hint("rebalance", "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    write_pair_table(merge_rating_batch(existing, batch), staging, buckets)
+    swap_in_buckets(spark, staging, path)
 
 
 def upsert_latest_ratings(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF,

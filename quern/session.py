@@ -44,6 +44,10 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/quern/{job}"
 
 
+# Version of the on-disk layout of stream state and tables; a new layout starts fresh state.
+STATE_LAYOUT = "v2"
+
+
 def source_job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
     """Folder for a job whose state belongs to one input (a stream and its feed).
 
@@ -53,7 +57,7 @@ def source_job_dir(spark: SparkSession, job: str, source: str, out_dir: str | No
     if out_dir:
         return out_dir.rstrip("/")
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/quern/{job}/source-{digest}"
+    return f"{checkpoint_root(spark)}/quern/{job}/{STATE_LAYOUT}-source-{digest}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

@@ -15,11 +15,10 @@ inferred).  Three jobs:
   arrive after a lateness watermark, which bounds the state and lets each
   hour be written once, in append mode, to a file sink.
 
-Each micro-batch of changed rows is written to its own folder named by the
-batch id with overwrite, so a batch replayed after a failure replaces its
-own output instead of adding to it; the checkpoint makes restarts resume
-where they stopped.  Readers fold the change folders with ``max_by`` over
-the batch id.
+The two unbounded jobs upsert each micro-batch's changed keys into a
+bucketed table (``quern.streaming.tables``): a replayed batch writes the
+same rows again, and the checkpoint makes restarts resume where they
+stopped.  Readers scan the table.
 """
 
 from __future__ import annotations
@@ -29,6 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quern.sources.tables import RATINGS_SCHEMA
+from quern.streaming.tables import upsert_rows
+
+# Hash buckets of the stream tables; a micro-batch rewrites the buckets it touches.
+STREAM_BUCKETS = 16
 
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "rating_id", "n_events"]
 
@@ -67,9 +70,17 @@ def flatten_pairs(pairs: DataFrame) -> DataFrame:
                         "current.rating_id", F.size("rating_ids").cast("long").alias("n_events"))
 
 
-def _write_batch(root: str):
+def _upsert_batch(spark: SparkSession, out_dir: str, keys: list[str], bucket_by: str, prepare):
+    """foreachBatch handler: store the micro-batch's rows once, then upsert them.
+
+    Storing first means the stateful batch is computed exactly once, however
+    many passes the upsert makes over it.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        stage = f"{out_dir}/staging/batch_id={batch_id}"
+        prepare(batch).write.mode("overwrite").parquet(f"{stage}/rows")
+        rows = spark.read.parquet(f"{stage}/rows")
+        upsert_rows(spark, f"{out_dir}/table", rows, keys, bucket_by, STREAM_BUCKETS, f"{stage}/buckets")
     return write
 
 
@@ -77,24 +88,21 @@ def run_current_ratings(spark: SparkSession, source: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Run the current-ratings stream over everything available now, then stop.
 
-    Changed pairs of each micro-batch land in ``<out_dir>/changes``; the
+    Each micro-batch upserts its changed pairs into ``<out_dir>/table``; the
     checkpoint lives in ``<out_dir>/checkpoint``.
     """
     events = read_rating_stream(spark, source, max_files_per_trigger)
     pairs = fold_pairs(events)
     q = (pairs.writeStream.outputMode("update")
-         .foreachBatch(_write_batch(f"{out_dir}/changes"))
+         .foreachBatch(_upsert_batch(spark, out_dir, ["user_id", "movie_id"], "user_id", lambda b: b))
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def read_current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current-ratings table: for each pair, its row from the latest batch."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = changes.groupBy("user_id", "movie_id").agg(
-        F.max_by(F.struct("rating_ids", "current"), F.col("batch_id")).alias("s"))
-    return flatten_pairs(latest.select("user_id", "movie_id", "s.rating_ids", "s.current"))
+    """The current-ratings table maintained by the stream."""
+    return flatten_pairs(spark.read.parquet(f"{out_dir}/table").drop("bucket"))
 
 
 def hourly_columns() -> list:
@@ -117,17 +125,16 @@ def run_hourly_ratings(spark: SparkSession, source: str, out_dir: str,
     events = read_rating_stream(spark, source, max_files_per_trigger)
     kept = events.dropDuplicates(["rating_id"]).filter(F.col("rating").isNotNull())
     q = (_hourly(kept).writeStream.outputMode("update")
-         .foreachBatch(_write_batch(f"{out_dir}/changes"))
+         .foreachBatch(_upsert_batch(spark, out_dir, ["movie_id", "window_start"], "movie_id", _flatten_hourly))
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def read_hourly_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = changes.groupBy("movie_id", "w").agg(
-        F.max_by(F.struct("n_ratings", "mean_rating"), F.col("batch_id")).alias("s"))
-    return _flatten_hourly(latest.select("movie_id", "w", "s.n_ratings", "s.mean_rating"))
+    """The hourly table maintained by the stream."""
+    return spark.read.parquet(f"{out_dir}/table").select(
+        "movie_id", "window_start", "window_end", "n_ratings", "mean_rating")
 
 
 def run_watermarked_hourly_ratings(spark: SparkSession, source: str, out_dir: str,
