@@ -37,6 +37,7 @@ def take_positions(series: DataFrame, requests: DataFrame) -> DataFrame:
     ``requests`` is ``(request_no, pos)``; a position asked twice appears
     twice, an absent one gives no row.  Sort by ``request_no`` for request order.
     """
+    # the request list is the caller's: one row per request
     return F.broadcast(requests).join(series, "pos", "inner")
 
 
@@ -81,6 +82,7 @@ def lookup_labels(series: DataFrame, requests: DataFrame, default=None,
     would not.
     """
     matched = series.select("label", "pos", "value", *keep).withColumn("_hit", F.lit(True))
+    # the request list is the caller's: one row per request
     j = F.broadcast(requests).join(matched, on="label", how="left")
     found = F.coalesce(F.col("_hit"), F.lit(False))
     value = F.when(found, F.col("value")).otherwise(F.lit(default).cast(series.schema["value"].dataType))
@@ -108,6 +110,7 @@ def contains(df: DataFrame, column: str, probes: DataFrame, kind: str) -> DataFr
     semi-joined against the broadcast probe list, so only matching values
     travel, and equality is exact.
     """
+    # the probe list is the caller's: one row per probe
     hits = (df.select(F.col(column).alias("probe"))
             .join(F.broadcast(probes.select("probe")), "probe", "left_semi")
             .distinct().withColumn("_hit", F.lit(True)))

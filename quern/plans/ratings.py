@@ -189,6 +189,7 @@ def top_users_by_ratings(spark: SparkSession, base_dir: str, k: int = 100) -> Da
     per_user = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_events"),
                                          F.count_distinct("movie_id").alias("n_movies"))
     top = per_user.orderBy(F.col("n_events").desc(), F.col("user_id").asc()).limit(k)
+    # ranks only the k rows that survived the take-ordered
     w = Window.orderBy(F.col("n_events").desc(), F.col("user_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "n_events", "n_movies")
 

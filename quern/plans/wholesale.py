@@ -41,6 +41,7 @@ def fixed_centre_kmeans_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     df = spend(spark, base_dir).select("channel", *[F.col(c).cast("double").alias(c) for c in SEGMENT_FEATURES])
     centres_df = df.groupBy("channel").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).orderBy("channel")
+    # one small row per channel value: the stand-in model
     centres = [[float(r[c]) for c in SEGMENT_FEATURES] for r in centres_df.collect()]
     scored = assign_clusters(df, F.array(*SEGMENT_FEATURES), centres)
     return scored.agg(F.lit(len(centres)).cast("int").alias("n_centres"), F.count(F.lit(1)).alias("n_rows"),
