@@ -1,0 +1 @@
+"""Feature preparation, model fitting, evaluation and tuning on ``pyspark.ml``."""

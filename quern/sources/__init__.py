@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, headered CSV, LIBSVM text."""
