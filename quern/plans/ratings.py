@@ -327,8 +327,13 @@ def ratings_source(base_dir: str) -> str:
     return table_path(base_dir, "ratings") + "*"
 
 
+# Files per micro-batch for the rating streams: a large backlog is drained in
+# bounded batches instead of one batch holding everything.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def ingest_ratings_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the rating feed into the restartable current-ratings table and return the table."""
     source = ratings_source(base_dir)
     root = source_job_dir(spark, "ingest_ratings_stream", source, out_dir)
@@ -341,7 +346,7 @@ INGEST_RATINGS_STREAM_SQL = CURRENT_RATINGS_SQL
 
 
 def hourly_movie_ratings_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream hourly rating counts and means per movie, counting late events."""
     source = ratings_source(base_dir)
     root = source_job_dir(spark, "hourly_movie_ratings_stream", source, out_dir)
@@ -359,7 +364,7 @@ FROM {EVENTS} GROUP BY ALL
 
 def watermarked_hourly_ratings_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                       lateness: str = "6 hours",
-                                      max_files_per_trigger: int | None = None) -> DataFrame:
+                                      max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream hourly rating counts per movie, dropping events later than the watermark."""
     source = ratings_source(base_dir)
     root = source_job_dir(spark, "watermarked_hourly_ratings_stream", source + "|" + lateness, out_dir)
