@@ -37,7 +37,11 @@ def _sort_col(c: ColumnOrName) -> Column:
 
 
 def _partition_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Range partitions for a global sort: at least the shuffle setting, and as
+    many as the input has partitions, so partition size stays near the input
+    split size however large the table grows."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
 
 
 def _offsets(counts: DataFrame, order: Sequence[str], count_col: str) -> DataFrame:
