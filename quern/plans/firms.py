@@ -362,3 +362,21 @@ SELECT CAST(r.request_no AS INTEGER) AS request_no, CAST(r.pos AS BIGINT) AS pos
        s.revenue
 FROM r JOIN s ON s.pos = r.pos
 """
+
+
+def sector_largest_firms(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` firms with the highest revenue in each sector group, whole rows, with
+    their rank (ties to the smaller firm_id)."""
+    df = keyed_firms(spark, base_dir)
+    top = top_n_per_group(df, ["sector_key"], [F.col("revenue").desc(), F.col("firm_id").asc()], n,
+                          rank_col="rank")
+    return top.select("sector_key", "rank", "firm_id", "company", "industry", "location", "revenue",
+                      "profits", "employees")
+
+
+SECTOR_LARGEST_FIRMS_SQL = f"""
+SELECT sector_key, CAST(rank AS INTEGER) AS rank, firm_id, company, industry, location, revenue, profits,
+       employees FROM (
+  SELECT *, {SECTOR_KEY} AS sector_key, row_number() OVER (
+    PARTITION BY {SECTOR_KEY} ORDER BY revenue DESC, firm_id) AS rank FROM firms) WHERE rank <= 3
+"""
