@@ -12,8 +12,7 @@ inferred).  Three jobs:
 * ``run_hourly_ratings`` counts events per movie and hour of rating time,
   however late they arrive (state grows with the number of events).
 * ``run_watermarked_hourly_ratings`` does the same but drops events that
-  arrive after a lateness watermark, which bounds the state and lets each
-  hour be written once, in append mode, to a file sink.
+  arrive after a lateness watermark, which bounds the state.
 
 The two unbounded jobs upsert each micro-batch's changed keys into a
 bucketed table (``quern.streaming.tables``): a replayed batch writes the
@@ -143,8 +142,10 @@ def run_watermarked_hourly_ratings(spark: SparkSession, source: str, out_dir: st
     """Hourly counts per movie that ignore events later than ``lateness`` behind the
     newest rating time seen.
 
-    The watermark bounds both the duplicate filter and the open hours, and
-    each hour is appended to a Parquet file sink exactly once when it closes.
+    The watermark bounds both the duplicate filter and the open hours: an
+    hour's state is dropped once the watermark passes its end, and later
+    events for it are ignored.  Each micro-batch upserts the hours it changed,
+    so open hours are visible too and closed hours keep their final counts.
     """
     events = read_rating_stream(spark, source, max_files_per_trigger)
     # Watermarks need a zoned timestamp: read the wall-clock rating time in the
@@ -153,15 +154,19 @@ def run_watermarked_hourly_ratings(spark: SparkSession, source: str, out_dir: st
     kept = (zoned.withWatermark("rated_at", lateness)
             .dropDuplicatesWithinWatermark(["rating_id"])
             .filter(F.col("rating").isNotNull()))
-    hours = _flatten_hourly(_hourly(kept)) \
-        .withColumn("window_start", F.col("window_start").cast("timestamp_ntz")) \
-        .withColumn("window_end", F.col("window_end").cast("timestamp_ntz"))
-    q = (hours.writeStream.outputMode("append").format("parquet")
-         .option("path", f"{out_dir}/hours")
+
+    def wall_clock(batch: DataFrame) -> DataFrame:
+        return (_flatten_hourly(batch)
+                .withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
+                .withColumn("window_end", F.col("window_end").cast("timestamp_ntz")))
+
+    q = (_hourly(kept).writeStream.outputMode("update")
+         .foreachBatch(_upsert_batch(spark, out_dir, ["movie_id", "window_start"], "movie_id", wall_clock))
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def read_watermarked_hourly_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/hours")
+    """The hourly table maintained by the watermarked stream."""
+    return read_hourly_ratings(spark, out_dir)

@@ -73,6 +73,14 @@ def test_watermarked_stream_counts_no_more_than_all_events(spark, small, tmp_pat
     total = ratings(spark, small).dropDuplicates(["rating_id"]).filter(F.col("rating").isNotNull()).count()
     assert 0 < got.agg(F.sum("n_ratings")).first()[0] <= total
     assert got.filter(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+    # with a lateness longer than the feed spans, nothing is dropped: the result is the unbounded one
+    wide = str(tmp_path / "wide")
+    run_watermarked_hourly_ratings(spark, feed, wide, lateness="400 days", max_files_per_trigger=1)
+    unbounded = str(tmp_path / "unbounded")
+    run_hourly_ratings(spark, feed, unbounded, max_files_per_trigger=2)
+    cols = ["movie_id", "window_start", "window_end", "n_ratings", "mean_rating"]
+    assert _rows(read_watermarked_hourly_ratings(spark, wide), cols) == \
+        _rows(read_hourly_ratings(spark, unbounded), cols)
 
 
 def test_merge_is_idempotent_and_equals_all_at_once(spark, odd):
