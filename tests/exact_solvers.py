@@ -1,4 +1,4 @@
-"""Small NumPy reference solvers used to check the Spark jobs on test-sized data."""
+"""Small NumPy solvers giving exact answers to check the Spark jobs on test-sized data."""
 
 from __future__ import annotations
 

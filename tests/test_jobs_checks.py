@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quern.plans import listings, passengers, prices, ratings, svm, wholesale
-from tests.reference_solvers import elastic_net
+from tests.exact_solvers import elastic_net
 from tests.test_libsvm import brute
 
 

@@ -13,7 +13,7 @@ from quern.ml.evaluation import confusion_matrix, regression_metrics
 from quern.ml.features import as_array, assemble, split_by_key
 from quern.ml.models import fit_logistic, fit_linear
 from quern.plans import listings, passengers, ratings, scans, svm, visits, wholesale
-from tests.reference_solvers import elastic_net
+from tests.exact_solvers import elastic_net
 
 
 def test_linear_fit_is_the_exact_minimiser(spark, medium, out_dir):
