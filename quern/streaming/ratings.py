@@ -148,17 +148,20 @@ def run_watermarked_hourly_ratings(spark: SparkSession, source: str, out_dir: st
     so open hours are visible too and closed hours keep their final counts.
     """
     events = read_rating_stream(spark, source, max_files_per_trigger)
-    # Watermarks need a zoned timestamp: read the wall-clock rating time in the
-    # session time zone, and turn the hour bounds back into wall-clock times.
-    zoned = events.withColumn("rated_at", F.col("rated_at").cast("timestamp"))
+    # Watermarks need a zoned timestamp.  The wall-clock rating time is pinned
+    # to UTC (whatever the session zone), so hour windows fall on whole
+    # wall-clock hours, and the bounds are turned back into wall-clock times.
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    zoned = events.withColumn("rated_at", F.to_utc_timestamp(F.col("rated_at").cast("timestamp"), tz))
     kept = (zoned.withWatermark("rated_at", lateness)
             .dropDuplicatesWithinWatermark(["rating_id"])
             .filter(F.col("rating").isNotNull()))
 
     def wall_clock(batch: DataFrame) -> DataFrame:
-        return (_flatten_hourly(batch)
-                .withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
-                .withColumn("window_end", F.col("window_end").cast("timestamp_ntz")))
+        out = _flatten_hourly(batch)
+        for c in ("window_start", "window_end"):
+            out = out.withColumn(c, F.from_utc_timestamp(F.col(c), tz).cast("timestamp_ntz"))
+        return out
 
     q = (_hourly(kept).writeStream.outputMode("update")
          .foreachBatch(_upsert_batch(spark, out_dir, ["movie_id", "window_start"], "movie_id", wall_clock))

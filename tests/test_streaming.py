@@ -81,6 +81,15 @@ def test_watermarked_stream_counts_no_more_than_all_events(spark, small, tmp_pat
     cols = ["movie_id", "window_start", "window_end", "n_ratings", "mean_rating"]
     assert _rows(read_watermarked_hourly_ratings(spark, wide), cols) == \
         _rows(read_hourly_ratings(spark, unbounded), cols)
+    # hour windows stay on whole wall-clock hours in a half-hour-offset session zone
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        india = str(tmp_path / "india")
+        run_watermarked_hourly_ratings(spark, feed, india, lateness="400 days", max_files_per_trigger=1)
+        assert _rows(read_watermarked_hourly_ratings(spark, india), cols) == \
+            _rows(read_hourly_ratings(spark, unbounded), cols)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_merge_is_idempotent_and_equals_all_at_once(spark, odd):
