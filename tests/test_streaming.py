@@ -124,3 +124,17 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, odd, tmp_path):
     for d, stamp in stamps.items():
         if d not in touched:
             assert os.path.getmtime(os.path.join(table, d)) == stamp
+
+
+def test_current_ratings_and_streams_match_sql(spark, small, odd, tmp_path):
+    from quern.plans.ratings import (
+        CURRENT_RATINGS_SQL, HOURLY_MOVIE_RATINGS_STREAM_SQL, hourly_movie_ratings_stream, ingest_ratings_stream,
+    )
+    from tests.oracle import assert_same, duck
+
+    for base in (small, odd):
+        assert_same(current_ratings(ratings(spark, base)), duck(base, CURRENT_RATINGS_SQL))
+    out = str(tmp_path / "ingest")
+    assert_same(ingest_ratings_stream(spark, odd, out_dir=out), duck(odd, CURRENT_RATINGS_SQL))
+    out = str(tmp_path / "hourly")
+    assert_same(hourly_movie_ratings_stream(spark, odd, out_dir=out), duck(odd, HOURLY_MOVIE_RATINGS_STREAM_SQL))
