@@ -17,7 +17,9 @@ def test_same_rows_for_any_partition_count(spark, odd, job):
     try:
         for n in ("1", "7"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            results.append(sorted(tuple(r) for r in job(spark, odd).collect()))
+            # sums of floats may differ in the last bits with the summation order
+            results.append(sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                                  for r in job(spark, odd).collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
