@@ -300,7 +300,7 @@ WHERE n = (SELECT max(n) FROM c c2 WHERE c2.ticker = c.ticker)
 """
 
 
-def approx_close_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_close_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of each ticker's closes (rank error ~ n/accuracy)."""
     return approx_quantiles(distinct_quotes(spark, base_dir), "close", ["ticker"],
                             [0.01, 0.5, 0.99], ["q01", "q50", "q99"], accuracy=accuracy)

@@ -152,7 +152,7 @@ def approx_distinct_raters(spark: SparkSession, base_dir: str, lg_config_k: int
     return ev.groupBy("movie_id").agg(approx_distinct("user_id", lg_config_k).alias("approx_users"))
 
 
-def approx_rating_median(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_rating_median(spark: SparkSession, base_dir: str, accuracy: int = 1000) -> DataFrame:
     """Exact event count and approximate median rating per movie (rank error about n / accuracy)."""
     ev = rating_events(spark, base_dir)
     counts = ev.groupBy("movie_id").agg(
