@@ -44,8 +44,7 @@ def parse_svm_lines(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = good.select("line_id", "dataset", "label", F.col("indices").cast("array<int>"),
                       F.col("values").cast("array<double>"), F.col("width").cast("int"))
     out.write.mode("overwrite").partitionBy("dataset").parquet(f"{root}/samples")
-    for name in ("regression", "binary"):
-        write_libsvm(out.filter(F.col("dataset") == name), f"{root}/libsvm/{name}")
+    write_libsvm(out, f"{root}/libsvm", partition_by="dataset")
     return spark.read.parquet(f"{root}/samples").select(
         "line_id", "dataset", "label", "indices", "values", "width")
 

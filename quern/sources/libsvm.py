@@ -114,9 +114,14 @@ def libsvm_lines(parsed: DataFrame) -> Column:
     return F.concat_ws(" ", F.col("label").cast("string"), F.concat_ws(" ", pairs))
 
 
-def write_libsvm(parsed: DataFrame, path: str) -> None:
-    """Write parsed samples as LIBSVM text files (overwriting)."""
-    parsed.select(F.trim(libsvm_lines(parsed)).alias("value")).write.mode("overwrite").text(path)
+def write_libsvm(parsed: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write parsed samples as LIBSVM text files (overwriting), optionally one folder per
+    value of ``partition_by`` (e.g. ``dataset=regression``)."""
+    keep = [partition_by] if partition_by else []
+    out = parsed.select(*keep, F.trim(libsvm_lines(parsed)).alias("value")).write.mode("overwrite")
+    if partition_by:
+        out = out.partitionBy(partition_by)
+    out.text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
