@@ -392,3 +392,31 @@ WITH v AS (SELECT DISTINCT * FROM daily_prices
 k AS (SELECT ticker, trade_date FROM v GROUP BY ALL HAVING count(*) = 1)
 SELECT v.*, CAST(year(v.trade_date) AS INTEGER) AS year FROM v JOIN k USING (ticker, trade_date)
 """
+
+
+def ticker_year_first_last(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last closing price of each ticker and year in series order, with their dates.
+
+    Among distinct quotes with a close, the series order starts with
+    (trade_date, close), so the first quote of a year is the smallest
+    (trade_date, close) pair and the last one the largest: two struct
+    aggregates, pre-combined on each executor.
+    """
+    df = distinct_quotes(spark, base_dir).filter(F.col("close").isNotNull())
+    key = F.struct("trade_date", "close")
+    g = df.groupBy("ticker", F.year("trade_date").cast("int").alias("year")).agg(
+        F.min(key).alias("_first"), F.max(key).alias("_last"))
+    return g.select("ticker", "year", F.col("_first.trade_date").alias("first_date"),
+                    F.col("_first.close").alias("first_close"), F.col("_last.trade_date").alias("last_date"),
+                    F.col("_last.close").alias("last_close"))
+
+
+TICKER_YEAR_FIRST_LAST_SQL = f"""
+WITH s AS (SELECT ticker, CAST(year(trade_date) AS INTEGER) AS year, trade_date, close,
+             row_number() OVER (PARTITION BY ticker, year(trade_date) ORDER BY trade_date, close) AS a,
+             row_number() OVER (PARTITION BY ticker, year(trade_date) ORDER BY trade_date DESC, close DESC) AS z
+           FROM {DISTINCT} WHERE close IS NOT NULL)
+SELECT f.ticker, f.year, f.trade_date AS first_date, f.close AS first_close, l.trade_date AS last_date,
+       l.close AS last_close
+FROM s f JOIN s l ON f.ticker = l.ticker AND f.year = l.year AND f.a = 1 AND l.z = 1
+"""
