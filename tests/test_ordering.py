@@ -86,3 +86,14 @@ def test_file_order_positions_follow_file_rows(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert list(got["pos"]) == list(range(5000))
     assert list(got["k"]) == list(pdf["k"])
+
+
+def test_file_order_positions_across_files(spark, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    parts = [pd.DataFrame({"k": np.arange(i * 1000, (i + 1) * 1000)[::-1]}) for i in range(3)]
+    for i, part in enumerate(parts):
+        part.to_parquet(str(folder / f"part-{i}.parquet"), row_group_size=300)
+    got = file_order_positions(spark.read.parquet(str(folder))).toPandas().sort_values("pos")
+    assert list(got["pos"]) == list(range(3000))
+    assert list(got["k"]) == [k for part in parts for k in part["k"]]
