@@ -73,10 +73,12 @@ def _upsert_batch(spark: SparkSession, out_dir: str, keys: list[str], bucket_by:
     """foreachBatch handler: store the micro-batch's rows once, then upsert them.
 
     Storing first means the stateful batch is computed exactly once, however
-    many passes the upsert makes over it.
+    many passes the upsert makes over it.  Micro-batches run one after
+    another and a replayed batch rewrites its own stage, so one staging
+    folder is reused for every batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{out_dir}/staging/batch_id={batch_id}"
+        stage = f"{out_dir}/staging"
         prepare(batch).write.mode("overwrite").parquet(f"{stage}/rows")
         rows = spark.read.parquet(f"{stage}/rows")
         upsert_rows(spark, f"{out_dir}/table", rows, keys, bucket_by, STREAM_BUCKETS, f"{stage}/buckets")
