@@ -45,7 +45,7 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
     return est.fit(df)
 
 
-def coefficient_rows(spark: SparkSession, model, names: Sequence[str]) -> list[tuple[str, float]]:
+def coefficient_rows(model, names: Sequence[str]) -> list[tuple[str, float]]:
     """('intercept', b) then (name, w_j) for each feature of a fitted linear model."""
     coef = model.coefficients.toArray()
     return [("intercept", float(model.intercept))] + [(n, float(w)) for n, w in zip(names, coef)]

@@ -37,6 +37,6 @@ def linear_fit_report(spark: SparkSession, df: DataFrame, id_col: str, label: st
     history.write.mode("overwrite").parquet(f"{root}/objective_history")
     rmse, r2 = fitted_metrics(fitted)
     metrics = fitted.agg(rmse.alias("rmse"), r2.alias("r2"))
-    coefs = spark.createDataFrame(coefficient_rows(spark, model, term_names), "term string, value double")
+    coefs = spark.createDataFrame(coefficient_rows(model, term_names), "term string, value double")
     tail = metrics.selectExpr("stack(2, 'rmse', rmse, 'r2', r2) as (term, value)")
     return coefs.unionByName(tail)

@@ -81,7 +81,7 @@ def svm_logistic_fit(spark: SparkSession, base_dir: str, out_dir: str | None = N
     model = fit_logistic(data, max_iter=max_iter)
     training_history(spark, model).write.mode("overwrite").parquet(f"{root}/objective_history")
     names = [f"x{j}" for j in range(width)]
-    return spark.createDataFrame(coefficient_rows(spark, model, names), "term string, value double")
+    return spark.createDataFrame(coefficient_rows(model, names), "term string, value double")
 
 
 def svm_regression_tuning(spark: SparkSession, base_dir: str, out_dir: str | None = None,
