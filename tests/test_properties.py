@@ -1,4 +1,4 @@
-"""Property tests on generated rows: positions and quantiles agree with pandas and NumPy."""
+"""Property tests on generated rows: positions and quantiles agree with plain Python and NumPy."""
 
 from __future__ import annotations
 
