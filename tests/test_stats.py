@@ -81,3 +81,16 @@ def test_product_groups(spark):
     df = spark.createDataFrame([("a", 2.0), ("a", 1.5), ("b", None)], "g string, v double")
     got = {r.g: r.p for r in df.groupBy("g").agg(F.product("v").alias("p")).collect()}
     assert got["a"] == 3.0 and got["b"] is None
+
+
+def test_exact_quantiles_hot_group_spread_over_partitions(spark):
+    rng = np.random.default_rng(5)
+    rows = [("hot" if rng.random() < 0.4 else f"g{rng.integers(0, 20)}", float(rng.normal()))
+            for _ in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r.g: r for r in exact_quantiles(df, "v", ["g"], [0.25, 0.5, 0.75], ["a", "b", "c"],
+                                           ).collect()}
+    for g in {g for g, _ in rows}:
+        vals = [v for gg, v in rows if gg == g]
+        for q, name in [(0.25, "a"), (0.5, "b"), (0.75, "c")]:
+            assert math.isclose(getattr(got[g], name), float(np.quantile(vals, q)), abs_tol=1e-12)
