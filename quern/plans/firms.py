@@ -245,12 +245,13 @@ def firm_label_slice(spark: SparkSession, base_dir: str, start: str | None = Non
     """
     series = firm_series(spark, base_dir, materialize=True)
     if start is None or end is None:
-        n = series.agg(F.count(F.lit(1))).scalar()
-        names = series.agg(
-            F.max(F.when(F.col("pos") == F.least(F.lit(10), n - 1), F.col("label"))).alias("s"),
-            F.max(F.when(F.col("pos") == F.least(F.lit(30), n - 1), F.col("label"))).alias("e"))
-        start_c = names.select("s").scalar() if start is None else F.lit(start)
-        end_c = names.select("e").scalar() if end is None else F.lit(end)
+        # the label at position 10 (30), or the last label when the series is shorter
+        last = F.max_by("label", "pos")
+        names = series.agg(F.struct(
+            F.coalesce(F.max(F.when(F.col("pos") == 10, F.col("label"))), last).alias("s"),
+            F.coalesce(F.max(F.when(F.col("pos") == 30, F.col("label"))), last).alias("e"))).scalar()
+        start_c = names["s"] if start is None else F.lit(start)
+        end_c = names["e"] if end is None else F.lit(end)
     else:
         start_c, end_c = F.lit(start), F.lit(end)
     got = slice_labels(series, start_c, end_c)
