@@ -44,11 +44,6 @@ def regression_metrics(pred: DataFrame, label: str = "label", prediction: str =
         F.avg(F.abs(err)).alias("mae"))
 
 
-def squared_distance(a: Sequence[Column], centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance of a few columns to one point, as column arithmetic."""
-    return sum(((x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(a, centre)), F.lit(0.0))
-
-
 def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
     """Index of the nearest centre (lowest index on ties) and the squared distance to it.
 

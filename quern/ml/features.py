@@ -37,11 +37,6 @@ def as_vector(c: ColumnOrName) -> Column:
     return array_to_vector(col_of(c))
 
 
-def compress_vectors(df: DataFrame, column: str, output: str) -> DataFrame:
-    """Store each vector in its smaller form (sparse when mostly zeros)."""
-    return VectorAssembler(inputCols=[column], outputCol=output).transform(df)
-
-
 def standard_scale(df: DataFrame, inputs: Sequence[str], output: str = "scaled",
                    with_mean: bool = False) -> tuple[DataFrame, object]:
     """Divide each feature by its sample standard deviation (0.0 where it is 0).

@@ -51,10 +51,6 @@ def coefficient_rows(model, names: Sequence[str]) -> list[tuple[str, float]]:
     return [("intercept", float(model.intercept))] + [(n, float(w)) for n, w in zip(names, coef)]
 
 
-def coefficient_table(spark: SparkSession, rows: list[tuple[str, float]]) -> DataFrame:
-    return spark.createDataFrame(rows, "term string, value double")
-
-
 def training_history(spark: SparkSession, model) -> DataFrame:
     """Objective per iteration of a linear or logistic fit: (iteration, objective)."""
     hist = list(model.summary.objectiveHistory)

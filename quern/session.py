@@ -9,7 +9,6 @@ never fall back to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,11 +59,6 @@ def source_job_dir(spark: SparkSession, job: str, source: str, out_dir: str | No
     return f"{checkpoint_root(spark)}/quern/{job}/{STATE_LAYOUT}-source-{digest}"
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/quern/{job}/run-{uuid.uuid4().hex}"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and return it.
 

@@ -126,3 +126,10 @@ def test_csv_readers(spark, tmp_path):
     assert read_csv_columns(spark, str(path), ["Stock Price"]).columns == ["Stock Price"]
     keyed = read_csv_keyed(spark, str(path), "Name", "Stock Price").orderBy("pos").collect()
     assert [(r.pos, r.label) for r in keyed] == [(0, "b"), (1, "a"), (2, "c")]
+
+
+def test_vector_round_trip(spark):
+    from quern.ml.features import as_array, as_vector
+    df = spark.createDataFrame([([1.0, 0.0, 2.5],), ([],)], "a array<double>")
+    back = df.select(as_array(as_vector("a")).alias("b")).collect()
+    assert [list(r.b) for r in back] == [[1.0, 0.0, 2.5], []]
