@@ -65,11 +65,22 @@ def blocks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield start, run
 
 
-def word_spans(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _table(codes: list[int]) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[codes] = True
+    return table
+
+
+# Bytes that separate words: white space, or whatever is neither a letter nor part of one in UTF-8.
+SPACES = _table([*range(9, 14), 32])
+NON_LETTERS = _table([c for c in range(128) if not chr(c).isalpha()])
+
+
+def word_spans(raws: list[bytes], separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of the joined lower-case texts, start and end of each word, and for each text the
     index of its first word (with the number of words at the end)."""
     data = np.frombuffer(b"\n".join(raws).lower() + b"\n", np.uint8)
-    word = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    word = ~separators[data]
     edges = np.flatnonzero(word[1:] != word[:-1]) + 1
     if word[0]:
         edges = np.concatenate(([0], edges))
@@ -78,14 +89,19 @@ def word_spans(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return data, starts, ends, np.searchsorted(starts, firsts)
 
 
-def word_hashes(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raws: list[bytes], separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, in order, and the first word's index for each text."""
-    data, starts, ends, firsts = word_spans(raws)
+    data, starts, ends, firsts = word_spans(raws, separators)
+    return span_hashes(data, starts, ends), firsts
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of bytes."""
     up, down = _power_tables(len(data))
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.cumsum(_BYTE_CODES[data] * up, out=sums[1:])
-    return mix64((sums[ends] - sums[starts]) * down[starts]), firsts
+    return mix64((sums[ends] - sums[starts]) * down[starts])
 
 
 def shingle_sets(texts: Sequence[str | None], size: int) -> Iterator[tuple[int, np.ndarray]]:

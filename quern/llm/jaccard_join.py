@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from quern.llm.graph import connected_components
 from quern.llm.hashing import mix64, seed, shingle_sets
+from quern.llm.membership import build_filter, may_contain
 from quern.session import cut_lineage
 
-SKETCH_WORDS = 8
+# Longs of a parity sketch, and of the short form that the first filter uses.
+SKETCH_LONGS, SHORT_LONGS = 32, 8
 NEIGHBOURS = 12
 # Size of the list of tokens that count as common.  It only sets the token order, never what is compared.
 COMMON_TOKENS = 100_000
@@ -59,12 +61,26 @@ def _prefix_length(n: int, percent: int) -> int:
 def _parity_sketch(tokens: np.ndarray) -> np.ndarray:
     """Bit b tells whether an odd number of tokens hash to b; two sketches differ in no more
     bits than the sets have tokens not in common."""
-    bits = np.bincount((mix64(tokens ^ seed(77)) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    bits = np.bincount((mix64(tokens ^ seed(77)) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64),
+                       minlength=64 * SKETCH_LONGS) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-DESCRIBED = ("doc_id long, n_shingles long, node long, low1 long, low2 long, "
-             "prefix array<long>, prefix2 array<int>, sketch array<long>")
+NAMED = {"doc_id": "long", "n_shingles": "long", "node": "long", "low1": "long", "low2": "long"}
+PREFIXES = {"doc_id": "long", "node": "long", "n_shingles": "long",
+            "prefix": "array<long>", "prefix2": "array<int>", "sketch": "array<long>"}
+
+
+def _schema(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def _frame(rows: list[tuple], kinds: dict[str, str]) -> pd.DataFrame:
+    """Rows as a frame.  Its integers are nullable, since a plain column with gaps turns into floats
+    and loses digits."""
+    columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+    return pd.DataFrame({name: pd.array(list(values), "Int64") if kind == "long" else list(values)
+                         for (name, kind), values in zip(kinds.items(), columns, strict=True)})
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -72,30 +88,51 @@ def _node(tokens: np.ndarray) -> int:
     return int(mix64(tokens).sum().view(np.int64))
 
 
-def _describe_sets(batches: Iterator[pd.DataFrame], size: int, percent: int,
-                   common: tuple[np.ndarray, np.ndarray]) -> Iterator[pd.DataFrame]:
-    """Prefixes under two token orders, their lowest tokens and a parity sketch for every text."""
+def _name_sets(batches: Iterator[pd.DataFrame], size: int,
+               common: tuple[np.ndarray, np.ndarray]) -> Iterator[pd.DataFrame]:
+    """Size and name of each text's set, and its lowest token under two orders."""
+    for batch in batches:
+        ids, rows = batch["doc_id"].astype("Int64").tolist(), []
+        for i, tokens in shingle_sets(batch["text"].tolist(), size):
+            lows = [int(_order(tokens, k, common)[0].view(np.int64)) for k in (1, 2)] if len(tokens) else [None, None]
+            rows.append((ids[i], len(tokens), _node(tokens) if len(tokens) else None, *lows))
+        yield _frame(rows, NAMED)
+
+
+def _prefixes(batches: Iterator[pd.DataFrame], size: int, percent: int,
+              common: tuple[np.ndarray, np.ndarray]) -> Iterator[pd.DataFrame]:
+    """Prefixes under two token orders and a parity sketch for every text with words."""
     for batch in batches:
         ids, rows = batch["doc_id"].astype("Int64").tolist(), []
         for i, tokens in shingle_sets(batch["text"].tolist(), size):
-            if not len(tokens):
-                rows.append((ids[i], 0, None, None, None, None, None, None))
-                continue
-            length = _prefix_length(len(tokens), percent)
-            first, second = (_order(tokens, k, common)[:length] for k in (1, 2))
-            rows.append((ids[i], len(tokens), _node(tokens), int(first[0].view(np.int64)),
-                         int(second[0].view(np.int64)), first.view(np.int64),
-                         (second >> np.uint64(32)).astype(np.uint32).view(np.int32), _parity_sketch(tokens)))
-        out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "low1", "low2", "prefix", "prefix2", "sketch"])
-        yield out.astype({name: "Int64" for name in ("doc_id", "n_shingles", "node", "low1", "low2")})
-
-
-def _sets(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+            if len(tokens):
+                length = _prefix_length(len(tokens), percent)
+                first, second = (_order(tokens, k, common)[:length] for k in (1, 2))
+                rows.append((ids[i], _node(tokens), len(tokens), first.view(np.int64),
+                             (second >> np.uint64(32)).astype(np.uint32).view(np.int32), _parity_sketch(tokens)))
+        yield _frame(rows, PREFIXES)
+
+
+def _sets(batches: Iterator[pd.DataFrame], size: int, wanted: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Name and tokens of the sets of those documents that may be wanted."""
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            sets = [tokens for _, tokens in shingle_sets(batch["text"].iloc[start:start + 256].tolist(), size)]
-            yield pd.DataFrame({"node": [_node(tokens) for tokens in sets],
-                                "tokens": [tokens.view(np.int64) for tokens in sets]})
+        batch = batch[batch["doc_id"].notna()]
+        texts = batch["text"][may_contain(wanted, batch["doc_id"].to_numpy(np.int64))].tolist()
+        for start in range(0, len(texts), 256):
+            sets = [tokens for _, tokens in shingle_sets(texts[start:start + 256], size) if len(tokens)]
+            yield pd.DataFrame({"node": np.array([_node(tokens) for tokens in sets], np.int64),
+                                "tokens": [_pack(tokens) for tokens in sets]})
+
+
+def _pack(tokens: np.ndarray) -> bytes:
+    """The upper 48 bits of each token, for comparisons of two sets: a quarter less to shuffle."""
+    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -113,7 +150,7 @@ def _link_neighbours(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[
     for batch in batches:
         links = []
         for node, tokens in zip(batch["node"], batch["tokens"], strict=True):
-            top = node
+            top, tokens = node, _unpack(tokens)
             for other, root, theirs in reversed(recent):
                 if other != node and root != top and _similar(tokens, theirs, percent):
                     links.append((node, root))
@@ -123,9 +160,10 @@ def _link_neighbours(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[
 
 
 def _verify(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Links between parts, from pairs of sets that are really similar."""
     for batch in batches:
-        keep = [_similar(a, b, percent) for a, b in zip(batch["left"], batch["right"], strict=True)]
-        yield batch.loc[np.array(keep, bool), ["a", "b"]]
+        keep = [_similar(_unpack(a), _unpack(b), percent) for a, b in zip(batch["left"], batch["right"], strict=True)]
+        yield batch.loc[np.array(keep, bool), ["part_a", "part_b"]].set_axis(["a", "b"], axis=1)
 
 
 def common_shingles(docs: DataFrame, size: int, limit: int = COMMON_TOKENS) -> tuple[np.ndarray, np.ndarray]:
@@ -154,10 +192,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
 
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _describe_sets(batches, size, percent, common.value)
+    def named_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _name_sets(batches, size, common.value)
 
-    rows = cut_lineage(docs.mapInPandas(described, DESCRIBED))
+    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _prefixes(batches, size, percent, common.value)
+
+    rows = cut_lineage(docs.mapInPandas(named_sets, _schema(NAMED)))
 
     # Equal sets form one class, named by a 64-bit hash; the filters see one document of each.
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy("node").agg(
@@ -165,53 +206,86 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     known = classes.where("doc_id is not null")
 
     # Neighbours among the sets that share a lowest token with another class.
-    shared = [known.groupBy(low).agg(F.count("*").alias("m")).where("m > 1").select(low) for low in ("low1", "low2")]
+    # The second order only adds buckets that the first one does not bring together already.
+    shared = [known.groupBy("low1").agg(F.count("*").alias("m")).where("m > 1").select("low1"),
+              known.groupBy("low2").agg(F.min("low1").alias("x"), F.max("low1").alias("y")).where("x < y").select("low2")]
     lows = cut_lineage(
         known.join(shared[0], "low1").selectExpr("node", "doc_id", "1 as pass", "low1 as x", "low2 as y")
         .union(known.join(shared[1], "low2").selectExpr("node", "doc_id", "2 as pass", "low2 as x", "low1 as y")))
     near = cut_lineage(
-        _sets_of(docs, lows, size).join(lows.drop("doc_id"), "node")
+        _sets_of(docs, lows, size).join(lows, "node")
         .repartitionByRange("pass", "x", "y", "node").sortWithinPartitions("pass", "x", "y", "node")
         .select("node", "tokens").mapInPandas(partial(_link_neighbours, percent=percent), "a long, b long"))
 
     # What is still unknown: links between the components found so far.
-    nodes = (rows.join(known.select("node", "doc_id"), ["node", "doc_id"]).dropDuplicates(["node"])
-             .join(connected_components(near).withColumnRenamed("id", "node"), "node", "left")
-             .withColumn("part", F.coalesce("component", "node")))
+    parts = cut_lineage(known.join(connected_components(near).withColumnRenamed("id", "node"), "node", "left")
+                        .select("node", "doc_id", F.coalesce("component", "node").alias("part")))
+    nodes = cut_lineage(docs.mapInPandas(prefixes, _schema(PREFIXES)).join(parts, ["node", "doc_id"])
+                        .dropDuplicates(["node", "doc_id"]))
     pairs = cut_lineage(_candidates(nodes, percent))
     wanted = pairs.selectExpr("explode(array(a, b)) as node").distinct().join(known, "node")
     sets = _sets_of(docs, wanted, size)
     far = (pairs.join(sets.selectExpr("node as a", "tokens as left"), "a")
            .join(sets.selectExpr("node as b", "tokens as right"), "b")
-           .mapInPandas(partial(_verify, percent=percent), "a long, b long"))
+           .mapInPandas(partial(_verify, percent=percent), "a long, b long").distinct())
 
-    parts = connected_components(near.union(far))
-    named = classes.join(parts.withColumnRenamed("id", "node"), "node", "left").select(
-        "node", "doc_id", F.coalesce("component", "node").alias("part"))
-    lowest = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    return (rows.join(named.select("node", "part").join(lowest, "part"), "node", "left")
+    joined = connected_components(far).withColumnRenamed("id", "part")
+    named = classes.join(parts.select("node", "part"), "node", "left").join(joined, "part", "left").select(
+        "node", "doc_id", F.coalesce("component", "part", "node").alias("group"))
+    lowest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return (rows.join(named.select("node", "group").join(lowest, "group"), "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """Shingle sets (``node``, ``tokens``) of the documents named in ``wanted``."""
-    return (docs.join(wanted.select("doc_id").distinct(), "doc_id").select("text")
-            .mapInPandas(partial(_sets, size=size), "node long, tokens array<long>").join(
-                wanted.select("node").distinct(), "node", "left_semi"))
+    """Shingle sets (``node``, ``tokens``) of at least the documents named in ``wanted``."""
+    bitmap = docs.sparkSession.sparkContext.broadcast(build_filter(wanted, "doc_id"))
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _sets(batches, size, bitmap.value)
+
+    return docs.mapInPandas(sets, "node long, tokens binary")
+
+
+def _prefixes_across(batches: Iterator[pd.DataFrame], across: np.ndarray) -> Iterator[pd.DataFrame]:
+    """One row for each prefix token that may occur in several parts."""
+    for batch in batches:
+        sizes = [len(p) for p in batch["prefix"]]
+        tokens = np.concatenate(batch["prefix"].tolist()) if len(batch) else np.empty(0, np.int64)
+        keep = may_contain(across, tokens)
+        rows = np.repeat(np.arange(len(batch)), sizes)[keep]
+        yield batch.drop(columns="prefix").iloc[rows].assign(token=tokens[keep])
 
 
 def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes (``a`` < ``b``) from different parts that pass every filter."""
-    tokens = nodes.select("node", "part", F.explode("prefix").alias("token"))
-    across = (tokens.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-              .where("low < high").select("token"))
-    held = tokens.join(across, "token").join(nodes.select("node", "n_shingles", "sketch"), "node")
-    differ = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(SKETCH_WORDS))
+    # 32 bits of tokens and parts are enough here: a collision only adds a token to look at.
+    tokens = nodes.select(F.expr("part & 4294967295").alias("part"),
+                          F.explode(F.expr("transform(prefix, t -> t & 4294967295)")).alias("token"))
+    across = build_filter(tokens.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                          .where("low < high"), "token")
+    across = nodes.sparkSession.sparkContext.broadcast(across)
+
+    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _prefixes_across(batches, across.value)
+
+    held = (nodes.withColumn("sketch", F.expr(
+        f"transform(sequence(0, {SHORT_LONGS - 1}), i -> " +
+        " ^ ".join(f"sketch[i + {k}]" for k in range(0, SKETCH_LONGS, SHORT_LONGS)) + ")"))
+        .select("node", "part", "n_shingles", "sketch", "prefix").mapInPandas(
+            prefixes, "node long, part long, n_shingles long, sketch array<long>, token long"))
     first = held.alias("l").join(held.alias("r"), F.expr(f"""
         l.token = r.token and l.node < r.node and l.part != r.part
         and 100 * least(l.n_shingles, r.n_shingles) >= {percent} * greatest(l.n_shingles, r.n_shingles)
-        and {100 + percent} * ({differ}) <= {100 - percent} * (l.n_shingles + r.n_shingles)
+        and {_may_be_similar(SHORT_LONGS, percent)}
     """)).selectExpr("l.node as a", "r.node as b").distinct()
-    return (first.join(nodes.selectExpr("node as a", "prefix2 as left"), "a")
-            .join(nodes.selectExpr("node as b", "prefix2 as right"), "b")
-            .where("arrays_overlap(left, right)").select("a", "b"))
+    whole = nodes.select("node", "part", "n_shingles", "sketch", "prefix2")
+    return (first.join(whole.alias("l"), F.expr("a = l.node")).join(whole.alias("r"), F.expr("b = r.node"))
+            .where(_may_be_similar(SKETCH_LONGS, percent)).where("arrays_overlap(l.prefix2, r.prefix2)")
+            .selectExpr("a", "b", "l.part as part_a", "r.part as part_b"))
+
+
+def _may_be_similar(longs: int, percent: int) -> str:
+    """SQL condition on the parity sketches of rows l and r that all similar sets meet."""
+    differ = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(longs))
+    return f"{100 + percent} * ({differ}) <= {100 - percent} * (l.n_shingles + r.n_shingles)"

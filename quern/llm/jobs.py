@@ -2,12 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quern.llm.jaccard_join import similar_documents
+from quern.llm.language_id import identify_languages
+from quern.llm.simhash import count_near, fingerprint_documents
+from quern.session import cut_lineage
 from quern.sources.tables import read_table
 
 
+# Rows that a Python task holds at a time.  Texts are long, so fewer than Spark's default.
+ROWS_PER_BATCH = "1000"
+
+
+def _texts(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts, for work in Python tasks with bounded memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    return read_table(spark, base_dir, name)
+
+
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component of near duplicates for every document: four-word shingles, Jaccard of at least 0.85."""
-    return similar_documents(read_table(spark, base_dir, "documents"), size=4, percent=85)
+    return similar_documents(_texts(spark, base_dir), size=4, percent=85)
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by their id, from which no model learns."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the other four fifths."""
+    docs = _texts(spark, base_dir).select("doc_id", "text", "lang", F.coalesce(_held_out(), F.lit(False)).alias("held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), docs.where("not held_out")).drop("text")
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash of every document and of an edited copy.
+
+    ``n_near`` counts the documents with a near fingerprint for every fiftieth id.
+    """
+    found = cut_lineage(fingerprint_documents(_texts(spark, base_dir)))
+    near = count_near(found, found.where("doc_id % 50 = 0"))
+    return (found.join(near, "fingerprint", "left")
+            .withColumn("n_near", F.expr("if(doc_id % 50 = 0, n_near, null)")))
