@@ -79,7 +79,7 @@ def _frame(rows: list[tuple], kinds: dict[str, str]) -> pd.DataFrame:
     """Rows as a frame.  Its integers are nullable, since a plain column with gaps turns into floats
     and loses digits."""
     columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
-    return pd.DataFrame({name: pd.array(list(values), "Int64") if kind == "long" else list(values)
+    return pd.DataFrame({name: pd.array(list(values), "Int64") if kind == "long" else pd.Series(list(values), dtype=object)
                          for (name, kind), values in zip(kinds.items(), columns, strict=True)})
 
 
@@ -121,7 +121,7 @@ def _sets(batches: Iterator[pd.DataFrame], size: int, wanted: np.ndarray) -> Ite
         for start in range(0, len(texts), 256):
             sets = [tokens for _, tokens in shingle_sets(texts[start:start + 256], size) if len(tokens)]
             yield pd.DataFrame({"node": np.array([_node(tokens) for tokens in sets], np.int64),
-                                "tokens": [_pack(tokens) for tokens in sets]})
+                                "tokens": pd.Series([_pack(tokens) for tokens in sets], dtype=object)})
 
 
 def _pack(tokens: np.ndarray) -> bytes:

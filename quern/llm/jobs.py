@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.llm.decontaminate import find_benchmark_items
 from quern.llm.jaccard_join import similar_documents
 from quern.llm.language_id import identify_languages
 from quern.llm.simhash import count_near, fingerprint_documents
+from quern.llm.toxicity import learn_toxicity, score_toxicity
 from quern.session import cut_lineage
 from quern.sources.tables import read_table
 
@@ -47,3 +49,17 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     near = count_near(found, found.where("doc_id % 50 = 0"))
     return (found.join(near, "fingerprint", "left")
             .withColumn("n_near", F.expr("if(doc_id % 50 = 0, n_near, null)")))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of four fifths of them."""
+    docs = _texts(spark, base_dir).select("doc_id", "text")
+    model = learn_toxicity(docs, read_table(spark, base_dir, "labels").where(~_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in documents, copied or reworded."""
+    return find_benchmark_items(_texts(spark, base_dir), read_table(spark, base_dir, "benchmark"))
