@@ -3,7 +3,7 @@
 Texts are cut into overlapping passages.  A randomised singular value decomposition
 of their TF-IDF matrix gives a small space in which every passage is compared with
 every item.  Candidates are then read word by word: the longest common subsequence
-with the item has to be long, or fairly long and with the item's rare words in it.
+with the item has to be long, and the item's rarest words, its answer, have to be there.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from quern.llm.hashing import NON_LETTERS, blocks, word_hashes
 
-DIMENSIONS = 64
-TERMS = 1 << 15
+DIMENSIONS = 96
 STEP = 12
 SAMPLE_TEXTS = 2_000
 ITEMS_PER_PASS = 20_000
-COSINE = 0.45
-COPIED, REWORDED, ANSWER = 0.8, 0.6, 0.75
+COSINE = 0.55
+COMMON, ANSWER = 0.6, 0.6
 
 
 class Items(NamedTuple):
@@ -62,17 +61,35 @@ def _document_counts(batches: Iterator[pd.DataFrame], terms: np.ndarray) -> Iter
     yield pd.DataFrame({"term": held, "n": counts[held]})
 
 
-def _passages(words: np.ndarray, terms: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
-    """Sum of the rows of ``length`` steps of words, for a passage starting at every step."""
-    steps = max(1, -(-len(words) // STEP))
-    at = _columns(words, terms)
-    held = at < len(terms)
-    sums = np.zeros((steps + length, rows.shape[1]), np.float32)
-    step = np.flatnonzero(held) // STEP
-    if len(step):
+def _steps(words: np.ndarray, firsts: np.ndarray, items: Items, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Latent vector of every step of ``STEP`` words, and the first step of each text.
+
+    ``gap`` empty steps follow each text, so that no passage reaches into the next.
+    """
+    counts = np.diff(firsts)
+    starts = np.concatenate(([0], np.cumsum(-(-counts // STEP) + gap)))
+    text = np.repeat(np.arange(len(counts)), counts)
+    at = _columns(words, items.terms)
+    held = np.flatnonzero(at < len(items.terms))
+    sums = np.zeros((starts[-1], items.axes.shape[1]), np.float32)
+    if len(held):
+        step = starts[text[held]] + (held - firsts[text[held]]) // STEP
         edges = np.flatnonzero(np.concatenate(([True], step[1:] != step[:-1])))
-        sums[step[edges]] = np.add.reduceat(rows[at[held]], edges, axis=0)
-    return np.sum([sums[k:k + steps] for k in range(length)], axis=0)
+        sums[step[edges]] = np.add.reduceat(items.axes[at[held]], edges, axis=0)
+    return sums, starts
+
+
+def _by_passage(words: np.ndarray, terms: np.ndarray, idf: np.ndarray, basis: np.ndarray):
+    """Terms of a text, their weights and passages, and each passage of the TF-IDF matrix times the basis."""
+    at = _columns(words, terms)
+    passage = np.flatnonzero(at < len(terms)) // (4 * STEP)
+    at = at[at < len(terms)]
+    if not len(at):
+        return at, idf[at], passage, np.zeros((0, basis.shape[1]), np.float32)
+    edges = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
+    passage = np.cumsum(np.concatenate(([False], passage[1:] != passage[:-1])))
+    weights = idf[at] / np.sqrt(np.add.reduceat(idf[at] ** 2, edges))[passage]
+    return at, weights, passage, np.add.reduceat(weights[:, None] * basis[at], edges, axis=0)
 
 
 def _sketch_rows(batches: Iterator[pd.DataFrame], terms: np.ndarray, idf: np.ndarray,
@@ -81,26 +98,35 @@ def _sketch_rows(batches: Iterator[pd.DataFrame], terms: np.ndarray, idf: np.nda
     total = np.zeros_like(basis)
     for batch in batches:
         for _, words in _words(batch["text"].tolist()):
-            for start in range(0, len(words), 4 * STEP):
-                at = _columns(words[start:start + 4 * STEP], terms)
-                at = at[at < len(terms)]
-                if len(at):
-                    weights = idf[at] / np.linalg.norm(idf[at])
-                    np.add.at(total, at, weights[:, None] * (weights @ basis[at]))
+            at, weights, passage, projected = _by_passage(words, terms, idf, basis)
+            if len(at):
+                order = np.argsort(at, kind="stable")
+                edges = np.flatnonzero(np.concatenate(([True], np.diff(at[order]) > 0)))
+                total[at[order][edges]] += np.add.reduceat((weights[:, None] * projected[passage])[order], edges, axis=0)
     used = np.flatnonzero(np.abs(total).sum(axis=1))
     yield pd.DataFrame({"term": used, "row": pd.Series(list(total[used]), dtype=object)})
 
 
 def latent_axes(texts: DataFrame, terms: np.ndarray, idf: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """Main axes of the passages' TF-IDF matrix, by a randomised decomposition with two passes."""
-    basis = np.random.default_rng(11).standard_normal((len(terms), min(dimensions, len(terms)))).astype(np.float32)
-    for _ in range(2):
+    """Right singular vectors of the passages' TF-IDF matrix, each divided by its singular value.
+
+    A randomised decomposition: a random basis is multiplied by the matrix and its
+    transpose, in tasks that each send one row per term, and made orthogonal.  Dividing
+    by the singular values keeps words that all texts share from ruling the comparison.
+    """
+    def multiplied(basis: np.ndarray) -> np.ndarray:
         parts = texts.mapInPandas(partial(_sketch_rows, terms=terms, idf=idf, basis=basis), "term long, row array<float>")
-        sums = parts.groupBy("term").agg(*[F.sum(F.col("row")[k]).alias(f"c{k}") for k in range(basis.shape[1])]).toPandas()
-        new = np.zeros_like(basis)
-        new[sums["term"].to_numpy(np.int64)] = sums.drop(columns="term").to_numpy(np.float32)
-        basis = np.linalg.qr(new + 1e-6 * basis)[0].astype(np.float32)
-    return basis
+        sums = parts.groupBy("term").agg(
+            F.array(*[F.sum(F.col("row")[k]).cast("float") for k in range(basis.shape[1])]).alias("row")).toPandas()
+        out = np.zeros_like(basis)
+        if len(sums):
+            out[sums["term"].to_numpy(np.int64)] = np.array(sums["row"].tolist(), np.float32)
+        return out
+
+    basis = np.random.default_rng(11).standard_normal((len(terms), min(dimensions, len(terms)))).astype(np.float32)
+    basis = np.linalg.qr(multiplied(basis) + 1e-3 * basis)[0].astype(np.float32)
+    squares, turn = np.linalg.eigh(basis.T @ multiplied(basis))
+    return (basis @ (turn / np.sqrt(np.maximum(squares, 1e-3 * squares.max() + 1e-12)))).astype(np.float32)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -120,28 +146,40 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _candidates(words: np.ndarray, firsts: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, float]]:
+    """Text, item, first word of the passage and cosine, for every passage that is close to an item."""
+    lengths = np.maximum(1, [-(-len(w) // STEP) for w in items.words])
+    sums, starts = _steps(words, firsts, items, gap=int(lengths.max()))
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        count = len(sums) - int(length) + 1
+        passages = _unit(np.sum([sums[k:k + count] for k in range(length)], axis=0))
+        for a in range(0, count, 8192):
+            steps, columns = np.nonzero(passages[a:a + 8192] @ items.vectors[own].T >= COSINE)
+            for step, k in zip((steps + a).tolist(), own[columns].tolist(), strict=True):
+                text = int(np.searchsorted(starts, step, "right")) - 1
+                yield text, k, (step - int(starts[text])) * STEP, float(passages[step] @ items.vectors[k])
+
+
 def _search(batches: Iterator[pd.DataFrame], items: Items) -> Iterator[pd.DataFrame]:
-    lengths = np.array([len(w) for w in items.words])
-    steps = np.maximum(1, -(-lengths // STEP))
+    """Candidates that hold the item's words in order; the best passage for each text and item."""
     for batch in batches:
-        ids, rows = batch["doc_id"].astype("Int64").tolist(), []
-        for i, words in _words(batch["text"].tolist()):
-            if not len(words):
-                continue
-            for size in np.unique(steps):
-                own = np.flatnonzero(steps == size)
-                near = _unit(_passages(words, items.terms, items.axes, int(size))) @ items.vectors[own].T
-                for k in np.flatnonzero((near >= COSINE).any(axis=0)):
-                    item, best = own[k], (0.0, 0, 0.0)
-                    for start in np.flatnonzero(near[:, k] >= COSINE):
-                        a = max(0, (start - 1) * STEP)
-                        part = words[a:a + lengths[item] + 3 * STEP]
-                        share = common_subsequence(items.words[item], part) / lengths[item]
-                        if share > best[0]:
-                            best = (share, a, float(near[start, k]), float(np.isin(items.rare[item], part).mean()))
-                    if best[0] >= COPIED or best[0] >= REWORDED and best[3] >= ANSWER:
-                        rows.append((ids[i], int(items.ids[item]), best[2], best[0], best[1]))
-        yield pd.DataFrame({name: pd.array([r[k] for r in rows], kind) for k, (name, kind) in enumerate(
+        ids, best = batch["doc_id"].astype("Int64").tolist(), {}
+        texts = [t.lower() if isinstance(t, str) else t for t in batch["text"]]
+        for start, raws in blocks(texts) if len(items.ids) else ():
+            words, firsts = word_hashes(raws, NON_LETTERS)
+            for text, k, word, cosine in _candidates(words, firsts, items):
+                first = firsts[text] + max(0, word - STEP)
+                part = words[first:min(firsts[text + 1], first + len(items.words[k]) + 3 * STEP)]
+                # The rarest words stand for the item's answer; they also rule out most candidates at once.
+                answer = (items.rare[k][:, None] == part).any(axis=1).mean()
+                if answer < ANSWER:
+                    continue
+                common = common_subsequence(items.words[k], part) / len(items.words[k])
+                if common >= COMMON and common > best.get((start + text, k), (0,))[0]:
+                    best[start + text, k] = (common, cosine, word)
+        rows = [(ids[i], int(items.ids[k]), cosine, common, word) for (i, k), (common, cosine, word) in best.items()]
+        yield pd.DataFrame({name: pd.array([r[n] for r in rows], kind) for n, (name, kind) in enumerate(
             [("doc_id", "Int64"), ("item_id", "Int64"), ("cosine", "float64"), ("common", "float64"), ("word", "Int64")])})
 
 
