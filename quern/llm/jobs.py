@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.decontaminate import find_benchmark_items
+from quern.llm.html_text import extract_text
 from quern.llm.jaccard_join import similar_documents
 from quern.llm.language_id import identify_languages
+from quern.llm.license_scan import scan_licenses
+from quern.llm.mixing import mix_sources
+from quern.llm.secret_scan import mask_secrets, scan_secrets
 from quern.llm.simhash import count_near, fingerprint_documents
 from quern.llm.toxicity import learn_toxicity, score_toxicity
 from quern.session import cut_lineage
@@ -18,9 +22,17 @@ from quern.sources.tables import read_table
 ROWS_PER_BATCH = "1000"
 
 
+# Target weights of the mixture; branches that are not named weigh 1.
+MIXTURE = {"domain": {"long": 3, "short": 1}, "lang": {"en": 4, "de": 2, "fr": 2, "es": 2}}
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def _texts(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:
     """A table of texts, for work in Python tasks with bounded memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    _small_batches(spark)
     return read_table(spark, base_dir, name)
 
 
@@ -63,3 +75,58 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents, copied or reworded."""
     return find_benchmark_items(_texts(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    return extract_text(_texts(spark, base_dir, "pages"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Possible secrets of every document and the forest's verdict.  Only a digest of each is returned."""
+    return scan_secrets(read_table(spark, base_dir, "documents")).select(
+        "doc_id", F.sha2("candidate", 256).alias("digest"), F.length("candidate").alias("size"), "probability", "is_secret")
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents of a mixture of half the corpus' tokens, with the epoch and tokens taken."""
+    docs = read_table(spark, base_dir, "documents")
+    return mix_sources(docs, weights=MIXTURE).select("doc_id", "lang", "source", "epoch", "tokens")
+
+
+# Stages of the corpus pipeline: each takes what the one before it kept.
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that do not look toxic."""
+    _small_batches(spark)
+    model = learn_toxicity(docs, read_table(spark, base_dir, "labels"))
+    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: the one with the lowest id."""
+    _small_batches(spark)
+    others = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.dropDuplicates(["doc_id"]).join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents without a passage of the benchmark."""
+    _small_batches(spark)
+    leaks = find_benchmark_items(docs, read_table(spark, base_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def mask_document_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """All documents, with their secrets masked."""
+    return mask_secrets(docs)
+
+
+def mix_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """The training mixture."""
+    return mix_sources(docs, weights=MIXTURE)

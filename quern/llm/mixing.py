@@ -50,10 +50,10 @@ def _share_out(nodes: DataFrame, parents: Sequence[str]) -> DataFrame:
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     level = (F.col("budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0))) / F.sum("weight").over(after)
-    # The level grows until the first branch that can take its whole share.
+    # From the first branch that can take its whole share on, the level only falls: the highest one is right.
     return (nodes.withColumn("level", level)
             .withColumn("full", F.col("capacity") <= F.col("level") * F.col("weight"))
-            .withColumn("level", F.min(F.when(~F.col("full"), F.col("level"))).over(Window.partitionBy(*parents)))
+            .withColumn("level", F.max(F.when(~F.col("full"), F.col("level"))).over(Window.partitionBy(*parents)))
             .withColumn("budget", F.when(F.col("full"), F.col("capacity")).otherwise(F.col("level") * F.col("weight")))
             .drop("level", "full"))
 

@@ -156,13 +156,12 @@ def _term_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for start, raws in blocks([t.lower() if isinstance(t, str) else t for t in batch["text"]]):
             data, starts, ends, firsts = word_spans(raws, NON_LETTERS)
             codes = np.concatenate(([0], span_hashes(data, starts, ends), [0])).astype(np.uint64)
-            for i in range(len(raws)):
-                a, b = firsts[i], firsts[i + 1]
-                _, at = np.unique(codes[a + 1:b + 1], return_index=True)
-                at += a
-                yield pd.DataFrame({
-                    "word": [bytes(data[x:y]).decode("utf-8", "replace") for x, y in zip(starts[at], ends[at], strict=True)],
-                    "context": (codes[at] * np.uint64(3) + codes[at + 2]).view(np.int64), "toxic": toxic[start + i]})
+            own = [a + np.unique(codes[a + 1:b + 1], return_index=True)[1] for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+            at = np.concatenate(own)
+            words = [bytes(data[x:y]).decode("utf-8", "replace") for x, y in zip(starts[at], ends[at], strict=True)]
+            yield pd.DataFrame({
+                "word": pd.Series(words, dtype=object), "context": (codes[at] * np.uint64(3) + codes[at + 2]).view(np.int64),
+                "toxic": np.repeat(toxic[start:start + len(raws)], [len(o) for o in own])})
 
 
 def learn_terms(labelled: DataFrame, limit: int = LEXICON_TERMS) -> dict[str, float]:
