@@ -14,6 +14,7 @@ only look for links *between* components, which is all that is left to know.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,7 +30,7 @@ from quern.session import cut_lineage
 
 # Longs of a parity sketch, and of the short form that the first filter uses.
 SKETCH_LONGS, SHORT_LONGS = 32, 8
-NEIGHBOURS = 12
+NEIGHBOURS = 100
 # Size of the list of tokens that count as common.  It only sets the token order, never what is compared.
 COMMON_TOKENS = 100_000
 
@@ -88,13 +89,16 @@ def _node(tokens: np.ndarray) -> int:
     return int(mix64(tokens).sum().view(np.int64))
 
 
-def _name_sets(batches: Iterator[pd.DataFrame], size: int,
-               common: tuple[np.ndarray, np.ndarray]) -> Iterator[pd.DataFrame]:
-    """Size and name of each text's set, and its lowest token under two orders."""
+def _name_sets(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Size and name of each text's set, and its lowest token under two seeded hashes.
+
+    Unlike the prefixes, this ignores how common tokens are: the rarest token of an edited
+    copy is one that only the edit made.
+    """
     for batch in batches:
         ids, rows = batch["doc_id"].astype("Int64").tolist(), []
         for i, tokens in shingle_sets(batch["text"].tolist(), size):
-            lows = [int(_order(tokens, k, common)[0].view(np.int64)) for k in (1, 2)] if len(tokens) else [None, None]
+            lows = [int(mix64(tokens ^ seed(k)).min().view(np.int64)) for k in (1, 2)] if len(tokens) else [None, None]
             rows.append((ids[i], len(tokens), _node(tokens) if len(tokens) else None, *lows))
         yield _frame(rows, NAMED)
 
@@ -145,17 +149,35 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _link_neighbours(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Compare each set with the few before it in sort order; links lead to the first set of a run."""
-    recent: list[tuple[int, int, np.ndarray]] = []
+    """Compare each set with those before it that share its lowest token, ``NEIGHBOURS`` at most.
+
+    Sets that already belong together are not compared, so a large group costs little
+    more than a comparison for each of its sets.
+    """
+    recent: deque[tuple[int, np.ndarray]] = deque(maxlen=NEIGHBOURS)
+    roots: dict[int, int] = {}
+    shared = None
+
+    def root(node: int) -> int:
+        while roots[node] != node:
+            roots[node] = node = roots[roots[node]]
+        return node
+
     for batch in batches:
         links = []
-        for node, tokens in zip(batch["node"], batch["tokens"], strict=True):
-            top, tokens = node, _unpack(tokens)
-            for other, root, theirs in reversed(recent):
-                if other != node and root != top and _similar(tokens, theirs, percent):
-                    links.append((node, root))
-                    top = root if top == node else top
-            recent = [*recent[1 - NEIGHBOURS:], (node, top, tokens)]
+        for node, packed, low in zip(batch["node"], batch["tokens"], batch["x"], strict=True):
+            if low != shared:
+                shared = low
+                recent.clear()
+                roots.clear()
+            tokens = _unpack(packed)
+            roots.setdefault(node, node)
+            for other, theirs in reversed(recent):
+                a, b = root(node), root(other)
+                if a != b and _similar(tokens, theirs, percent):
+                    links.append((node, b))
+                    roots[a] = b
+            recent.append((node, tokens))
         yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
@@ -192,13 +214,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
 
-    def named_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _name_sets(batches, size, common.value)
-
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _prefixes(batches, size, percent, common.value)
 
-    rows = cut_lineage(docs.mapInPandas(named_sets, _schema(NAMED)))
+    rows = cut_lineage(docs.mapInPandas(partial(_name_sets, size=size), _schema(NAMED)))
 
     # Equal sets form one class, named by a 64-bit hash; the filters see one document of each.
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy("node").agg(
@@ -215,7 +234,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     near = cut_lineage(
         _sets_of(docs, lows, size).join(lows, "node")
         .repartitionByRange("pass", "x", "y", "node").sortWithinPartitions("pass", "x", "y", "node")
-        .select("node", "tokens").mapInPandas(partial(_link_neighbours, percent=percent), "a long, b long"))
+        .select("node", "tokens", "x").mapInPandas(partial(_link_neighbours, percent=percent), "a long, b long"))
 
     # What is still unknown: links between the components found so far.
     parts = cut_lineage(known.join(connected_components(near).withColumnRenamed("id", "node"), "node", "left")
