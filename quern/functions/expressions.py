@@ -52,7 +52,7 @@ def normalized_key(c: ColumnOrName) -> Column:
     ``trim`` alone strips only blanks, so a regular expression removes any run
     of white space at either end before lower-casing (Unicode-aware).
     """
-    return F.lower(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", ""))
 
 
 def nan_to_null(c: ColumnOrName) -> Column:

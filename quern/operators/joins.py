@@ -11,22 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a lookup only below this many rows (tens of MB for narrow catalogue rows).
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def join_lookup(left: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                 check_unique: bool = True) -> DataFrame:
     """Attach the lookup's columns to each left row by ``key``; a miss gives NULLs.
 
     With ``check_unique`` a key that repeats in the lookup fails the job,
-    because it would multiply left rows.
+    because it would multiply left rows.  Spark chooses the join by the size in bytes.
     """
     right = lookup
     if check_unique:
@@ -37,6 +28,4 @@ def join_lookup(left: DataFrame, lookup: DataFrame, key: str, how: str = "left",
             F.lit("lookup key repeats: "), F.col(key).cast("string"))))
         right = counted.select(key, *[F.coalesce(guard, F.col(c)).alias(c) if i == 0 else F.col(c)
                                       for i, c in enumerate(others)])
-    if fits_broadcast(lookup, max_broadcast_rows):
-        right = F.broadcast(right)
     return left.join(right, key, how)

@@ -36,14 +36,6 @@ def _sort_col(c: ColumnOrName) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
 
 
-def _partition_count(df: DataFrame) -> int:
-    """Range partitions for a global sort: at least the shuffle setting, and as
-    many as the input has partitions, so partition size stays near the input
-    split size however large the table grows."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
-
-
 def _offsets(counts: DataFrame, order: Sequence[str], count_col: str) -> DataFrame:
     """Exclusive running sum of ``count_col`` in ``order``; the input is small."""
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -52,23 +44,21 @@ def _offsets(counts: DataFrame, order: Sequence[str], count_col: str) -> DataFra
 
 def dense_positions(df: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (),
                     pos_col: str = "pos", size_col: str | None = None,
-                    num_partitions: int | None = None, materialize: bool = True) -> DataFrame:
+                    num_partitions: int | None = None) -> DataFrame:
     """Add a 0-based dense position in ``order`` (restarting in each ``within`` group).
 
     ``order`` must be total (unique per row within a group) for positions to
     be reproducible; columns given by name sort ascending with NULLs last.
     With ``size_col`` each row also gets its group's row count.
 
-    ``materialize=False`` skips the checkpoint; it is only safe when ``df`` is
-    a plain file scan, whose partitions Spark rebuilds identically.
+    The sorted rows are checkpointed: Spark samples the limits of range partitions
+    anew for each read, so row counts and rows must come from one and the same sort.
     """
     sort = [F.col(k).asc_nulls_last() for k in within] + [_sort_col(c) for c in order]
-    n = num_partitions or _partition_count(df)
-    tagged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_rid"), 33)))
-    if materialize:
-        tagged = cut_lineage(tagged)
+    dealt = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
+    tagged = cut_lineage(dealt.sortWithinPartitions(*sort)
+                         .withColumn("_rid", F.monotonically_increasing_id())
+                         .withColumn("_part", F.shiftright(F.col("_rid"), 33)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = _offsets(counts, ["_part"], "_cnt").select("_part", "_off")
     # one row per shuffle partition: bounded by the partition count

@@ -19,11 +19,11 @@ from quern.operators.ordering import dense_positions
 
 
 def labelled_series(df: DataFrame, label: str, value: str, order: Sequence[str],
-                    keep: Sequence[str] = (), materialize: bool = True) -> DataFrame:
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Make ``(pos, label, value, *keep)`` from two columns and a total order."""
     base = df.select(*order, *[k for k in keep if k not in order],
                      F.col(label).alias("label"), F.col(value).alias("value"))
-    return dense_positions(base, list(order), pos_col="pos", materialize=materialize)
+    return dense_positions(base, list(order), pos_col="pos")
 
 
 def at_positions(series: DataFrame, positions: Sequence[int]) -> DataFrame:

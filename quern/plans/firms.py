@@ -40,8 +40,7 @@ SECTOR_KEY = "lower(trim(sector))"
 
 def firms_in_sector(spark: SparkSession, base_dir: str, sector: str = "Energy") -> DataFrame:
     """All firms of one sector group, columns as stored; a filter, so no shuffle."""
-    key = sector.strip().lower()
-    return firms(spark, base_dir).filter(normalized_key("sector") == F.lit(key))
+    return firms(spark, base_dir).filter(normalized_key("sector") == normalized_key(F.lit(sector)))
 
 
 FIRMS_IN_SECTOR_SQL = f"SELECT * FROM firms WHERE {SECTOR_KEY} = 'energy'"
@@ -94,7 +93,7 @@ SELECT sector_key, industry, CAST(rank AS INTEGER) AS rank, firm_id, company, re
 def sector_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which firms belong to each sector group, with their 1-based place in it."""
     df = keyed_firms(spark, base_dir).select("sector_key", "firm_id")
-    placed = dense_positions(df, ["firm_id"], within=["sector_key"], pos_col="_p", materialize=False)
+    placed = dense_positions(df, ["firm_id"], within=["sector_key"], pos_col="_p")
     return placed.select("sector_key", "firm_id", (F.col("_p") + 1).alias("member_no"))
 
 
@@ -186,14 +185,9 @@ FROM firms
 
 # --- the firms as a labelled series -----------------------------------------------
 
-def firm_series(spark: SparkSession, base_dir: str, materialize: bool = False) -> DataFrame:
-    """``(pos, label = company, value = revenue, firm_id)`` in listing order.
-
-    Positions come from a tagged scan; ``materialize`` checkpoints them when
-    a job aggregates over positions more than once.
-    """
-    return labelled_series(firms(spark, base_dir), "company", "revenue", ["firm_id"],
-                           materialize=materialize)
+def firm_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(pos, label = company, value = revenue, firm_id)`` in listing order."""
+    return labelled_series(firms(spark, base_dir), "company", "revenue", ["firm_id"])
 
 
 def _edge_names(df: DataFrame) -> tuple[Column, Column]:
@@ -243,7 +237,7 @@ def firm_label_slice(spark: SparkSession, base_dir: str, start: str | None = Non
     Defaults: the companies at positions 10 and 30 (or the last position if
     there are fewer firms).
     """
-    series = firm_series(spark, base_dir, materialize=True)
+    series = firm_series(spark, base_dir)
     if start is None or end is None:
         # the label at position 10 (30), or the last label when the series is shorter
         last = F.max_by("label", "pos")
@@ -320,7 +314,7 @@ def firms_sorted_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Firms ordered by company name (code point order, ties by firm_id), keeping the
     listing position as the label."""
     df = firms(spark, base_dir).select("firm_id", "company")
-    listed = dense_positions(df, ["firm_id"], pos_col="old_pos", materialize=False)
+    listed = dense_positions(df, ["firm_id"], pos_col="old_pos")
     by_name = dense_positions(listed, ["company", "firm_id"], pos_col="new_pos")
     return by_name.select("firm_id", "company", "old_pos", "new_pos")
 

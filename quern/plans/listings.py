@@ -26,7 +26,7 @@ def listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ecommerce_spend_regression(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Elastic-net model of yearly spend on four usage measures: coefficients, RMSE, R²."""
-    root = job_dir(spark, "ecommerce_spend_regression", out_dir)
+    root = job_dir(spark, "ecommerce_spend_regression", base_dir, out_dir)
     df = read_table(spark, base_dir, "shop_customers")
     return linear_fit_report(spark, df, "customer_id", "yearly_amount_spent", SHOP_FEATURES, root,
                              SHOP_FEATURES)
@@ -34,7 +34,7 @@ def ecommerce_spend_regression(spark: SparkSession, base_dir: str, out_dir: str
 
 def housing_price_regression(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Elastic-net model of home price on five area statistics: coefficients, RMSE, R²."""
-    root = job_dir(spark, "housing_price_regression", out_dir)
+    root = job_dir(spark, "housing_price_regression", base_dir, out_dir)
     return linear_fit_report(spark, listings(spark, base_dir), "listing_id", "price", HOME_FEATURES, root,
                              HOME_FEATURES)
 
@@ -78,7 +78,7 @@ def housing_price_tuning(spark: SparkSession, base_dir: str, out_dir: str | None
                          seed: int = 12345, train_share: float = 0.7) -> DataFrame:
     """Tune the price model over a 42-point grid by validation R², refit the best on the whole
     training part and write test predictions keyed by listing_id."""
-    root = job_dir(spark, "housing_price_tuning", out_dir)
+    root = job_dir(spark, "housing_price_tuning", base_dir, out_dir)
     df = listings(spark, base_dir).select("listing_id", F.col("price").alias("label"), *HOME_FEATURES)
     data = assemble(df, HOME_FEATURES, "features", handle_invalid="skip").select("listing_id", "label", "features")
     train, test = split_by_key(data, "listing_id", seed, train_share)

@@ -139,7 +139,7 @@ def survival_classifier(spark: SparkSession, base_dir: str, out_dir: str | None
     Category numbering and encoding are fitted on the training part only.
     Test predictions are written keyed by passenger_id.
     """
-    root = job_dir(spark, "survival_classifier", out_dir)
+    root = job_dir(spark, "survival_classifier", base_dir, out_dir)
     rows = passengers_complete_rows(spark, base_dir)
     train, test = split_by_key(rows, "passenger_id", seed, train_share)
     pipe = classifier_pipeline(["pclass", "sex", "embarked"], ["age", "sibsp", "parch", "fare"])

@@ -359,7 +359,7 @@ def ingest_daily_prices(spark: SparkSession, base_dir: str, out_dir: str | None
 
     Returns the clean table as read back from storage.
     """
-    root = job_dir(spark, "ingest_daily_prices", out_dir)
+    root = job_dir(spark, "ingest_daily_prices", base_dir, out_dir)
     raw = read_table(spark, base_dir, "daily_prices", schema=DAILY_PRICES_SCHEMA)
     reason = (F.when(F.col("close").isNull(), F.lit("close is null"))
               .when(F.col("high") < F.col("low"), F.lit("high below low"))
@@ -382,7 +382,7 @@ def ingest_daily_prices(spark: SparkSession, base_dir: str, out_dir: str | None
     quarantine = invalid.unionByName(conflicts)
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     clean.write.mode("overwrite").partitionBy("year").parquet(f"{root}/quotes")
-    back = spark.read.parquet(f"{root}/quotes")
+    back = spark.read.schema(clean.schema).parquet(f"{root}/quotes")
     return back.select(*QUOTE_COLUMNS, F.col("year").cast("int").alias("year"))
 
 

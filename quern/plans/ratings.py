@@ -304,7 +304,7 @@ def upsert_latest_ratings(spark: SparkSession, base_dir: str, cutoff: str = DEFA
     buckets its batch touches.  With ``repeat_merge`` the batch is merged a
     second time, which changes nothing.
     """
-    root = job_dir(spark, "upsert_latest_ratings", out_dir)
+    root = job_dir(spark, "upsert_latest_ratings", base_dir, out_dir)
     df = ratings(spark, base_dir)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     before = df.filter(F.col("ingested_at") < cut)
@@ -385,17 +385,13 @@ def movie_ratings_als(spark: SparkSession, base_dir: str, out_dir: str | None =
     Test predictions are written keyed by user_id and movie_id; a pair whose
     user or movie has no training rating stays unscored (NaN).
     """
-    root = job_dir(spark, "movie_ratings_als", out_dir)
+    root = job_dir(spark, "movie_ratings_als", base_dir, out_dir)
     pairs = cut_pairs(spark, base_dir, root)
-    bounds = pairs.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")).first()
     coded = pairs
-    for col, lo, hi in (("user_id", bounds[0], bounds[1]), ("movie_id", bounds[2], bounds[3])):
+    for col in ("user_id", "movie_id"):
         idx = col.replace("_id", "_idx")
-        if lo is not None and lo >= 0 and hi <= _INT_MAX:
-            coded = coded.withColumn(idx, F.col(col).cast("int"))
-        else:
-            codes = dense_positions(pairs.select(col).distinct(), [col], pos_col=idx)
-            coded = coded.join(codes, col).withColumn(idx, F.col(idx).cast("int"))
+        codes = dense_positions(pairs.select(col).distinct(), [col], pos_col=idx)
+        coded = coded.join(codes, col).withColumn(idx, F.col(idx).cast("int"))
     key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
     train, test = split_by_key(coded.withColumn("_pair", key), "_pair", seed, train_share)
     model = fit_als(train, "user_idx", "movie_idx", "rating", rank=rank, max_iter=max_iter,
@@ -409,8 +405,6 @@ def movie_ratings_als(spark: SparkSession, base_dir: str, out_dir: str | None =
                       F.min(err).alias("min_abs_error"), F.max(err).alias("max_abs_error"))
 
 
-_INT_MAX = 2**31 - 1
-
 
 def cut_pairs(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Current rating per (user, movie), written once under ``root`` and read back."""

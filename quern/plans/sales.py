@@ -67,9 +67,9 @@ def company_single_sum(spark: SparkSession, base_dir: str,
                        company: str = "Brightwater Looms") -> DataFrame:
     """Total sale amount of one company (case and surrounding spaces ignored)."""
     df = unique_sales(spark, base_dir)
-    key = company.strip().lower()
-    mine = df.filter(normalized_key("company") == F.lit(key))
-    return mine.agg(F.lit(key).alias("company_key"), F.count(F.lit(1)).alias("n_sales"),
+    key = normalized_key(F.lit(company))
+    mine = df.filter(normalized_key("company") == key)
+    return mine.agg(key.alias("company_key"), F.count(F.lit(1)).alias("n_sales"),
                     F.sum("amount").alias("sum_amount"))
 
 

@@ -47,7 +47,7 @@ def tumor_pca(spark: SparkSession, base_dir: str, out_dir: str | None = None, k:
 
     Writes the explained variance share of each component.
     """
-    root = job_dir(spark, "tumor_pca", out_dir)
+    root = job_dir(spark, "tumor_pca", base_dir, out_dir)
     df = scans(spark, base_dir)
     cols = measurement_columns(df)
     scaled, scaler = standard_scale(df.select("scan_id", *cols), cols, "scaled")

@@ -24,13 +24,14 @@ from quern.sources.tables import read_table
 SVM_REG_PARAMS = [0.1, 0.01]
 
 
-def parsed_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parsed samples (with each dataset's width) and quarantined lines.
+def parsed_lines(spark: SparkSession, base_dir: str, dataset: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parsed samples (with each dataset's width) and quarantined lines, of one dataset or all.
 
     The regular expressions run once: their result is checkpointed, and both
     outputs and the width are read from that checkpoint.
     """
-    raw = spread(read_table(spark, base_dir, "svm_lines"))
+    lines = read_table(spark, base_dir, "svm_lines")
+    raw = spread(lines if dataset is None else lines.where(F.col("dataset") == dataset))
     good, bad = parse_svm_text(raw)
     return with_width(good, "dataset"), bad
 
@@ -38,28 +39,27 @@ def parsed_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 def parse_svm_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse all lines: quarantine malformed ones, write parsed samples per dataset
     (Parquet and LIBSVM text) and return the parsed rows."""
-    root = job_dir(spark, "parse_svm_lines", out_dir)
+    root = job_dir(spark, "parse_svm_lines", base_dir, out_dir)
     good, bad = parsed_lines(spark, base_dir)
     bad.select("line_id", "dataset", "line", "reason").write.mode("overwrite").parquet(f"{root}/quarantine")
     out = good.select("line_id", "dataset", "label", F.col("indices").cast("array<int>"),
                       F.col("values").cast("array<double>"), F.col("width").cast("int"))
     out.write.mode("overwrite").partitionBy("dataset").parquet(f"{root}/samples")
     write_libsvm(out, f"{root}/libsvm", partition_by="dataset")
-    return spark.read.parquet(f"{root}/samples").select(
+    return spark.read.schema(out.schema).parquet(f"{root}/samples").select(
         "line_id", "dataset", "label", "indices", "values", "width")
 
 
 def samples(spark: SparkSession, base_dir: str, dataset: str) -> tuple[DataFrame, int]:
     """Parsed samples of one dataset with dense-width feature vectors, and the width."""
-    good, _ = parsed_lines(spark, base_dir)
-    rows = good.filter(F.col("dataset") == dataset)
+    rows, _ = parsed_lines(spark, base_dir, dataset)
     width = rows.agg(F.coalesce(F.max("width"), F.lit(0))).first()[0]
     return cut_lineage(sparse_features(rows)), int(width)
 
 
 def svm_linear_fit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Elastic-net linear model of the parsed regression samples: coefficients, RMSE, R²."""
-    root = job_dir(spark, "svm_linear_fit", out_dir)
+    root = job_dir(spark, "svm_linear_fit", base_dir, out_dir)
     data, width = samples(spark, base_dir, "regression")
     names = [f"x{j}" for j in range(width)]
     return linear_fit_report(spark, data, "line_id", "label", None, root, names, features_col="features")
@@ -72,7 +72,7 @@ def svm_logistic_fit(spark: SparkSession, base_dir: str, out_dir: str | None = N
     The samples are written as LIBSVM text and read back with Spark's LIBSVM
     reader; the objective per iteration is written beside the coefficients.
     """
-    root = job_dir(spark, "svm_logistic_fit", out_dir)
+    root = job_dir(spark, "svm_logistic_fit", base_dir, out_dir)
     good, _ = parsed_lines(spark, base_dir)
     rows = good.filter(F.col("dataset") == "binary")
     width = int(rows.agg(F.coalesce(F.max("width"), F.lit(0))).first()[0])
@@ -88,7 +88,7 @@ def svm_regression_tuning(spark: SparkSession, base_dir: str, out_dir: str | Non
                           seed: int = 12345, train_share: float = 0.9) -> DataFrame:
     """Tune a linear model on the regression samples over a 12-point grid by lowest
     validation RMSE; refit the best and write test predictions keyed by line_id."""
-    root = job_dir(spark, "svm_regression_tuning", out_dir)
+    root = job_dir(spark, "svm_regression_tuning", base_dir, out_dir)
     data, _ = samples(spark, base_dir, "regression")
     data = data.select("line_id", "label", "features")
     train, test = split_by_key(data, "line_id", seed, train_share)
@@ -105,7 +105,7 @@ def svm_kmeans(spark: SparkSession, base_dir: str, out_dir: str | None = None, k
     The cost is recomputed from the reported centres: the sum over samples of
     the squared distance to the nearer centre.
     """
-    root = job_dir(spark, "svm_kmeans", out_dir)
+    root = job_dir(spark, "svm_kmeans", base_dir, out_dir)
     data, _ = samples(spark, base_dir, "binary")
     model = fit_kmeans(data, k=k, seed=seed, max_iter=max_iter)
     centres = centre_rows(model)

@@ -67,7 +67,7 @@ def ad_click_classifier(spark: SparkSession, base_dir: str, out_dir: str | None
     Rows missing any model input are dropped; the split is a seeded hash of
     visit_id; test predictions are written keyed by visit_id.
     """
-    root = job_dir(spark, "ad_click_classifier", out_dir)
+    root = job_dir(spark, "ad_click_classifier", base_dir, out_dir)
     df = visits(spark, base_dir).withColumn("hour", F.hour("visited_at"))
     df = drop_missing_any(df.select("visit_id", *CLICK_FEATURES, F.col("clicked").alias("label")),
                           [*CLICK_FEATURES, "label"])

@@ -65,7 +65,7 @@ def wholesale_segments(spark: SparkSession, base_dir: str, out_dir: str | None =
     Writes the centres and the cost (sum of squared distances to the nearest
     centre); each customer's segment is the nearest reported centre.
     """
-    root = job_dir(spark, "wholesale_segments", out_dir)
+    root = job_dir(spark, "wholesale_segments", base_dir, out_dir)
     df = spend(spark, base_dir).select("customer_id", *[F.col(c).cast("double").alias(c) for c in SEGMENT_FEATURES])
     data = assemble(df, SEGMENT_FEATURES, "features", handle_invalid="error")
     model = fit_kmeans(data, k=k, seed=seed, max_iter=max_iter)
@@ -79,7 +79,7 @@ def wholesale_segments(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def pca_project(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
     """Project the six spend columns (unscaled, uncentred) onto the top ``k`` principal components."""
-    root = job_dir(spark, "pca_project", out_dir)
+    root = job_dir(spark, "pca_project", base_dir, out_dir)
     df = spend(spark, base_dir).select("customer_id", *[F.col(c).cast("double").alias(c) for c in SPEND])
     data = assemble(df, SPEND, "features", handle_invalid="error")
     model = fit_pca(data, "features", k)

@@ -31,16 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
     """Folder for a job's durable outputs.
 
     An explicit ``out_dir`` wins.  Otherwise the job writes under
-    ``<checkpoint root>/quern/<job>``; the path is stable so that a rerun
-    overwrites the previous result instead of adding a second copy.
+    ``<checkpoint root>/quern/<job>``, in a folder named by a digest of its input
+    ``source``.  The path is stable, so a rerun overwrites the previous result, and
+    results over different inputs stay apart.
     """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{checkpoint_root(spark)}/quern/{job}"
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/quern/{job}/{digest}"
 
 
 # Version of the on-disk layout of stream state and tables; a new layout starts fresh state.

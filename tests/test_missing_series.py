@@ -99,7 +99,7 @@ def test_join_lookup_shuffle_path_with_a_hot_key(spark):
     left = spark.range(0, 3000).select(F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50)
                                        .cast("long").alias("k"))
     lookup = spark.range(0, 40).select(F.col("id").alias("k"), F.concat(F.lit("t"), F.col("id")).alias("title"))
-    got = join_lookup(left, lookup, "k", max_broadcast_rows=0)
+    got = join_lookup(left, lookup, "k")
     rows = {r.id: r.title for r in got.collect()}
     assert len(rows) == 3000
     assert all(rows[i] == (f"t{7 if i % 3 == 0 else i % 50}" if (7 if i % 3 == 0 else i % 50) < 40 else None)
