@@ -172,6 +172,8 @@ def _search(batches: Iterator[pd.DataFrame], items: Items) -> Iterator[pd.DataFr
                 first = firsts[text] + max(0, word - STEP)
                 part = words[first:min(firsts[text + 1], first + len(items.words[k]) + 3 * STEP)]
                 # The rarest words stand for the item's answer; they also rule out most candidates at once.
+                if not len(items.rare[k]):
+                    continue
                 answer = (items.rare[k][:, None] == part).any(axis=1).mean()
                 if answer < ANSWER:
                     continue
@@ -220,8 +222,10 @@ def _one_pass(docs: DataFrame, items: DataFrame) -> DataFrame:
     idf = np.log((total + 1) / (counts + 0.5)).clip(0.01).astype(np.float32)
     sample = docs.where(f"pmod(xxhash64(doc_id), 1000000) < {int(1e6 * min(1, SAMPLE_TEXTS / max(1, total)))}").select("text")
     axes = latent_axes(sample.union(items.select("text")), terms, idf) * idf[:, None] if len(terms) else np.zeros((0, 1), np.float32)
-    vectors = _unit(np.array([axes[np.searchsorted(terms, w)].sum(axis=0) for w in words]).reshape(len(words), -1))
-    rare = [np.unique(w)[np.argsort(-idf[np.searchsorted(terms, np.unique(w))], kind="stable")[:5]] for w in words]
+    vectors = _unit(np.array([axes[np.searchsorted(terms, w)].sum(axis=0) for w in words], np.float32).reshape(len(words), axes.shape[1]))
+    # Words that no document has are no help in telling a reworded item.
+    seen = [np.unique(w[counts[np.searchsorted(terms, w)] > 0]) for w in words]
+    rare = [w[np.argsort(-idf[np.searchsorted(terms, w)], kind="stable")[:5]] for w in seen]
     sent = context.broadcast(Items(ids, words, terms, axes, vectors, rare))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
