@@ -219,11 +219,11 @@ def _one_pass(docs: DataFrame, items: DataFrame) -> DataFrame:
     counts = np.zeros(len(terms))
     held = docs.mapInPandas(partial(_document_counts, terms=terms), "term long, n long").groupBy("term").agg(F.sum("n")).toPandas()
     counts[held["term"].to_numpy(np.int64)] = held["sum(n)"].to_numpy(np.float64)
-    idf = np.log((total + 1) / (counts + 0.5)).clip(0.01).astype(np.float32)
+    # Words that no document has must not rule an item's place; they are no help in telling it either.
+    idf = np.where(counts > 0, np.log((total + 1) / (counts + 0.5)), 0).clip(0.01).astype(np.float32)
     sample = docs.where(f"pmod(xxhash64(doc_id), 1000000) < {int(1e6 * min(1, SAMPLE_TEXTS / max(1, total)))}").select("text")
     axes = latent_axes(sample.union(items.select("text")), terms, idf) * idf[:, None] if len(terms) else np.zeros((0, 1), np.float32)
     vectors = _unit(np.array([axes[np.searchsorted(terms, w)].sum(axis=0) for w in words], np.float32).reshape(len(words), axes.shape[1]))
-    # Words that no document has are no help in telling a reworded item.
     seen = [np.unique(w[counts[np.searchsorted(terms, w)] > 0]) for w in words]
     rare = [w[np.argsort(-idf[np.searchsorted(terms, w)], kind="stable")[:5]] for w in seen]
     sent = context.broadcast(Items(ids, words, terms, axes, vectors, rare))
