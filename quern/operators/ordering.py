@@ -106,11 +106,10 @@ def sort_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return df.orderBy(*[_sort_col(c) for c in order])
 
 
-def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], rank_col: str = "rank",
-              materialize: bool = True) -> DataFrame:
+def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], rank_col: str = "rank") -> DataFrame:
     """1-based position in a total order, as a column (so results stay checkable
     without relying on row order)."""
-    out = dense_positions(df, order, pos_col="_p", materialize=materialize)
+    out = dense_positions(df, order, pos_col="_p")
     return out.withColumn(rank_col, F.col("_p") + 1).drop("_p")
 
 
