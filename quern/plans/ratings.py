@@ -22,11 +22,11 @@ from quern.operators.stats import approx_distinct, value_counts
 from quern.session import job_dir, source_job_dir
 from quern.sources.tables import read_table, table_path
 from quern.streaming.ratings import (
-    flatten_pairs, fold_pairs, read_current_ratings, read_hourly_ratings,
+    PAIR_KEYS, flatten_pairs, fold_pairs, read_current_ratings, read_hourly_ratings,
     read_watermarked_hourly_ratings, run_current_ratings, run_hourly_ratings,
     run_watermarked_hourly_ratings,
 )
-from quern.streaming.tables import key_bucket, swap_in_buckets, touched_buckets, write_bucketed
+from quern.streaming.tables import read_newest, write_change
 
 RATING_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rated_at", "ingested_at"]
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
@@ -264,35 +264,14 @@ def merge_rating_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return j.select("user_id", "movie_id", ids.alias("rating_ids"), cur.alias("current"))
 
 
-# Storage buckets of the current-ratings table; raise with the table size (a merge rewrites whole buckets).
-PAIR_BUCKETS = 16
+def merge_into_pair_table(spark: SparkSession, path: str, batch: DataFrame, number: int) -> None:
+    """Merge a batch of raw events into the pair table at ``path``, as change ``number``.
 
-
-def pair_bucket(buckets: int = PAIR_BUCKETS):
-    """Storage bucket of a (user, movie) pair: a hash of the user, so a user's pairs share a bucket."""
-    return key_bucket("user_id", buckets)
-
-
-def write_pair_table(pairs: DataFrame, path: str, buckets: int = PAIR_BUCKETS) -> None:
-    """Write a pair table ``(user_id, movie_id, rating_ids, current)`` partitioned by bucket."""
-    write_bucketed(pairs.withColumn("bucket", pair_bucket(buckets)), path)
-
-
-def merge_into_pair_table(spark: SparkSession, path: str, batch: DataFrame, staging: str,
-                          buckets: int = PAIR_BUCKETS) -> None:
-    """Merge a batch of raw events into the bucketed pair table at ``path``.
-
-    Only the buckets that the batch touches are read and rewritten: their
-    merged content is staged first, then swapped in with a dynamic partition
-    overwrite.  A merge is idempotent (id sets unite, the later event wins),
-    so if a run stops between the two steps, running it again completes it.
+    Only the pairs that the batch has are written.  They are merged with the changes
+    before this one, so repeating a merge that was stopped completes it.
     """
-    touched = touched_buckets(fold_pairs(batch).select(pair_bucket(buckets).alias("bucket")))
-    if not touched:
-        return
-    existing = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).drop("bucket")
-    write_pair_table(merge_rating_batch(existing, batch), staging, buckets)
-    swap_in_buckets(spark, staging, path)
+    stored = read_newest(spark, path, PAIR_KEYS, before=number).join(batch.select(*PAIR_KEYS), PAIR_KEYS, "left_semi")
+    write_change(merge_rating_batch(stored, batch), path, number)
 
 
 def upsert_latest_ratings(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF,
@@ -300,21 +279,16 @@ def upsert_latest_ratings(spark: SparkSession, base_dir: str, cutoff: str = DEFA
     """Build the current-ratings table from events before ``cutoff``, merge the later
     events as one batch, and return the merged table.
 
-    The table is stored bucketed by user, and a merge rewrites only the
-    buckets its batch touches.  With ``repeat_merge`` the batch is merged a
-    second time, which changes nothing.
+    With ``repeat_merge`` the batch is merged a second time, which changes nothing.
     """
-    root = job_dir(spark, "upsert_latest_ratings", base_dir, out_dir)
+    table = job_dir(spark, "upsert_latest_ratings", base_dir, out_dir) + "/pairs"
     df = ratings(spark, base_dir)
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    before = df.filter(F.col("ingested_at") < cut)
-    batch = df.filter(F.col("ingested_at") >= cut)
-    table = f"{root}/current"
-    write_pair_table(fold_pairs(before), table)
-    merge_into_pair_table(spark, table, batch, f"{root}/staging-1")
-    if repeat_merge:
-        merge_into_pair_table(spark, table, batch, f"{root}/staging-2")
-    return flatten_pairs(spark.read.parquet(table).drop("bucket"))
+    write_change(fold_pairs(df.filter(F.col("ingested_at") < cut)), table, 0)
+    merges = 2 if repeat_merge else 1
+    for number in range(1, merges + 1):
+        merge_into_pair_table(spark, table, df.filter(F.col("ingested_at") >= cut), number)
+    return flatten_pairs(read_newest(spark, table, PAIR_KEYS, before=merges + 1))
 
 
 UPSERT_LATEST_RATINGS_SQL = CURRENT_RATINGS_SQL

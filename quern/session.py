@@ -46,7 +46,7 @@ def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = No
 
 
 # Version of the on-disk layout of stream state and tables; a new layout starts fresh state.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def source_job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:

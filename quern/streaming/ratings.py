@@ -14,10 +14,10 @@ inferred).  Three jobs:
 * ``run_watermarked_hourly_ratings`` does the same but drops events that
   arrive after a lateness watermark, which bounds the state.
 
-The two unbounded jobs upsert each micro-batch's changed keys into a
-bucketed table (``quern.streaming.tables``): a replayed batch writes the
-same rows again, and the checkpoint makes restarts resume where they
-stopped.  Readers scan the table.
+Each micro-batch writes its changed keys to a table of changes
+(``quern.streaming.tables``): a replayed batch writes the same rows again, and
+the checkpoint makes restarts resume where they stopped.  Readers take the
+newest row of each key.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quern.sources.tables import RATINGS_SCHEMA
-from quern.streaming.tables import upsert_rows
+from quern.streaming.tables import read_newest, write_change
 
-# Hash buckets of the stream tables; a micro-batch rewrites the buckets it touches.
-STREAM_BUCKETS = 16
+PAIR_KEYS = ["user_id", "movie_id"]
+HOUR_KEYS = ["movie_id", "window_start"]
 
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "rating_id", "n_events"]
 
@@ -69,19 +69,10 @@ def flatten_pairs(pairs: DataFrame) -> DataFrame:
                         "current.rating_id", F.size("rating_ids").cast("long").alias("n_events"))
 
 
-def _upsert_batch(spark: SparkSession, out_dir: str, keys: list[str], bucket_by: str, prepare):
-    """foreachBatch handler: store the micro-batch's rows once, then upsert them.
-
-    Storing first means the stateful batch is computed exactly once, however
-    many passes the upsert makes over it.  Micro-batches run one after
-    another and a replayed batch rewrites its own stage, so one staging
-    folder is reused for every batch.
-    """
+def _write_batches(out_dir: str, prepare):
+    """foreachBatch handler: each micro-batch is one change of the table, under its own number."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{out_dir}/staging"
-        prepare(batch).write.mode("overwrite").parquet(f"{stage}/rows")
-        rows = spark.read.parquet(f"{stage}/rows")
-        upsert_rows(spark, f"{out_dir}/table", rows, keys, bucket_by, STREAM_BUCKETS, f"{stage}/buckets")
+        write_change(prepare(batch), f"{out_dir}/table", batch_id)
     return write
 
 
@@ -95,7 +86,7 @@ def run_current_ratings(spark: SparkSession, source: str, out_dir: str,
     events = read_rating_stream(spark, source, max_files_per_trigger)
     pairs = fold_pairs(events)
     q = (pairs.writeStream.outputMode("update")
-         .foreachBatch(_upsert_batch(spark, out_dir, ["user_id", "movie_id"], "user_id", lambda b: b))
+         .foreachBatch(_write_batches(out_dir, lambda b: b))
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -103,7 +94,7 @@ def run_current_ratings(spark: SparkSession, source: str, out_dir: str,
 
 def read_current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current-ratings table maintained by the stream."""
-    return flatten_pairs(spark.read.parquet(f"{out_dir}/table").drop("bucket"))
+    return flatten_pairs(read_newest(spark, f"{out_dir}/table", PAIR_KEYS))
 
 
 def hourly_columns() -> list:
@@ -126,7 +117,7 @@ def run_hourly_ratings(spark: SparkSession, source: str, out_dir: str,
     events = read_rating_stream(spark, source, max_files_per_trigger)
     kept = events.dropDuplicates(["rating_id"]).filter(F.col("rating").isNotNull())
     q = (_hourly(kept).writeStream.outputMode("update")
-         .foreachBatch(_upsert_batch(spark, out_dir, ["movie_id", "window_start"], "movie_id", _flatten_hourly))
+         .foreachBatch(_write_batches(out_dir, _flatten_hourly))
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -134,7 +125,7 @@ def run_hourly_ratings(spark: SparkSession, source: str, out_dir: str,
 
 def read_hourly_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hourly table maintained by the stream."""
-    return spark.read.parquet(f"{out_dir}/table").select(
+    return read_newest(spark, f"{out_dir}/table", HOUR_KEYS).select(
         "movie_id", "window_start", "window_end", "n_ratings", "mean_rating")
 
 
@@ -166,7 +157,7 @@ def run_watermarked_hourly_ratings(spark: SparkSession, source: str, out_dir: st
         return out
 
     q = (_hourly(kept).writeStream.outputMode("update")
-         .foreachBatch(_upsert_batch(spark, out_dir, ["movie_id", "window_start"], "movie_id", wall_clock))
+         .foreachBatch(_write_batches(out_dir, wall_clock))
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()

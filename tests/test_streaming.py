@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from quern.plans.ratings import current_ratings, merge_rating_batch, ratings
+from quern.plans.ratings import current_ratings, merge_into_pair_table, merge_rating_batch, ratings
 from quern.streaming.ratings import (
-    fold_pairs, flatten_pairs, read_current_ratings, read_hourly_ratings, read_watermarked_hourly_ratings,
+    PAIR_KEYS, fold_pairs, flatten_pairs, read_current_ratings, read_hourly_ratings, read_watermarked_hourly_ratings,
     run_current_ratings, run_hourly_ratings, run_watermarked_hourly_ratings,
 )
+from quern.streaming.tables import read_newest, write_change
 
 
 def _feed(src_dir, base, parts):
@@ -104,26 +106,28 @@ def test_merge_is_idempotent_and_equals_all_at_once(spark, odd):
     assert _rows(flatten_pairs(twice), cols) == all_at_once
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, odd, tmp_path):
-    from quern.plans.ratings import merge_into_pair_table, write_pair_table
-
+def test_stopped_merge_loses_nothing_and_can_be_repeated(spark, odd, tmp_path):
     df = ratings(spark, odd)
     cut = F.lit("2025-01-01 12:00:00").cast("timestamp_ntz")
     before, batch = df.filter(F.col("ingested_at") < cut), df.filter(F.col("ingested_at") >= cut)
-    table = str(tmp_path / "current")
-    write_pair_table(fold_pairs(before), table, buckets=32)
-    stamps = {d: os.path.getmtime(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("bucket=")}
-    merge_into_pair_table(spark, table, batch, str(tmp_path / "s1"), buckets=32)
-    merge_into_pair_table(spark, table, batch, str(tmp_path / "s2"), buckets=32)
+    table = str(tmp_path / "pairs")
     cols = ["user_id", "movie_id", "rating", "rated_at", "rating_id", "n_events"]
-    got = flatten_pairs(spark.read.parquet(table).drop("bucket"))
-    assert _rows(got, cols) == _rows(current_ratings(df), cols)
-    touched = {f"bucket={r.b}" for r in fold_pairs(batch).select(
-        F.pmod(F.xxhash64("user_id"), F.lit(32)).alias("b")).distinct().collect()}
-    assert touched and set(stamps) - touched
-    for d, stamp in stamps.items():
-        if d not in touched:
-            assert os.path.getmtime(os.path.join(table, d)) == stamp
+    write_change(fold_pairs(before), table, 0)
+    stored = sorted((f.name, f.stat().st_mtime) for f in (tmp_path / "pairs" / "change=0").iterdir())
+
+    # A merge that fails while it writes.
+    largest = batch.filter("rating is not null").agg(F.max("rating_id")).first()[0]
+    failing = batch.withColumn("rating", F.when(F.col("rating_id") == largest, F.raise_error(F.lit("stopped")).cast("double"))
+                               .otherwise(F.col("rating")).cast(batch.schema["rating"].dataType))
+    with pytest.raises(Exception, match="stopped"):
+        merge_into_pair_table(spark, table, failing, 1)
+    assert _rows(flatten_pairs(read_newest(spark, table, PAIR_KEYS)), cols) == _rows(current_ratings(before), cols)
+
+    for number in (1, 1, 2):
+        merge_into_pair_table(spark, table, batch, number)
+        assert _rows(flatten_pairs(read_newest(spark, table, PAIR_KEYS)), cols) == _rows(current_ratings(df), cols)
+    assert stored == sorted((f.name, f.stat().st_mtime) for f in (tmp_path / "pairs" / "change=0").iterdir())
+    assert spark.read.parquet(f"{table}/change=1").count() == fold_pairs(batch).count()
 
 
 def test_current_ratings_and_streams_match_sql(spark, small, odd, tmp_path):
