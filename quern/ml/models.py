@@ -52,10 +52,10 @@ def coefficient_rows(model, names: Sequence[str]) -> list[tuple[str, float]]:
 
 
 def training_history(spark: SparkSession, model) -> DataFrame:
-    """Objective per iteration of a linear or logistic fit: (iteration, objective)."""
-    hist = list(model.summary.objectiveHistory)
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(hist)],
-                                 "iteration int, objective double")
+    """Objective per iteration of a linear or logistic fit, beside the number of iterations that it took."""
+    total = model.summary.totalIterations
+    return spark.createDataFrame([(i, float(v), total) for i, v in enumerate(model.summary.objectiveHistory)],
+                                 "iteration int, objective double, total_iterations int")
 
 
 def fitted_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> tuple[Column, Column]:

@@ -17,10 +17,14 @@ from quern.operators.ordering import file_order_positions
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | str | None = None,
-             sep: str = ",") -> DataFrame:
-    """Headered CSV with inferred (or declared) column types; empty fields are NULL."""
+             sep: str = ",", multi_line: bool = False) -> DataFrame:
+    """Headered CSV with inferred (or declared) column types; empty fields are NULL.
+
+    ``multi_line`` reads quoted values that hold line breaks.  Each file is then read by
+    one task, so large inputs should come as many files.
+    """
     reader = spark.read.option("header", True).option("sep", sep).option("nullValue", "") \
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:

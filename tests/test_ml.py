@@ -34,8 +34,9 @@ def test_linear_fit_is_the_exact_minimiser(spark, medium, out_dir):
 def test_logistic_objective_never_rises(spark, medium, out_dir):
     coef = svm.svm_logistic_fit(spark, medium, out_dir)
     assert coef.first().term == "intercept"
-    hist = [r.objective for r in spark.read.parquet(f"{out_dir}/objective_history").orderBy("iteration").collect()]
-    assert 1 <= len(hist) <= 11
+    history = spark.read.parquet(f"{out_dir}/objective_history").orderBy("iteration").collect()
+    hist = [r.objective for r in history]
+    assert 1 <= len(hist) <= 11 and {r.total_iterations for r in history} <= {len(hist) - 1, len(hist)}
     assert all(b <= a + 1e-12 for a, b in zip(hist, hist[1:]))
 
 

@@ -133,3 +133,11 @@ def test_vector_round_trip(spark):
     df = spark.createDataFrame([([1.0, 0.0, 2.5],), ([],)], "a array<double>")
     back = df.select(as_array(as_vector("a")).alias("b")).collect()
     assert [list(r.b) for r in back] == [[1.0, 0.0, 2.5], []]
+
+
+def test_csv_values_with_line_breaks(spark, tmp_path):
+    from quern.sources.csv import read_csv
+
+    (tmp_path / "homes.csv").write_text('id,address\n1,"Long Road 5\nOldtown"\n2,\n')  # made up for the test
+    rows = read_csv(spark, str(tmp_path / "homes.csv"), multi_line=True).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "Long Road 5\nOldtown"), (2, None)]
