@@ -22,7 +22,7 @@ def build_filter(numbers: DataFrame, column: str, bits: int = BITS) -> np.ndarra
              .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bitmap")))
     out = np.zeros(max(bits // 8, _BUCKET_BYTES), np.uint8)
-    for bucket, bitmap in found.toLocalIterator():
+    for bucket, bitmap in found.collect():
         start = (bucket - 1) * _BUCKET_BYTES
         out[start:start + _BUCKET_BYTES] = np.frombuffer(bitmap, np.uint8)
     return out
