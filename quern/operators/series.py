@@ -76,17 +76,17 @@ def lookup_labels(series: DataFrame, requests: DataFrame, default=None,
                   keep: Sequence[str] = ()) -> DataFrame:
     """Every match of each requested label, or one default row for a missing label.
 
-    ``requests`` is ``(request_no, label)``.  Output: request_no, label,
-    found, pos, *keep, value.  A left join from the (small) request list keeps
-    misses; ``found`` tells a stored NULL from a default, which ``coalesce``
-    would not.
+    ``requests`` is ``(request_no, label)``; a column ``default`` gives each its own
+    default.  Output: request_no, label, found, pos, *keep, value.  ``found`` tells
+    a stored NULL from a default.  The series itself is never shuffled.
     """
-    matched = series.select("label", "pos", "value", *keep).withColumn("_hit", F.lit(True))
     # the request list is the caller's: one row per request
-    j = F.broadcast(requests).join(matched, on="label", how="left")
-    found = F.coalesce(F.col("_hit"), F.lit(False))
-    value = F.when(found, F.col("value")).otherwise(F.lit(default).cast(series.schema["value"].dataType))
-    return j.select("request_no", "label", found.alias("found"), "pos", *keep, value.alias("value"))
+    hits = series.join(F.broadcast(requests.select("request_no", "label")), "label").select(
+        "request_no", "label", F.lit(True).alias("found"), "pos", *keep, "value")
+    fill = F.col("default") if "default" in requests.columns else F.lit(default)
+    missed = requests.join(hits.select("request_no").distinct(), "request_no", "left_anti").select(
+        "request_no", "label", F.lit(False).alias("found"), fill.cast(series.schema["value"].dataType).alias("value"))
+    return hits.unionByName(missed, allowMissingColumns=True)
 
 
 def slice_labels(series: DataFrame, start_label, end_label) -> DataFrame:

@@ -9,7 +9,7 @@ from quern.functions.expressions import seeded_bucket
 from quern.ml.evaluation import confusion_matrix
 from quern.ml.features import as_array, one_hot, split_by_key, string_index
 from quern.ml.models import classifier_pipeline
-from quern.operators.missing import drop_missing_any, fill_with_mean
+from quern.operators.missing import drop_missing_any, fill_by_type, fill_with_mean
 from quern.operators.stats import table_profile
 from quern.session import job_dir
 from quern.sources.tables import read_table
@@ -148,3 +148,19 @@ def survival_classifier(spark: SparkSession, base_dir: str, out_dir: str | None
                                         F.col("prediction").cast("int").alias("predicted"))
     pred.write.mode("overwrite").parquet(f"{root}/test_predictions")
     return confusion_matrix(spark.read.parquet(f"{root}/test_predictions"))
+
+
+def fill_passengers_by_type(spark: SparkSession, base_dir: str, number: float = 100, text: str = "Missing") -> DataFrame:
+    """Every missing number replaced by one default and every missing text by another."""
+    return fill_by_type(fill_by_type(passengers(spark, base_dir), number), text)
+
+
+FILL_PASSENGERS_BY_TYPE_SQL = """
+SELECT coalesce(passenger_id, 100) AS passenger_id, coalesce(survived, 100) AS survived, coalesce(pclass, 100) AS pclass,
+  coalesce(name, 'Missing') AS name, coalesce(sex, 'Missing') AS sex,
+  CASE WHEN age IS NULL OR isnan(age) THEN 100 ELSE age END AS age, coalesce(sibsp, 100) AS sibsp,
+  coalesce(parch, 100) AS parch, coalesce(ticket, 'Missing') AS ticket,
+  CASE WHEN fare IS NULL OR isnan(fare) THEN 100 ELSE fare END AS fare,
+  coalesce(cabin, 'Missing') AS cabin, coalesce(embarked, 'Missing') AS embarked
+FROM passengers
+"""

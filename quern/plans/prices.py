@@ -8,9 +8,9 @@ Each job has a DuckDB statement beside it stating the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quern.functions.expressions import bands, pearson, safe_ratio
@@ -420,3 +420,55 @@ SELECT f.ticker, f.year, f.trade_date AS first_date, f.close AS first_close, l.t
        l.close AS last_close
 FROM s f JOIN s l ON f.ticker = l.ticker AND f.year = l.year AND f.a = 1 AND l.z = 1
 """
+
+
+# --- trends and rules ----------------------------------------------------------------
+
+def ticker_moving_averages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily return, mean close and volatility over the last 20 clean quotes of each ticker."""
+    root = job_dir(spark, "ticker_moving_averages", base_dir, out_dir)
+    series = Window.partitionBy("ticker").orderBy("trade_date")
+    last_20 = series.rowsBetween(-19, 0)
+    returns = ingest_daily_prices(spark, base_dir, root).select(
+        "ticker", "trade_date", "close",
+        (F.try_divide("close", F.lag("close").over(series)) - 1).alias("daily_return"))
+    return returns.select(
+        "*", F.when(F.count("close").over(last_20) == 20, F.avg("close").over(last_20)).alias("mean_close_20"),
+        F.when(F.count("daily_return").over(last_20) == 20, F.stddev_samp("daily_return").over(last_20))
+        .alias("volatility_20"))
+
+
+TICKER_MOVING_AVERAGES_SQL = f"""
+WITH r AS (SELECT ticker, trade_date, close,
+             close / NULLIF(lag(close) OVER (PARTITION BY ticker ORDER BY trade_date), 0) - 1 AS daily_return
+           FROM ({INGEST_DAILY_PRICES_SQL}))
+SELECT *, CASE WHEN count(*) OVER w = 20 THEN avg(close) OVER w END AS mean_close_20,
+       CASE WHEN count(daily_return) OVER w = 20 THEN stddev_samp(daily_return) OVER w END AS volatility_20
+FROM r WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+# Rules that a quote should meet, as SQL text.
+QUOTE_RULES = [("range", "high >= low"), ("volume", "Volume >= 0"), ("close", "Low <= Close AND Close <= High")]
+
+
+def check_quote_rules(spark: SparkSession, base_dir: str, rules: Sequence[tuple[str, str]] = QUOTE_RULES,
+                      out_dir: str | None = None) -> DataFrame:
+    """For each rule the number of quotes that meet it, break it, or leave it open (by a missing value).
+
+    Quotes that break a rule are written to ``offenders``, each with the rule's name.
+    """
+    root = job_dir(spark, "check_quote_rules", base_dir, out_dir)
+    df = quotes(spark, base_dir)
+    broken = F.array_compact(F.array(*[F.when(~F.expr(text), F.lit(name)) for name, text in rules]))
+    df.withColumn("rule", F.explode(broken)).write.mode("overwrite").parquet(f"{root}/offenders")
+    counts = df.agg(*[
+        F.struct(F.lit(number).alias("rule_no"), F.lit(name).alias("rule"), F.count_if(F.expr(text)).alias("n_true"),
+                 F.count_if(~F.expr(text)).alias("n_false"), F.count_if(F.expr(text).isNull()).alias("n_unknown"))
+        .alias(f"r{number}") for number, (name, text) in enumerate(rules, 1)])
+    return counts.select(F.inline(F.array(*counts.columns)))
+
+
+CHECK_QUOTE_RULES_SQL = "\nUNION ALL ".join(f"""
+SELECT {number} AS rule_no, '{name}' AS rule, count(*) FILTER (WHERE {text}) AS n_true,
+       count(*) FILTER (WHERE NOT ({text})) AS n_false, count(*) FILTER (WHERE ({text}) IS NULL) AS n_unknown
+FROM daily_prices""" for number, (name, text) in enumerate(QUOTE_RULES, 1))

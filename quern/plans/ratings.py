@@ -8,6 +8,9 @@ rating, and one movie holds about a tenth of all events.  A re-rating of a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from quern.operators.dedupe import first_per_key
 from quern.operators.joins import join_lookup
 from quern.operators.ordering import dense_positions, file_order_positions
 from quern.operators.relational import append_rows
+from quern.operators.series import lookup_labels
 from quern.operators.stats import approx_distinct, value_counts
 from quern.session import job_dir, source_job_dir
 from quern.sources.tables import read_table, table_path
@@ -83,6 +87,32 @@ def title_to_movie(spark: SparkSession, base_dir: str) -> DataFrame:
 TITLE_TO_MOVIE_SQL = "SELECT title, max(movie_id) AS movie_id, count(*) AS n_movies FROM movies GROUP BY title"
 
 
+def get_or_default(spark: SparkSession, base_dir: str,
+                   calls: Sequence[tuple[str, int | None]] | None = None) -> DataFrame:
+    """Release year of every movie with a requested title, or the call's default if there is none.
+
+    Without ``calls`` the most frequent title is asked for, and a title that is absent.
+    """
+    catalogue = movies(spark, base_dir)
+    if calls is None:
+        top = catalogue.groupBy("title").count().orderBy(F.desc("count"), "title").limit(1).collect()
+        calls = [*((row["title"], 0) for row in top), ("No Such Film", 0), ("No Such Film", None)]
+    requests = spark.createDataFrame([(i, *call) for i, call in enumerate(calls, 1)],
+                                     "request_no int, label string, default int")
+    series = catalogue.selectExpr("title as label", "movie_id as pos", "release_year as value")
+    return lookup_labels(series, requests).selectExpr(
+        "request_no as call_no", "label as title", "pos as movie_id", "value as release_year")
+
+
+GET_OR_DEFAULT_SQL = """
+WITH calls AS (
+  SELECT 1 AS call_no, (SELECT title FROM movies GROUP BY title ORDER BY count(*) DESC, title LIMIT 1) AS title, 0 AS fill
+  UNION ALL SELECT 2, 'No Such Film', 0 UNION ALL SELECT 3, 'No Such Film', NULL)
+SELECT call_no, title, movie_id, CASE WHEN movie_id IS NULL THEN fill ELSE release_year END AS release_year
+FROM calls LEFT JOIN movies USING (title)
+"""
+
+
 # --- appends --------------------------------------------------------------------------
 
 def append_rating_batches(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -103,6 +133,29 @@ FROM ratings WHERE ingested_at >= TIMESTAMP '2024-07-01 00:00:00'
 """
 
 
+# --- genres --------------------------------------------------------------------------------
+
+def genre_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rated movies, rating events and mean rating per genre (NULL: no genre or unknown movie).
+
+    Events are added up per movie first, so only one row per movie meets the catalogue.
+    """
+    rated = rating_events(spark, base_dir).groupBy("movie_id").agg(
+        F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    genres = movies(spark, base_dir).select("movie_id", F.array_distinct(F.array_compact("genres")).alias("genres"))
+    return (rated.join(genres, "movie_id", "left").select("n", "total", F.explode_outer("genres").alias("genre"))
+            .groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"), F.sum("n").alias("n_events"),
+                                  (F.sum("total") / F.sum("n")).alias("mean_rating")))
+
+
+GENRE_RATING_STATS_SQL = f"""
+SELECT genre, count(DISTINCT movie_id) AS n_movies, count(*) AS n_events, avg(rating) AS mean_rating
+FROM {EVENTS} LEFT JOIN (SELECT * FROM (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM movies)
+                         WHERE genre IS NOT NULL) USING (movie_id)
+GROUP BY genre
+"""
+
+
 # --- statistics -------------------------------------------------------------------------
 
 def rating_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -360,12 +413,7 @@ def movie_ratings_als(spark: SparkSession, base_dir: str, out_dir: str | None =
     user or movie has no training rating stays unscored (NaN).
     """
     root = job_dir(spark, "movie_ratings_als", base_dir, out_dir)
-    pairs = cut_pairs(spark, base_dir, root)
-    coded = pairs
-    for col in ("user_id", "movie_id"):
-        idx = col.replace("_id", "_idx")
-        codes = dense_positions(pairs.select(col).distinct(), [col], pos_col=idx)
-        coded = coded.join(codes, col).withColumn(idx, F.col(idx).cast("int"))
+    coded = with_short_ids(cut_pairs(spark, base_dir, root))
     key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
     train, test = split_by_key(coded.withColumn("_pair", key), "_pair", seed, train_share)
     model = fit_als(train, "user_idx", "movie_idx", "rating", rank=rank, max_iter=max_iter,
@@ -384,3 +432,40 @@ def cut_pairs(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Current rating per (user, movie), written once under ``root`` and read back."""
     current_ratings(ratings(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/current_pairs")
     return spark.read.parquet(f"{root}/current_pairs")
+
+
+def with_short_ids(pairs: DataFrame) -> DataFrame:
+    """Add ``user_idx`` and ``movie_idx``: dense 32-bit numbers of users and movies."""
+    for col in ("user_id", "movie_id"):
+        idx = col.replace("_id", "_idx")
+        codes = dense_positions(pairs.select(col).distinct(), [col], pos_col=idx)
+        pairs = pairs.join(codes, col).withColumn(idx, F.col(idx).cast("int"))
+    return pairs
+
+
+def recommend_movies(spark: SparkSession, base_dir: str, out_dir: str | None = None, count: int = 10,
+                     seed: int = 42) -> DataFrame:
+    """The movies that each user has not rated and would rate highest by a factorisation of all ratings.
+
+    A user with n ratings needs the best ``count`` + n movies, as n of them may be rated
+    already.  Users are therefore served in classes of similar n, which keeps the
+    lists of the many less active users short.
+    """
+    root = job_dir(spark, "recommend_movies", base_dir, out_dir)
+    with_short_ids(cut_pairs(spark, base_dir, root)).write.mode("overwrite").parquet(f"{root}/coded_pairs")
+    pairs = spark.read.parquet(f"{root}/coded_pairs")
+    model = fit_als(pairs, "user_idx", "movie_idx", "rating", seed=seed)
+    users = pairs.groupBy("user_idx").agg(F.ceil(F.log(8.0, F.count(F.lit(1)))).cast("int").alias("class"))
+    classes = [row[0] for row in users.select("class").distinct().orderBy("class").collect()]
+    if not classes:
+        return spark.createDataFrame([], "user_id long, rank int, movie_id long, predicted_rating double, title string")
+    best = reduce(DataFrame.union, [
+        model.recommendForUserSubset(users.where(F.col("class") == c), count + 8 ** c) for c in classes])
+    ahead = (best.select("user_idx", F.inline("recommendations"))
+             .join(pairs.select("user_idx", "movie_idx"), ["user_idx", "movie_idx"], "left_anti")
+             .withColumn("rank", F.row_number().over(Window.partitionBy("user_idx").orderBy(F.desc("rating"), "movie_idx")))
+             .where(F.col("rank") <= count))
+    return (ahead.join(pairs.select("user_idx", "user_id").distinct(), "user_idx")
+            .join(pairs.select("movie_idx", "movie_id").distinct(), "movie_idx")
+            .join(movies(spark, base_dir).select("movie_id", "title"), "movie_id", "left")
+            .select("user_id", "rank", "movie_id", F.col("rating").cast("double").alias("predicted_rating"), "title"))

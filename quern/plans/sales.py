@@ -15,6 +15,7 @@ from quern.functions.expressions import nan_to_null, normalized_key
 from quern.operators.dedupe import first_per_key
 from quern.operators.missing import fill_missing, keep_min_present, present_counts
 from quern.operators.ordering import rank_rows
+from quern.operators.relational import append_rows
 from quern.sources.tables import read_table
 
 SALES_COLUMNS = ["sale_id", "company", "person", "amount", "sold_on"]
@@ -127,3 +128,24 @@ SELECT sale_id, company, coalesce(person, 'unknown') AS person,
        CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS amount, sold_on
 FROM rep_sales
 """
+
+
+def sales_totals_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per representative, with a subtotal for each company and a grand total.
+
+    Subtotals add up the rows of the level below, so the sales are grouped only once.
+    """
+    persons = unique_sales(spark, base_dir).groupBy(normalized_key("company").alias("company_key"), "person").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("sum_amount"))
+    added = [F.coalesce(F.sum("n_sales"), F.lit(0)).alias("n_sales"), F.sum("sum_amount").alias("sum_amount")]
+    levels = [("person", persons), ("company", persons.groupBy("company_key").agg(*added)), ("total", persons.agg(*added))]
+    return append_rows(*[rows.withColumn("level", F.lit(level)) for level, rows in levels]).select(
+        "level", "company_key", "person", "n_sales", "sum_amount")
+
+
+SALES_TOTALS_REPORT_SQL = f"""
+WITH s AS (SELECT lower(trim(company)) AS company_key, person, amount FROM {UNIQUE_SALES})
+SELECT 'person' AS level, company_key, person, count(*) AS n_sales, sum(amount) AS sum_amount FROM s GROUP BY 2, 3
+UNION ALL SELECT 'company', company_key, NULL, count(*), sum(amount) FROM s GROUP BY 2
+UNION ALL SELECT 'total', NULL, NULL, count(*), sum(amount) FROM s
+"""

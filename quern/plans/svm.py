@@ -113,3 +113,12 @@ def svm_kmeans(spark: SparkSession, base_dir: str, out_dir: str | None = None, k
     scored.agg(F.sum("sq_dist").alias("cost"), F.count(F.lit(1)).alias("n_rows")) \
         .write.mode("overwrite").parquet(f"{root}/cost")
     return centre_table(spark, centres)
+
+
+def scan_libsvm_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the parsed samples as LIBSVM text, a folder for each dataset, and read them back."""
+    root = job_dir(spark, "scan_libsvm_files", base_dir, out_dir)
+    parse_svm_lines(spark, base_dir, root)
+    lines = spark.read.schema("value string, dataset string").text(f"{root}/libsvm")
+    good, _ = parse_svm_text(lines, "value")
+    return with_width(good, "dataset").select("dataset", "label", "indices", "values", "width")

@@ -8,8 +8,10 @@ without ``.csv`` reads the same way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,3 +45,45 @@ def read_csv_keyed(spark: SparkSession, path: str, label: str, value: str,
     """A labelled series ``(pos, label, value)`` in file order, one column as the label."""
     df = read_csv(spark, path, schema).select(label, value)
     return file_order_positions(df).selectExpr("pos", f"`{label}` AS label", f"`{value}` AS value")
+
+
+# A field: quoted (two quotes inside mean one) with what follows it, never closed, or plain.
+_FIELD = re.compile(r'"((?:[^"]+|"")*+)"([^,\n]*)|(".*)|([^,\n]*)', re.DOTALL)
+
+
+def csv_records(text: str) -> Iterator[tuple[list[str | None], str | None]]:
+    """Fields and fault (None if sound) of each record; empty fields are None, blank lines no records."""
+    at = 0
+    while at < len(text):
+        start, fields, fault = at, [], None
+        while True:
+            found = _FIELD.match(text, at)
+            quoted, after, unclosed, plain = found.groups()
+            if unclosed is not None:
+                fault = "quoted field stays open"
+            elif after:
+                fault = fault or "text after a quoted field"
+            fields.append((quoted.replace('""', '"') if quoted is not None else unclosed or plain) or None)
+            at = found.end() + 1
+            if text[at - 1:at] != ",":
+                break
+        if text[start:at].strip():
+            yield fields, fault
+
+
+def split_csv_texts(files: DataFrame, key: str, content: str, header: Sequence[str]) -> DataFrame:
+    """Records of CSV files that are held as text, one file per row: ``key``, ``fields``, ``fault``.
+
+    Files with another header, and missing texts, give no rows.
+    """
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, text in zip(batch[key], batch[content], strict=True):
+                records = csv_records(text or "")
+                if next(records, ([], None))[0] == list(header):
+                    rows = list(records)
+                    yield pd.DataFrame({key: [name] * len(rows), "fields": [r[0] for r in rows],
+                                        "fault": pd.Series([r[1] for r in rows], dtype=object)})
+
+    kind = files.schema[key].dataType.simpleString()
+    return files.select(key, content).mapInPandas(split, f"`{key}` {kind}, fields array<string>, fault string")
