@@ -102,7 +102,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     extra = docs.join(F.broadcast(firsts), F.coalesce(docs.doc_id, F.lit(-1)) == F.coalesce(firsts.doc_id, F.lit(-1)))
     return (placed.withColumn("extra", F.lit(False))
             .union(extra.select(docs.doc_id, docs.text, "block", F.lit(True)))
-            .repartition(count, "block")
+            .repartitionById(count, F.col("block"))
             .sortWithinPartitions("block", "extra", F.desc_nulls_last("doc_id"), "text")
             .mapInPandas(_pairs, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                  "edited_fingerprint string, near_edited double, near_next double"))
