@@ -21,7 +21,6 @@ from quern.llm.hashing import NON_LETTERS, blocks, word_hashes
 
 DIMENSIONS = 96
 STEP = 12
-SAMPLE_TEXTS = 2_000
 ITEMS_PER_PASS = 20_000
 COSINE = 0.55
 COMMON, ANSWER = 0.6, 0.6
@@ -79,30 +78,32 @@ def _steps(words: np.ndarray, firsts: np.ndarray, items: Items, gap: int) -> tup
     return sums, starts
 
 
-def _by_passage(words: np.ndarray, terms: np.ndarray, idf: np.ndarray, basis: np.ndarray):
-    """Terms of a text, their weights and passages, and each passage of the TF-IDF matrix times the basis."""
-    at = _columns(words, terms)
-    passage = np.flatnonzero(at < len(terms)) // (4 * STEP)
-    at = at[at < len(terms)]
-    if not len(at):
-        return at, idf[at], passage, np.zeros((0, basis.shape[1]), np.float32)
-    edges = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-    passage = np.cumsum(np.concatenate(([False], passage[1:] != passage[:-1])))
-    weights = idf[at] / np.sqrt(np.add.reduceat(idf[at] ** 2, edges))[passage]
-    return at, weights, passage, np.add.reduceat(weights[:, None] * basis[at], edges, axis=0)
-
-
 def _sketch_rows(batches: Iterator[pd.DataFrame], terms: np.ndarray, idf: np.ndarray,
                  basis: np.ndarray) -> Iterator[pd.DataFrame]:
     """One task's share of A' A B for its TF-IDF matrix A of passages and the basis B."""
     total = np.zeros_like(basis)
     for batch in batches:
-        for _, words in _words(batch["text"].tolist()):
-            at, weights, passage, projected = _by_passage(words, terms, idf, basis)
-            if len(at):
-                order = np.argsort(at, kind="stable")
-                edges = np.flatnonzero(np.concatenate(([True], np.diff(at[order]) > 0)))
-                total[at[order][edges]] += np.add.reduceat((weights[:, None] * projected[passage])[order], edges, axis=0)
+        for _, raws in blocks([t.lower() if isinstance(t, str) else t for t in batch["text"]]):
+            words, firsts = word_hashes(raws, NON_LETTERS)
+            at = _columns(words, terms)
+            held = np.flatnonzero(at < len(terms))
+            if not len(held):
+                continue
+            at = at[held]
+            text = np.searchsorted(firsts, held, "right") - 1
+            number = np.arange(len(held)) - np.searchsorted(held, firsts)[text]
+            # A passage starts with each text and after every so many of its terms.
+            starts = number % (4 * STEP) == 0
+            edges, passage = np.flatnonzero(starts), np.cumsum(starts) - 1
+            weights = idf[at] / np.sqrt(np.add.reduceat(idf[at] ** 2, edges))[passage]
+            rows = basis[at]
+            rows *= weights[:, None]
+            projected = np.add.reduceat(rows, edges, axis=0)
+            order = np.argsort(at, kind="stable")
+            rows = projected[passage[order]]
+            rows *= weights[order][:, None]
+            edges = np.flatnonzero(np.concatenate(([True], np.diff(at[order]) > 0)))
+            total[at[order][edges]] += np.add.reduceat(rows, edges, axis=0)
     used = np.flatnonzero(np.abs(total).sum(axis=1))
     yield pd.DataFrame({"term": used, "row": pd.Series(list(total[used]), dtype=object)})
 
@@ -194,8 +195,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document.  Rows that repeat a doc_id are searched each by themselves.
 
     Every document and item is compared.  Items are taken in passes of ``ITEMS_PER_PASS``,
-    so that what each task holds stays bounded.  Document frequencies cover all documents;
-    the axes are fitted on the items and about ``SAMPLE_TEXTS`` documents.
+    so that what each task holds stays bounded.  Document frequencies and the axes are taken
+    from all documents.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.where("text is not null and item_id is not null").select("item_id", "text")
@@ -221,8 +222,7 @@ def _one_pass(docs: DataFrame, items: DataFrame) -> DataFrame:
     counts[held["term"].to_numpy(np.int64)] = held["sum(n)"].to_numpy(np.float64)
     # Words that no document has must not rule an item's place; they are no help in telling it either.
     idf = np.where(counts > 0, np.log((total + 1) / (counts + 0.5)), 0).clip(0.01).astype(np.float32)
-    sample = docs.where(f"pmod(xxhash64(doc_id), 1000000) < {int(1e6 * min(1, SAMPLE_TEXTS / max(1, total)))}").select("text")
-    axes = latent_axes(sample.union(items.select("text")), terms, idf) * idf[:, None] if len(terms) else np.zeros((0, 1), np.float32)
+    axes = latent_axes(docs.select("text").union(items.select("text")), terms, idf) * idf[:, None] if len(terms) else np.zeros((0, 1), np.float32)
     vectors = _unit(np.array([axes[np.searchsorted(terms, w)].sum(axis=0) for w in words], np.float32).reshape(len(words), axes.shape[1]))
     seen = [np.unique(w[counts[np.searchsorted(terms, w)] > 0]) for w in words]
     rare = [w[np.argsort(-idf[np.searchsorted(terms, w)], kind="stable")[:5]] for w in seen]

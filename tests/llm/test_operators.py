@@ -102,6 +102,14 @@ def test_benchmark_items_are_found_copied_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, bench).collect()} == {(0, 0), (1, 1)}
 
 
+def test_benchmark_axes_are_fitted_on_every_document(spark, monkeypatch):
+    fitted, fit = [], decontaminate.latent_axes
+    monkeypatch.setattr(decontaminate, "latent_axes", lambda texts, *rest: fitted.append(texts.count()) or fit(texts, *rest))
+    docs = spark.range(5_000).selectExpr("id as doc_id", "concat('some words and ', repeat('x', int(id % 50))) as text")
+    decontaminate.find_benchmark_items(docs, spark.createDataFrame([(1, "some other words")], "item_id long, text string"))
+    assert fitted == [5_001]
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 10), ("a", "x", "2", 1000), ("a", "y", "3", 1000), ("b", "z", "4", 1000)],
                                    "domain string, lang string, source string, tokens long")
