@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from quern.session import cut_lineage
 
-# A run of key characters with a digit in it, not inside a longer run.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,200}[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
+# A run of key characters with a digit in it, not inside a longer run.  The sign = only ends one, so NAME=value gives the value.
+CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,200}[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|auth|credential)\W{0,4}$"
 KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9]{20,}|xox[abp]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35})$"
 FEATURES = ["size", "transitions", "digits", "capitals", "distinct", "coverage", "in_path", "named", "assigned", "quoted"]
@@ -54,7 +54,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         share("[0-9]").alias("digits"), share("[A-Z]").alias("capitals"),
         (F.size(F.array_distinct(F.split("candidate", ""))) / size).alias("distinct"),
         (F.coalesce("covered", F.lit(0)) / size).alias("coverage"),
-        F.col("before").rlike(r"[/\\.@?&][^\s]*$").cast("double").alias("in_path"),
+        F.col("before").rlike(r"[/\\.@?&][^\s=]*$").cast("double").alias("in_path"),
         F.col("before").rlike(CREDENTIAL).cast("double").alias("named"),
         F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"),
         (F.col("before").rlike(r"[\"']$") & F.col("after").rlike("[\"']")).cast("double").alias("quoted"))
