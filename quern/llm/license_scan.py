@@ -10,17 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# GNU licences: identifier, name, pattern of the title, and versions.  Those that mention others in their texts come first.
+GNU = [("agpl", "AGPL", r"affero general public license", ("3.0",)),
+       ("lgpl", "LGPL", r"(lesser|library) general public license", ("3.0", "2.1", "2.0")),
+       ("gpl", "GPL", r"(?<!affero |lesser |library )general public license", ("3.0", "2.0"))]
+
+
+def _gnu_sentences() -> list[tuple[str, str]]:
+    """Patterns for each title alone, with a version, and with that version or a later one."""
+    found = []
+    for key, _, title, versions in GNU:
+        for version in versions:
+            number = version.replace(".0", "( 0)?(?! [0-9] )").replace(".", " ")
+            # The version belongs to the title before it, so no other title lies between them.
+            named = rf"{title}((?!public license).){{0,200}}?\b(version |v){number}\b( of the license)?"
+            # The GPL's own text speaks of "version 3 of" the AGPL, so that form does not name the AGPL.
+            if key != "agpl":
+                named = rf"({named}|\b(version |v){number} of the (gnu )?{title})"
+            mark = key + version.replace(".", "")
+            found.append((f"{mark}later", rf"{named} (or|and)( at your option)?( any)? (later|newer)"))
+            found.append((mark, named))
+        found.append((key, title))
+    return found
+
+
+GNU_SENTENCES = _gnu_sentences()
+GNU_RULES = [(f"{name}-{version}{ending}", rf"\b{key}{version.replace('.', '')}{ending and 'later'} ")
+             for key, name, _, versions in GNU for version in versions for ending in ("-or-later", "")]
+GNU_RULES += [(name, rf"^(?!.*\b{key}[0-9]).*\b{key} ") for key, name, _, _ in GNU]
 # Identifier of a known sentence, and a pattern for its normalised form.
 SENTENCES = [
-    ("apache2", r"licensed under (the )?apache license,? version 2( 0)?"),
+    ("apache2", r"licensed under (the )?apache license version 2( 0)?"),
     ("apache2copy", r"you may obtain a copy of the license at .*apache org licenses license 2 0"),
     ("asis", r"(software|work|program) is (provided|distributed) .*as is"),
     ("nowarranty", r"without (any )?warrant(y|ies)"),
-    ("gplany", r"(gnu )?general public license.* (or|and) \(?(at your option\)? )?any later version"),
-    ("agpl3", r"gnu affero general public license.*version 3"),
-    ("lgpl", r"gnu (lesser|library) general public license"),
-    ("gpl3", r"gnu general public license.*(version |v)3"),
-    ("gpl2", r"gnu general public license.*(version |v)2"),
+    *GNU_SENTENCES,
     ("mit", r"(under|subject to) (the )?(terms of the )?(mit|expat) license"),
     ("mitgrant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mitnotice", r"above copyright notice and this permission notice shall be included"),
@@ -29,15 +53,15 @@ SENTENCES = [
     ("bsdbinary", r"redistributions in binary form must reproduce"),
     ("bsdname", r"neither the name .* may be used to endorse or promote"),
     ("mpl2", r"mozilla public license.*(version |v )?2 0"),
-    ("ccbyncsa", r"cc by nc sa"), ("ccbyncnd", r"cc by nc nd"), ("ccbync", r"cc by nc|attribution noncommercial"),
+    ("ccbyncsa", r"cc by nc sa|attribution noncommercial sharealike"), ("ccbyncnd", r"cc by nc nd|attribution noncommercial noderiv"),
+    ("ccbync", r"cc by nc(?! sa| nd)|attribution noncommercial(?! sharealike| noderiv)"),
     ("ccbysa", r"cc by sa|attribution sharealike"), ("ccbynd", r"cc by nd|attribution noderivat"),
-    ("ccby", r"cc by|creative commons attribution"), ("cc0", r"cc0|public domain dedication"),
-    ("reserved", r"all rights reserved"), ("copyright", r"^copyright "), ("other", r"\blicen[sc]e[ds]?\b"),
+    ("ccby", r"cc by(?! nc| sa| nd)|creative commons attribution(?! noncommercial| sharealike| noderiv)"), ("cc0", r"cc0|public domain dedication"),
+    ("reserved", r"all rights reserved"), ("copyright", r"^copyright |\bcopyright (c )?[0-9]{4}\b"), ("other", r"\blicen[sc]e[ds]?\b"),
 ]
 # Licence, and a pattern for the sequence of identifiers, each followed by a blank; in order of precedence.
 RULES = [
-    ("AGPL-3.0", r"\bagpl3 "), ("GPL-3.0-or-later", r"\bgplany (?=.*\bgpl3 )|\bgpl3 gplany "), ("GPL-3.0", r"\bgpl3 "),
-    ("GPL-2.0", r"\bgpl2 "), ("GPL", r"\bgplany "), ("LGPL", r"\blgpl "), ("Apache-2.0", r"\bapache2 |\bapache2copy "),
+    *GNU_RULES, ("Apache-2.0", r"\bapache2 |\bapache2copy "),
     ("MPL-2.0", r"\bmpl2 "), ("BSD-3-Clause", r"\bbsdgrant (\w+ )*?bsdsource (\w+ )*?bsdbinary (\w+ )*?bsdname "),
     ("BSD-2-Clause", r"\bbsdgrant (\w+ )*?bsdsource (\w+ )*?bsdbinary "), ("MIT", r"\bmit |\bmitgrant (\w+ )*?mitnotice "),
     ("CC-BY-NC-SA-4.0", r"\bccbyncsa "), ("CC-BY-NC-ND-4.0", r"\bccbyncnd "), ("CC-BY-NC-4.0", r"\bccbync "),
@@ -49,25 +73,22 @@ KEYWORDS = r"(?i)licen[sc]|copyright|permission|warrant|redistribut|\bCC[ -]?(BY
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licence of every document: ``doc_id``, ``sentences`` (identifiers in order), ``licenses`` (all that
+    """Licence of every document: ``doc_id``, ``sentences`` (all identifiers of each sentence, in order), ``licenses`` (all that
     fit, by precedence) and ``license`` (the first, or null).
 
     Missing and empty texts, and those without a known sentence, have no licence.  Every
     row gives one row; other columns are ignored.
     """
-    # Versions such as 2.0 do not end a sentence.
-    parts = F.filter(F.split("text", r"[.!?]+(?=\s)|\n+"), lambda s: s.rlike(KEYWORDS))
-
-    def identifier(sentence):
-        plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N},()]+", " "))
-        known = F.when(plain.rlike(SENTENCES[0][1]), SENTENCES[0][0])
-        for name, pattern in SENTENCES[1:]:
-            known = known.when(plain.rlike(pattern), name)
-        return known
+    # Versions such as 2.0 do not end a sentence, nor does a single line break; a line without words does.
+    parts = F.filter(F.split("text", r"[.!?]+(?=\s)|\n[^\p{L}\p{N}\n]*\n"), lambda s: s.rlike(KEYWORDS))
+    plain = F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
+    known = F.transform(plain, lambda s: F.filter(
+        F.array(*[F.when(s.rlike(pattern), name) for name, pattern in SENTENCES]), lambda x: x.isNotNull()))
+    # "other" stands for sentences that nothing else describes.
+    known = F.transform(known, lambda x: F.when(F.size(x) > 1, F.array_remove(x, "other")).otherwise(x))
 
     # Most texts have no keyword at all; they are not split.
-    named = docs.select("doc_id", F.when(F.col("text").rlike(KEYWORDS), F.filter(
-        F.transform(parts, identifier), lambda s: s.isNotNull())).alias("sentences"))
+    named = docs.select("doc_id", F.when(F.col("text").rlike(KEYWORDS), F.flatten(known)).alias("sentences"))
     sequence = F.concat(F.array_join("sentences", " "), F.lit(" "))
     fits = F.filter(F.array(*[F.when(sequence.rlike(pattern), name) for name, pattern in RULES]), lambda x: x.isNotNull())
     return (named.withColumn("sentences", F.coalesce("sentences", F.array().cast("array<string>")))
