@@ -19,6 +19,9 @@ UNSEEN = frozenset("head script style template noscript datalist title object if
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset".split())
 BLOCKS = PARAGRAPHS | frozenset("html body div section article aside nav header footer main address li dt dd tr caption form "
                                 "figcaption details summary hr legend center thead tbody tfoot".split())
+# All that can stand in a head; anything else ends it.
+HEAD = frozenset("head html base basefont bgsound link meta noframes noscript script style template title".split())
+GROUPS = frozenset("thead tbody tfoot".split())
 # An opening tag ends these open elements, unless one of the others stands between them.
 IMPLIED = {
     "li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select"),
@@ -57,6 +60,8 @@ def parse(source: str) -> Node:
         tag = (match[2] or "").lower()
         if not tag:
             if not match[0].startswith(("<!", "<?")):
+                while stack[-1].tag == "head" and match[0].strip():
+                    stack.pop()
                 stack[-1].children.append(html.unescape(match[0]))
             continue
         if match[1]:
@@ -64,6 +69,8 @@ def parse(source: str) -> Node:
                 while stack.pop().tag != tag:
                     pass
             continue
+        while stack[-1].tag == "head" and tag not in HEAD:
+            stack.pop()
         ends, until = IMPLIED.get(tag, ("", ""))
         if tag in BLOCKS and tag not in IMPLIED:
             ends, until = "p", "table td th li dd button"
@@ -72,6 +79,10 @@ def parse(source: str) -> Node:
                 break
             if stack[depth].tag in ends.split():
                 del stack[depth:]
+        if tag in ("td", "th") and (stack[-1].tag == "table" or stack[-1].tag in GROUPS):
+            row = Node("tr")
+            stack[-1].children.append(row)
+            stack.append(row)
         node = Node(tag, _is_hidden(tag, match[3]))
         stack[-1].children.append(node)
         if tag in RAW:
@@ -115,22 +126,35 @@ class _Lines:
 def _rows(table: Node) -> Iterator[Node]:
     for child in table.children:
         if isinstance(child, Node) and not child.hidden:
-            if child.tag in ("thead", "tbody", "tfoot"):
+            if child.tag in GROUPS:
                 yield from _rows(child)
             elif child.tag in ("tr", "caption"):
                 yield child
 
 
+def _stray(part: Node) -> Iterator[Node | str]:
+    """Content of a table, row group or row that is in no cell or caption."""
+    for child in part.children:
+        if isinstance(child, Node) and (child.tag in GROUPS or child.tag == "tr"):
+            if not child.hidden:
+                yield from _stray(child)
+        elif not isinstance(child, Node) or child.tag not in ("td", "th", "caption"):
+            yield child
+
+
 def _render_table(table: Node, out: _Lines) -> None:
     """Cells side by side, each column as wide as its widest cell; stray content comes first."""
     rows, stray = [], Node("div")
-    stray.children = [c for c in table.children if not isinstance(c, Node) or c.tag not in ("thead", "tbody", "tfoot", "tr", "caption")]
+    stray.children = list(_stray(table))
     _render(stray, out)
     for row in _rows(table):
-        cells = [c for c in row.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden]
-        if row.tag == "caption" or not cells:
+        out.end_line()
+        if row.tag == "caption":
             _render(row, out)
             continue
+        cells = [c for c in row.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden]
+        if not cells:
+            continue
         rows.append([layout(cell).split("\n") for cell in cells])
     widths = [max((len(line) for row in rows if k < len(row) for line in row[k]), default=0)
               for k in range(max(map(len, rows), default=0))]
