@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -18,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.llm.hashing import blocks, mix64, seed, word_hashes
-from quern.llm.membership import build_filter, may_contain
 
 BITS = 128
-RADIUS = 6
-TABLE_BLOCKS = 8
+# Texts that share 80 % of their word pairs differ in 19 bits on average, and 99.5 % of them in at most 30.
+# Unrelated texts differ in 64 on average, and hardly ever in fewer than 40.
+RADIUS = 30
 
 
 def fingerprints(texts: Sequence[str | None]) -> np.ndarray:
@@ -108,36 +106,38 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                                  "edited_fingerprint string, near_edited double, near_next double"))
 
 
-def _table_keys(batches: Iterator[pd.DataFrame], wanted: np.ndarray | None) -> Iterator[pd.DataFrame]:
-    """A key for every table: the blocks of bits that the table puts first, and the table's number."""
+def _signs(codes: Sequence[bytes]) -> np.ndarray:
+    """A row of 1 and -1 for the bits of each fingerprint."""
+    bits = np.unpackbits(np.frombuffer(b"".join(codes), np.uint8).reshape(-1, BITS // 8), axis=1)
+    return bits.astype(np.float32) * 2 - 1
+
+
+def _near_counts(batches: Iterator[pd.DataFrame], asked: list[bytes]) -> Iterator[pd.DataFrame]:
+    """Number of rows near each fingerprint in ``asked``, added up over a task."""
+    counts = np.zeros(len(asked), np.int64)
     for batch in batches:
-        codes = np.array([np.frombuffer(bytes.fromhex(f), np.uint8) for f in batch["fingerprint"]], np.uint8)
-        parts = codes.reshape(len(batch), -1).view(np.uint16).astype(np.uint64) if len(batch) else np.empty((0, 8), np.uint64)
-        for number, (a, b) in enumerate(combinations(range(TABLE_BLOCKS), TABLE_BLOCKS - RADIUS)):
-            keys = mix64((parts[:, a] << np.uint64(16) | parts[:, b]) + np.uint64(number << 32)).view(np.int64)
-            keep = slice(None) if wanted is None else may_contain(wanted, keys)
-            yield pd.DataFrame({"fingerprint": batch["fingerprint"][keep], "key": keys[keep]})
+        own, n = _signs(batch["code"]), batch["n"].to_numpy()
+        for a in range(0, len(asked), 4096):
+            # The product is the number of equal bits less that of the others.
+            rows, columns = np.nonzero(own @ _signs(asked[a:a + 4096]).T >= BITS - 2 * RADIUS)
+            np.add.at(counts, a + columns, n[rows])
+    held = np.flatnonzero(counts)
+    yield pd.DataFrame({"fingerprint": [asked[k].hex() for k in held], "n": counts[held]})
 
 
 def count_near(fingerprint: DataFrame, queries: DataFrame) -> DataFrame:
     """Number of rows whose fingerprint lies within ``RADIUS`` bits, for each fingerprint in ``queries``.
 
-    Fingerprints are cut into ``TABLE_BLOCKS`` blocks.  Two that differ in at most
-    ``RADIUS`` bits agree on the remaining number of blocks, so one of the tables,
-    each keyed by another choice of blocks, brings them together.  Equal fingerprints
-    are counted first and looked up once.
+    Every different fingerprint is compared with every query, so none is missed, and the
+    work grows with the product of their numbers.  At this radius, tables keyed by parts
+    of the fingerprint would have to look at a large share of the rows for each query.
+    Each task holds all queries, at 16 bytes each.
     """
-    asked = queries.select("fingerprint").distinct().mapInPandas(partial(_table_keys, wanted=None), "fingerprint string, key long")
-    wanted = fingerprint.sparkSession.sparkContext.broadcast(build_filter(asked, "key"))
-
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _table_keys(batches, wanted.value)
-
-    known = fingerprint.groupBy("fingerprint").agg(F.count("*").alias("n"))
-    held = known.select("fingerprint").mapInPandas(keys, "fingerprint string, key long")
-    differ = " + ".join(f"bit_count(conv(substr(a.fingerprint, {k}, 8), 16, 10)::long ^ "
-                        f"conv(substr(b.fingerprint, {k}, 8), 16, 10)::long)" for k in range(1, BITS // 4, 8))
-    near = (asked.alias("a").join(held.alias("b"), F.expr(f"a.key = b.key and {differ} <= {RADIUS}"))
-            .select("a.fingerprint", F.col("b.fingerprint").alias("other")).distinct())
-    return (near.join(known.withColumnRenamed("fingerprint", "other"), "other")
-            .groupBy("fingerprint").agg(F.sum("n").alias("n_near")))
+    asked = [bytes(r.code) for r in queries.selectExpr("unhex(fingerprint) as code").distinct().toLocalIterator()]
+    sent = fingerprint.sparkSession.sparkContext.broadcast(asked)
+
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _near_counts(batches, sent.value)
+
+    return (fingerprint.groupBy("fingerprint").agg(F.count("*").alias("n")).selectExpr("unhex(fingerprint) as code", "n")
+            .mapInPandas(counts, "fingerprint string, n long").groupBy("fingerprint").agg(F.sum("n").alias("n_near")))
