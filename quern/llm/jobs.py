@@ -109,10 +109,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the lowest id."""
+    """One document of each group of near duplicates: the one with the lowest id.
+
+    Rows are told apart by id and text, so rows without an id, or with the id of another
+    text, are judged by their texts like all others.  Texts without words all stay.
+    """
     _small_batches(spark)
-    others = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    kept = (groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"), F.max("n_shingles").alias("_size"))
+            .select("first._row", "_size"))
+    # Rows equal in id and text share their number; one of them stays.
+    copy = F.when(F.col("_size") == 0, F.monotonically_increasing_id())
+    return rows.join(kept, "_row").withColumn("_copy", copy).dropDuplicates(["_row", "_copy"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
