@@ -19,11 +19,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.llm.hashing import NON_LETTERS, blocks, span_hashes, word_spans
+from quern.llm.hashing import NON_LETTERS, SPACES, blocks, span_hashes, word_spans
 
 TRAINING_ROWS = 20_000
 LEXICON_TERMS = 2_000
 FUZZY_LETTERS = 5
+# Terms from this length on are found with a digit or sign in place of a letter.
+DISGUISED_LETTERS = 4
+# Bytes that can stand for a letter at the end of a word; other signs there are punctuation.
+WORD_ENDS = ~NON_LETTERS
+WORD_ENDS[list(b"0123456789$@")] = True
 WINDOW = 6
 QUOTES = "\"'“”„«»‘’"
 # Words that report what somebody else said, in the languages of the corpus.
@@ -34,6 +39,7 @@ class Lexicon(NamedTuple):
     terms: dict[str, float]
     hashes: np.ndarray  # of the terms, sorted
     halves: dict[tuple[bool, int], np.ndarray]  # hashes of the first and last halves of terms, by length
+    gaps: dict[str, str]  # strongest term for each term with one letter replaced by a zero character
 
 
 class ToxicityModel(NamedTuple):
@@ -88,7 +94,8 @@ def make_lexicon(terms: dict[str, float]) -> Lexicon:
             half = len(term) // 2
             halves.setdefault((True, half), []).append(term[:half])
             halves.setdefault((False, len(term) - half), []).append(term[half:])
-    return Lexicon(terms, codes(raw), {k: codes(v) for k, v in halves.items()})
+    gaps = {f"{t[:i]}\0{t[i + 1:]}": t for t in sorted(terms, key=terms.get) if len(t) >= DISGUISED_LETTERS for i in range(len(t))}
+    return Lexicon(terms, codes(raw), {k: codes(v) for k, v in halves.items()}, gaps)
 
 
 def _among(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -97,6 +104,32 @@ def _among(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, codes), len(known) - 1)] == codes
 
 
+def _disguised(raws: list[bytes], starts: np.ndarray, found: np.ndarray, lexicon: Lexicon) -> Iterator[tuple[int, str]]:
+    """Place and term of each word that is one edit from a term because of a digit or sign in it.
+
+    ``starts`` and ``found`` tell where the runs of letters start and which were found as
+    terms.  As terms have only letters, the edit replaces or removes the one other character.
+    """
+    data, begins, stops, _ = word_spans(raws, SPACES)
+    ends = np.flatnonzero(WORD_ENDS[data])
+    a, b = np.searchsorted(ends, begins), np.searchsorted(ends, stops)
+    begins, stops = ends[a[a < b]], ends[b[a < b] - 1] + 1
+    signs = np.concatenate(([0], np.cumsum(NON_LETTERS[data])))
+    known = np.concatenate(([0], np.cumsum(found)))
+    first, last = np.searchsorted(starts, begins), np.searchsorted(starts, stops)
+    wanted = (signs[stops] - signs[begins] == 1) & (stops - begins >= DISGUISED_LETTERS) & (known[first] == known[last])
+    for k in np.flatnonzero(wanted):
+        raw = bytes(data[begins[k]:stops[k]])
+        at = int(np.argmax(NON_LETTERS[data[begins[k]:stops[k]]]))
+        before, after = raw[:at].decode("utf-8", "replace"), raw[at + 1:].decode("utf-8", "replace")
+        term = lexicon.gaps.get(f"{before}\0{after}")
+        # Short words are not joined: "he'll" is no disguise.
+        if term is None and len(before + after) >= FUZZY_LETTERS and before + after in lexicon.terms:
+            term = before + after
+        if term is not None:
+            yield int(first[k]), term
+
+
 def _findings(raws: list[bytes], lexicon: Lexicon, near) -> Iterator[tuple[int, int, str, bool, bool]]:
     """Text, place, term, whether it was exact and whether it was quoted, for each find."""
     data, starts, ends, firsts = word_spans(raws, NON_LETTERS)
@@ -118,14 +151,17 @@ def _findings(raws: list[bytes], lexicon: Lexicon, near) -> Iterator[tuple[int,
             terms[k] = (word, True)
         elif len(word) >= FUZZY_LETTERS and (close := near(word)):
             terms[k] = (max(close, key=lexicon.terms.get), False)
-    for at in np.flatnonzero(np.array([t is not None for t in terms])[inverse]):
+    found = np.array([t is not None for t in terms])[inverse]
+    places = [(at, *terms[inverse[at]]) for at in np.flatnonzero(found)]
+    places += [(at, term, False) for at, term in _disguised(raws, starts, found, lexicon)]
+    for at, term, same in places:
         text = int(np.searchsorted(firsts, at, "right")) - 1
         left, right = max(firsts[text], at - WINDOW), min(firsts[text + 1], at + WINDOW + 1) - 1
         before = bytes(data[starts[left]:starts[at]]).decode("utf-8", "replace")
         after = bytes(data[ends[at]:ends[right]]).decode("utf-8", "replace")
         quoted = (bool(re.search(f"[{QUOTES}]", before)) and bool(re.search(f"[{QUOTES}]", after))
                   or not REPORTING.isdisjoint(re.findall(r"\w+", before)))
-        yield text, int(at), *terms[inverse[at]], quoted
+        yield text, int(at), term, same, quoted
 
 
 FEATURES = 6
