@@ -18,7 +18,9 @@ CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,200}[0-9])[A-Za-z0-9_+/-]{16
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|auth|credential)\W{0,4}$"
 KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9]{20,}|xox[abp]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35})$"
 FEATURES = ["size", "transitions", "digits", "capitals", "distinct", "coverage", "in_path", "named", "assigned", "quoted"]
-DICTIONARY_WORDS = 5_000
+# A word of the dictionary is in at least so many documents, and in at least this share of them.
+WORD_DOCUMENTS, WORD_SHARE = 3, 1e-5
+WORD = r"(?<![a-z0-9_+/-])[a-z]{3,}+(?![0-9_+/-])"
 TRAINING_ROWS = 20_000
 MASK = "[SECRET]"
 
@@ -31,18 +33,18 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     empty texts have none.
     """
     hits = (docs.select("doc_id", "text", F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("found"))
-            .where("size(found) > 0")
-            .withColumn("words", F.expr("regexp_extract_all(lower(text), '[a-z]{3,}', 0)")))
-    # The dictionary is the usual vocabulary of the documents that hold candidates.
-    words = (hits.select("doc_id", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-             .agg(F.count("*").alias("n")).where("n >= 3").orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS))
+            .where("size(found) > 0"))
+    # The dictionary has the words that stand alone in enough documents; parts of keys do not count.
+    least = max(WORD_DOCUMENTS, docs.count() * WORD_SHARE)
+    words = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+             .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("word"))
     found = cut_lineage(hits.select("doc_id", "text", F.explode("found").alias("candidate")).withColumn(
         "at", F.expr("locate(candidate, text)")).select(
             "doc_id", "candidate", F.expr("substring(text, greatest(1, at - 24), least(24, at - 1))").alias("before"),
             F.expr("substring(text, at + length(candidate), 1)").alias("after")))
     known = (found.select("candidate").distinct()
              .select("candidate", F.explode(F.expr("regexp_extract_all(lower(candidate), '[a-z]{3,}', 0)")).alias("word"))
-             .join(F.broadcast(words), "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("covered")))
+             .join(words, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("covered")))
     size = F.length("candidate")
 
     def share(pattern: str):
