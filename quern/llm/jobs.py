@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from quern.llm.license_scan import scan_licenses
 from quern.llm.mixing import mix_sources
 from quern.llm.secret_scan import mask_secrets, scan_secrets
 from quern.llm.simhash import count_near, fingerprint_documents
+from quern.llm.source_terms import compare_sources
 from quern.llm.toxicity import learn_toxicity, score_toxicity
-from quern.session import cut_lineage
+from quern.llm.warc import read_records, write_archives
+from quern.session import checkpoint_root, cut_lineage
 from quern.sources.tables import read_table
 
 
@@ -99,6 +103,23 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix_sources(docs, weights=MIXTURE).select("doc_id", "lang", "source", "epoch", "tokens")
 
 
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the typical words of each."""
+    return compare_sources(_texts(spark, base_dir))
+
+
+def page_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages into WARC archives and report what their records hold, as read back.
+
+    Index and archives lie in a new folder of each run, below the shared checkpoint folder.
+    """
+    folder = f"{checkpoint_root(spark)}/quern/archives-{uuid.uuid4().hex}"
+    index = write_archives(_texts(spark, base_dir, "pages"), folder)
+    return read_records(spark, folder, index).select(
+        "page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
 # Stages of the corpus pipeline: each takes what the one before it kept.
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
