@@ -115,7 +115,7 @@ def page_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     folder = f"{checkpoint_root(spark)}/quern/archives-{uuid.uuid4().hex}"
     index = write_archives(_texts(spark, base_dir, "pages"), folder)
-    return read_records(spark, folder, index).select(
+    return read_records(index).select(
         "page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
 

@@ -110,25 +110,24 @@ def reachable(tree: Node | int, points: np.ndarray, down: int) -> Iterator[tuple
     A letter away is one step up, and with ``down`` = 1 also one step down in another dimension.
     The steps that it takes to a node's box are added up on the way; rows that need more are pruned.
     """
-    def visit(node: Node | int, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def visit(node: Node | int, rows: np.ndarray, up: np.ndarray, over: np.ndarray,
+              box: dict[int, tuple[int, int]]) -> Iterator[tuple[int, np.ndarray]]:
         if not len(rows):
             return
         if not isinstance(node, Node):
             yield node, rows
             return
-        for child, box_low, box_high in ((node.low, low, _with(high, node.dimension, node.most)),
-                                         (node.high, _with(low, node.dimension, node.most + 1), high)):
-            up = np.maximum(box_low - points[rows], 0).sum(axis=1)
-            over = np.maximum(points[rows] - box_high, 0).sum(axis=1)
-            yield from visit(child, rows[(up <= 1) & (over <= down)], box_low, box_high)
+        own = points[rows, node.dimension].astype(np.int64)
+        low, high = box.get(node.dimension, (0, 1 << 30))
+        for child, least, most in ((node.low, low, node.most), (node.high, node.most + 1, high)):
+            # Only the steps in the dimension of the cut change.
+            ups = up + np.maximum(least - own, 0) - np.maximum(low - own, 0)
+            overs = over + np.maximum(own - most, 0) - np.maximum(own - high, 0)
+            near = (ups <= 1) & (overs <= down)
+            yield from visit(child, rows[near], ups[near], overs[near], box | {node.dimension: (least, most)})
 
-    yield from visit(tree, np.arange(len(points)), np.zeros(DIMENSIONS, np.int64), np.full(DIMENSIONS, 1 << 30))
-
-
-def _with(box: np.ndarray, dimension: int, value: int) -> np.ndarray:
-    box = box.copy()
-    box[dimension] = value
-    return box
+    none = np.zeros(len(points), np.int64)
+    yield from visit(tree, np.arange(len(points)), none, none, {})
 
 
 def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -149,13 +148,17 @@ def near_words(words: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nd
     points, counts = letter_counts(b), letter_counts(a)
     tree, leaves = build_tree(points, LEAF_WORDS)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for leaf, rows in reachable(tree, counts, int(a.shape[1] == b.shape[1])):
+    down = int(a.shape[1] == b.shape[1])
+    wide, targets = counts.astype(np.float32), points.astype(np.float32)
+    lengths, target_lengths = (wide ** 2).sum(axis=1), (targets ** 2).sum(axis=1)
+    for leaf, rows in reachable(tree, counts, down):
         held = leaves[leaf]
-        step = max(1, COMPARED_AT_ONCE // (DIMENSIONS * len(held)))
+        step = max(1, COMPARED_AT_ONCE // len(held))
         for start in range(0, len(rows), step):
             part = rows[start:start + step]
-            apart = np.abs(counts[part][:, None] - points[held][None]).sum(axis=2)
-            i, j = np.nonzero(apart <= 2)
+            # Steps of one letter add up to as much as their squares, which a product of matrices gives.
+            steps = lengths[part][:, None] + target_lengths[held][None] - 2 * wide[part] @ targets[held].T
+            i, j = np.nonzero(steps <= 1 + down)
             i, j = part[i], held[j]
             right = one_edit(a[i], b[j])
             found.append((i[right], j[right]))

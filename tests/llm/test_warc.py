@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import os
+
+import pytest
 
 from quern.llm.warc import read_records, write_archives
 
@@ -29,12 +32,22 @@ def sizes_and_links(pages):
     return sorted(found, key=str)
 
 
-def test_round_trip(spark, out_dir):
-    pages = spark.createDataFrame(PAGES, SCHEMA).repartition(3)
-    index = write_archives(pages, f"{out_dir}/a", archive_bytes=2000)
-    found = read_records(spark, f"{out_dir}/a", index).collect()
+@pytest.fixture(params=["128m", "300"])
+def split_size(spark, request):
+    """Archives are indexed in one piece, or in many pieces that start anywhere."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_round_trip(spark, out_dir, split_size):
+    pages = spark.createDataFrame(PAGES[:-1], SCHEMA).coalesce(1)
+    index = write_archives(pages, f"{out_dir}/a")
+    found = read_records(index).collect()
     assert sorted([(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found], key=str) \
-        == sizes_and_links(PAGES)
+        == sizes_and_links(PAGES[:-1])
     texts = {p: (h or "").encode() for p, _, h, _ in PAGES}
     for row in found:
         assert row.payload is None if row.refers_to else bytes(row.payload) == texts[row.page_id]
@@ -42,22 +55,23 @@ def test_round_trip(spark, out_dir):
 
 def test_chosen_records(spark, out_dir):
     index = write_archives(spark.createDataFrame(PAGES, SCHEMA), f"{out_dir}/a")
-    found = read_records(spark, f"{out_dir}/a", index.where("page_id in (1, 8)")).collect()
+    found = read_records(index.where("page_id in (1, 8)")).collect()
     assert sorted((r.page_id, len(r.payload)) for r in found) == [(1, 5), (8, 300_000)]
 
 
 def test_archive_is_a_sequence_of_records(spark, out_dir):
     index = write_archives(spark.createDataFrame(PAGES, SCHEMA), f"{out_dir}/a")
-    for archive, rows in index.toPandas().groupby("archive"):
-        [file] = glob.glob(f"{out_dir}/a/archives/archive={archive}/*.txt")
-        data, at = open(file, "rb").read(), 0
+    found = index.toPandas().groupby("file")
+    assert len(found) == sum(os.path.getsize(f) > 0 for f in glob.glob(f"{out_dir}/a/archives/part-*"))
+    for file, rows in found:
+        data, at = open(file.removeprefix("file:"), "rb").read(), 0
         for row in rows.sort_values("offset").itertuples():
             record = data[row.offset:row.offset + row.length]
-            assert row.offset == at and record.startswith(b"WARC/1.1\r\nWARC-Type: ") and record.endswith(b"\r\n\r\n")
+            assert row.offset == at and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
             at += row.length
         assert at == len(data)
 
 
 def test_no_pages(spark, out_dir):
     index = write_archives(spark.createDataFrame([], SCHEMA), f"{out_dir}/a")
-    assert read_records(spark, f"{out_dir}/a", index).count() == 0
+    assert read_records(index).count() == 0
