@@ -55,6 +55,13 @@ def normalized_key(c: ColumnOrName) -> Column:
     return F.lower(F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", ""))
 
 
+def wall_micros(c: ColumnOrName) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, whatever the session's zone is."""
+    c = col_of(c)
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     """Turn NaN into NULL so that aggregates skip it like a missing value."""
     c = col_of(c)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -23,3 +24,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     any one of them is keeping "the earlier one".
     """
     return df.dropDuplicates(list(keys))
+
+
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows that two tables with the same columns hold unequally often, with both counts.
+
+    NULL equals NULL and NaN equals NaN.  Each side is counted before it is shuffled.
+    """
+    both = before.select("*", F.lit(1).alias("n_before"), F.lit(0).alias("n_after")).unionByName(
+        after.select("*", F.lit(0).alias("n_before"), F.lit(1).alias("n_after")))
+    return (both.groupBy(*before.columns).agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+            .where("n_before != n_after"))

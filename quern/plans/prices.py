@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quern.functions.expressions import bands, pearson, safe_ratio
-from quern.operators.dedupe import distinct_rows
+from quern.operators.dedupe import distinct_rows, table_changes
 from quern.operators.grouping import monthly_stats, yearly_stats
 from quern.operators.ordering import positions_per_group, tail_per_group, top_n_per_group
 from quern.operators.stats import (
@@ -472,3 +472,24 @@ CHECK_QUOTE_RULES_SQL = "\nUNION ALL ".join(f"""
 SELECT {number} AS rule_no, '{name}' AS rule, count(*) FILTER (WHERE {text}) AS n_true,
        count(*) FILTER (WHERE NOT ({text})) AS n_false, count(*) FILTER (WHERE ({text}) IS NULL) AS n_unknown
 FROM daily_prices""" for number, (name, text) in enumerate(QUOTE_RULES, 1))
+
+
+def quote_table_changes(spark: SparkSession, base_dir: str, before: DataFrame | None = None, after: DataFrame | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Rows that were added to or removed from a quote table, counting repeats.
+
+    Unless two versions are given, the stored quotes are compared with the clean table made from them.
+    """
+    before = quotes(spark, base_dir) if before is None else before
+    after = ingest_daily_prices(spark, base_dir, out_dir) if after is None else after
+    return table_changes(before.select(*QUOTE_COLUMNS), after.select(*QUOTE_COLUMNS))
+
+
+QUOTE_TABLE_CHANGES_SQL = f"""
+WITH b AS (SELECT *, count(*) AS n_before FROM daily_prices GROUP BY ALL),
+a AS (SELECT * EXCLUDE (year), 1 AS n_after FROM ({INGEST_DAILY_PRICES_SQL}))
+SELECT b.*, coalesce(n_after, 0) AS n_after
+FROM b LEFT JOIN a ON b.ticker = a.ticker AND b.trade_date = a.trade_date AND b.close = a.close AND b.high = a.high AND b.low = a.low
+     AND b.open IS NOT DISTINCT FROM a.open AND b.volume IS NOT DISTINCT FROM a.volume
+WHERE n_before != coalesce(n_after, 0)
+"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.plans.ratings import title_to_movie
 from quern.session import job_dir
-from quern.sources.csv import split_csv_texts
+from quern.sources.csv import csv_text_columns, split_csv_texts
 from quern.sources.tables import read_table
 
 REVIEW_COLUMNS = ["review_id", "title", "stars", "written_on", "review"]
@@ -50,3 +52,8 @@ def review_stars_by_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     return (titles.join(title_to_movie(spark, base_dir).select("title", "movie_id"), "title", "left")
             .groupBy("movie_id").agg(F.sum("n").alias("n_reviews"), F.sum("rated").alias("n_stars"),
                                      F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_stars")))
+
+
+def scan_csv_columns(spark: SparkSession, base_dir: str, columns: Sequence[str] = ("title",)) -> DataFrame:
+    """Only the chosen columns of the review exports, in file order; a single one is a series."""
+    return csv_text_columns(read_table(spark, base_dir, "review_files"), "file_id", "content", REVIEW_COLUMNS, columns)

@@ -87,3 +87,24 @@ def split_csv_texts(files: DataFrame, key: str, content: str, header: Sequence[s
 
     kind = files.schema[key].dataType.simpleString()
     return files.select(key, content).mapInPandas(split, f"`{key}` {kind}, fields array<string>, fault string")
+
+
+def csv_text_columns(files: DataFrame, key: str, content: str, header: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Chosen columns of CSV files that are held as text: ``key``, ``pos`` and the columns, as text.
+
+    ``pos`` counts a file's records from 0 in file order.  Records whose fields cannot be told
+    apart, or are too few or too many, are left out; values of other columns do not matter.
+    """
+    places = [list(header).index(name) for name in columns]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, text in zip(batch[key], batch[content], strict=True):
+                records = csv_records(text or "")
+                if next(records, ([], None))[0] == list(header):
+                    rows = [[fields[i] for i in places] for fields, fault in records if fault is None and len(fields) == len(header)]
+                    yield pd.DataFrame(rows, columns=list(columns), dtype=object).assign(**{key: name, "pos": range(len(rows))})
+
+    kind = files.schema[key].dataType.simpleString()
+    return files.select(key, content).mapInPandas(
+        read, f"`{key}` {kind}, pos long, " + ", ".join(f"`{name}` string" for name in columns))
