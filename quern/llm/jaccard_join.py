@@ -2,9 +2,10 @@
 
 Two sets that are similar enough must share a token in their *prefixes*: the
 first few tokens of each set under any fixed order of all tokens.  Candidates
-have to pass that test under two different orders, and a bound from small
-parity sketches, before the sets are compared.  No link is lost, since all
-three are necessary conditions.
+have to pass that test under two different orders before the sets are compared.
+The place of the first shared token also bounds what the sets can have in common,
+and so does a comparison of small parity sketches.  No link is lost, since all of
+these are necessary conditions.
 
 Very large groups of near copies would still hold far too many pairs.  A linear
 pass therefore goes first: it sorts the sets by their lowest tokens, compares
@@ -69,7 +70,7 @@ def _parity_sketch(tokens: np.ndarray) -> np.ndarray:
 
 NAMED = {"doc_id": "long", "n_shingles": "long", "node": "long", "low1": "long", "low2": "long"}
 PREFIXES = {"doc_id": "long", "node": "long", "n_shingles": "long",
-            "prefix": "array<long>", "prefix2": "array<int>", "sketch": "array<long>"}
+            "prefix": "array<int>", "prefix2": "array<int>", "sketch": "array<long>"}
 
 
 def _schema(columns: dict[str, str]) -> str:
@@ -112,8 +113,9 @@ def _prefixes(batches: Iterator[pd.DataFrame], size: int, percent: int,
             if len(tokens):
                 length = _prefix_length(len(tokens), percent)
                 first, second = (_order(tokens, k, common)[:length] for k in (1, 2))
-                rows.append((ids[i], _node(tokens), len(tokens), first.view(np.int64),
-                             (second >> np.uint64(32)).astype(np.uint32).view(np.int32), _parity_sketch(tokens)))
+                # 32 bits of a token are enough here: a collision only adds a pair to look at.
+                rows.append((ids[i], _node(tokens), len(tokens), *(x.astype(np.uint32).view(np.int32) for x in (first, second)),
+                             _parity_sketch(tokens)))
         yield _frame(rows, PREFIXES)
 
 
@@ -267,20 +269,20 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes_across(batches: Iterator[pd.DataFrame], across: np.ndarray) -> Iterator[pd.DataFrame]:
-    """One row for each prefix token that may occur in several parts."""
+    """One row for each prefix token that may occur in several parts, with its place in the set's order."""
     for batch in batches:
         sizes = [len(p) for p in batch["prefix"]]
-        tokens = np.concatenate(batch["prefix"].tolist()) if len(batch) else np.empty(0, np.int64)
+        tokens = np.concatenate(batch["prefix"].tolist()) if len(batch) else np.empty(0, np.int32)
+        places = np.concatenate([np.arange(n) for n in sizes]) if len(batch) else tokens
         keep = may_contain(across, tokens)
         rows = np.repeat(np.arange(len(batch)), sizes)[keep]
-        yield batch.drop(columns="prefix").iloc[rows].assign(token=tokens[keep])
+        yield batch.drop(columns="prefix").iloc[rows].assign(token=tokens[keep], place=places[keep])
 
 
 def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes (``a`` < ``b``) from different parts that pass every filter."""
-    # 32 bits of tokens and parts are enough here: a collision only adds a token to look at.
-    tokens = nodes.select(F.expr("part & 4294967295").alias("part"),
-                          F.explode(F.expr("transform(prefix, t -> t & 4294967295)")).alias("token"))
+    # 32 bits of parts are enough here, as for tokens.
+    tokens = nodes.select(F.expr("part & 4294967295").alias("part"), F.explode("prefix").alias("token"))
     across = build_filter(tokens.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                           .where("low < high"), "token")
     across = nodes.sparkSession.sparkContext.broadcast(across)
@@ -288,14 +290,16 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _prefixes_across(batches, across.value)
 
+    # Similar sets share at least percent / (100 + percent) of their added sizes, and all that they share lies from
+    # the first shared token on.  Sets that start with many tokens of their own, like edited copies of one text, meet no other.
     held = (nodes.withColumn("sketch", F.expr(
         f"transform(sequence(0, {SHORT_LONGS - 1}), i -> " +
         " ^ ".join(f"sketch[i + {k}]" for k in range(0, SKETCH_LONGS, SHORT_LONGS)) + ")"))
         .select("node", "part", "n_shingles", "sketch", "prefix").mapInPandas(
-            prefixes, "node long, part long, n_shingles long, sketch array<long>, token long"))
+            prefixes, "node long, part long, n_shingles long, sketch array<long>, token int, place int"))
     first = held.alias("l").join(held.alias("r"), F.expr(f"""
         l.token = r.token and l.node < r.node and l.part != r.part
-        and 100 * least(l.n_shingles, r.n_shingles) >= {percent} * greatest(l.n_shingles, r.n_shingles)
+        and {100 + percent} * least(l.n_shingles - l.place, r.n_shingles - r.place) >= {percent} * (l.n_shingles + r.n_shingles)
         and {_may_be_similar(SHORT_LONGS, percent)}
     """)).selectExpr("l.node as a", "r.node as b").distinct()
     whole = nodes.select("node", "part", "n_shingles", "sketch", "prefix2")
