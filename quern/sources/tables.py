@@ -7,6 +7,7 @@ reads two columns, and comparison filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +25,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(table_path(base_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, in any file system that Spark reads."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 # Declared schemas for jobs that must not infer: ingestion and streaming.
 RATINGS_SCHEMA = T.StructType([
     T.StructField("rating_id", T.LongType()),
