@@ -126,7 +126,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     """Documents that do not look toxic."""
     _small_batches(spark)
     model = learn_toxicity(docs, read_table(spark, base_dir, "labels"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    # A column ``score`` of the documents themselves stays as it is.
+    own = docs.withColumnRenamed("score", "_score")
+    return score_toxicity(own, model).where("score < 0.5").drop("score").withColumnRenamed("_score", "score").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -147,10 +149,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark.  Rows are judged by their own text, whatever their id."""
     _small_batches(spark)
-    leaks = find_benchmark_items(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = find_benchmark_items(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -129,4 +129,4 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         return pd.DataFrame({"lang_pred": langs, "score": scores})
 
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*others, judge("text").alias("judged")).select(*others, "judged.lang_pred", "judged.score")
+    return docs.select(*others, judge("text").alias("_judged")).select(*others, "_judged.lang_pred", "_judged.score")

@@ -113,10 +113,11 @@ def mix_sources(docs: DataFrame, share: float = 0.5, weights: Mapping[str, Mappi
             .select(*path, "last", F.col("place").alias("end"), F.expr("(rest - past) div rows").alias("left")))
     plan = cut_lineage(plan.join(ends, path, "left"))
 
-    taken = (docs.select(*names, size.alias("_size"), *leaf).where("_size > 0").join(plan.withColumnRenamed("epoch", "_whole"), path)
+    taken = (docs.select(*names, size.alias("_size"), *leaf).where("_size > 0").join(plan.select(
+        *path, *[F.col(name).alias(f"_{new}") for name, new in (("epoch", "whole"), ("last", "last"), ("end", "end"), ("left", "left"))]), path)
              .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_whole"))))
              .withColumn("_place", place).withColumn("_range", F.expr(f"pmod(_place, {RANGES})"))
              .withColumn("tokens", F.expr("""
-                 case when epoch < _whole or _range < last or _range = last and _place < end then _size
-                      when _place = end then least(_size, left) else 0 end""")))
+                 case when epoch < _whole or _range < _last or _range = _last and _place < _end then _size
+                      when _place = _end then least(_size, _left) else 0 end""")))
     return taken.where("tokens > 0").select(*names, "epoch", "tokens")

@@ -107,9 +107,13 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``MASK``; all rows and columns stay."""
-    found = (scan_secrets(docs).where("is_secret").groupBy("doc_id")
+    """``docs`` with every secret in ``text`` replaced by ``MASK``; all rows and columns stay.
+
+    Rows are told apart by id and text, so those without an id are masked too.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = (scan_secrets(rows.select(F.col("_row").alias("doc_id"), "text")).where("is_secret").groupBy(F.col("doc_id").alias("_row"))
              .agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), asc=False).alias("_secrets")))
     masked = F.expr(f"aggregate(_secrets.candidate, text, (t, s) -> replace(t, s, '{MASK}'))")
-    return docs.join(found, "doc_id", "left").withColumn(
+    return rows.join(found, "_row", "left").withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
