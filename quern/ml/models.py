@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, PCA, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, PCA, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import TrainValidationSplit
@@ -68,24 +68,40 @@ def fitted_metrics(pred: DataFrame, label: str = "label", prediction: str = "pre
 
 # --- classification pipelines -------------------------------------------------------
 
-def classifier_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str = "label",
-                        reg_param: float = 0.0, max_iter: int = 100) -> Pipeline:
-    """Index and one-hot encode the categorical columns (fitted on training rows only),
-    assemble them with the numeric ones and fit a logistic classifier.
+def classifier_pipeline(numeric: Sequence[str], label: str = "label", reg_param: float = 0.0,
+                        max_iter: int = 100) -> Pipeline:
+    """Assemble numeric columns into ``features`` and fit a logistic classifier."""
+    return Pipeline(stages=[VectorAssembler(inputCols=list(numeric), outputCol="features"),
+                            _classifier("features", label, reg_param, max_iter)])
 
-    An unseen category gets its own slot instead of failing.
+
+def _classifier(features: str, label: str, reg_param: float, max_iter: int) -> LogisticRegression:
+    return LogisticRegression(featuresCol=features, labelCol=label, regParam=reg_param,
+                              maxIter=max_iter, fitIntercept=True, threshold=0.5)
+
+
+def fit_categorical_classifier(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str = "label",
+                               reg_param: float = 0.0, max_iter: int = 100) -> PipelineModel:
+    """Logistic classifier on indicators of categories and on numeric columns, all fitted on ``train``.
+
+    Categories are numbered by frequency.  The last known one has no indicator, so that the others
+    and the intercept stay independent; a category that ``train`` lacks has its own.
     """
     idx = [f"{c}_idx" for c in categorical]
     vec = [f"{c}_vec" for c in categorical]
-    stages = []
-    if categorical:
-        stages.append(StringIndexer(inputCols=list(categorical), outputCols=idx,
-                                    stringOrderType="frequencyDesc", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[*vec, *numeric], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol=label, regParam=reg_param,
-                                     maxIter=max_iter, fitIntercept=True, threshold=0.5))
-    return Pipeline(stages=stages)
+    encoding = Pipeline(stages=[
+        StringIndexer(inputCols=list(categorical), outputCols=idx, stringOrderType="frequencyDesc", handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=False),
+        VectorAssembler(inputCols=[*vec, *numeric], outputCol="encoded")]).fit(train)
+    kept, start = [], 0
+    for labels in encoding.stages[0].labelsArray:
+        known = len(labels)
+        kept += [start + i for i in range(known + 1) if i != known - 1]
+        start += known + 1
+    kept += range(start, start + len(numeric))
+    rest = Pipeline(stages=[VectorSlicer(inputCol="encoded", outputCol="features", indices=kept),
+                            _classifier("features", label, reg_param, max_iter)])
+    return PipelineModel([*encoding.stages, *rest.fit(encoding.transform(train)).stages])
 
 
 # --- clustering ---------------------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quern.functions.expressions import seeded_bucket
 from quern.ml.evaluation import confusion_matrix
 from quern.ml.features import as_array, one_hot, split_by_key, string_index
-from quern.ml.models import classifier_pipeline
+from quern.ml.models import fit_categorical_classifier
 from quern.operators.missing import drop_missing_any, fill_by_type, fill_with_mean
 from quern.operators.stats import table_profile
 from quern.session import job_dir
@@ -142,8 +142,7 @@ def survival_classifier(spark: SparkSession, base_dir: str, out_dir: str | None
     root = job_dir(spark, "survival_classifier", base_dir, out_dir)
     rows = passengers_complete_rows(spark, base_dir)
     train, test = split_by_key(rows, "passenger_id", seed, train_share)
-    pipe = classifier_pipeline(["pclass", "sex", "embarked"], ["age", "sibsp", "parch", "fare"])
-    model = pipe.fit(train)
+    model = fit_categorical_classifier(train, ["pclass", "sex", "embarked"], ["age", "sibsp", "parch", "fare"])
     pred = model.transform(test).select("passenger_id", F.col("label").cast("int").alias("actual"),
                                         F.col("prediction").cast("int").alias("predicted"))
     pred.write.mode("overwrite").parquet(f"{root}/test_predictions")

@@ -215,7 +215,7 @@ FROM {DISTINCT} GROUP BY ticker
 
 def ticker_peak_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ticker's quote with the highest high (earliest date, then largest close, on ties)."""
-    df = distinct_quotes(spark, base_dir)
+    df = quotes(spark, base_dir)  # repeated rows cannot change a maximum
     order = [F.col("high").desc(), F.col("trade_date").asc(), F.col("close").desc_nulls_last(),
              *[F.col(c).asc_nulls_last() for c in ("open", "low", "volume")]]
     top = top_n_per_group(df, ["ticker"], order, 1)
@@ -232,7 +232,7 @@ WHERE rn = 1
 
 def arg_extreme_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """First date (lowest series position) of each ticker's highest and lowest close."""
-    df = distinct_quotes(spark, base_dir).filter(F.col("close").isNotNull())
+    df = quotes(spark, base_dir).filter(F.col("close").isNotNull())  # repeated rows cannot change an extreme
     rest = [F.col(c).asc_nulls_last() for c in SERIES_ORDER if c != "close"]
     hi = top_n_per_group(df, ["ticker"], [F.col("close").desc(), *rest], 1) \
         .select("ticker", F.col("trade_date").alias("max_date"), F.col("close").alias("max_close"))

@@ -413,7 +413,7 @@ def movie_ratings_als(spark: SparkSession, base_dir: str, out_dir: str | None =
     user or movie has no training rating stays unscored (NaN).
     """
     root = job_dir(spark, "movie_ratings_als", base_dir, out_dir)
-    coded = with_short_ids(cut_pairs(spark, base_dir, root))
+    coded = coded_pairs(spark, base_dir, root)
     key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
     train, test = split_by_key(coded.withColumn("_pair", key), "_pair", seed, train_share)
     model = fit_als(train, "user_idx", "movie_idx", "rating", rank=rank, max_iter=max_iter,
@@ -443,6 +443,12 @@ def with_short_ids(pairs: DataFrame) -> DataFrame:
     return pairs
 
 
+def coded_pairs(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Current ratings with short ids, written once under ``root`` as fits read them many times."""
+    with_short_ids(cut_pairs(spark, base_dir, root)).write.mode("overwrite").parquet(f"{root}/coded_pairs")
+    return spark.read.parquet(f"{root}/coded_pairs")
+
+
 def recommend_movies(spark: SparkSession, base_dir: str, out_dir: str | None = None, count: int = 10,
                      seed: int = 42) -> DataFrame:
     """The movies that each user has not rated and would rate highest by a factorisation of all ratings.
@@ -452,8 +458,7 @@ def recommend_movies(spark: SparkSession, base_dir: str, out_dir: str | None = N
     lists of the many less active users short.
     """
     root = job_dir(spark, "recommend_movies", base_dir, out_dir)
-    with_short_ids(cut_pairs(spark, base_dir, root)).write.mode("overwrite").parquet(f"{root}/coded_pairs")
-    pairs = spark.read.parquet(f"{root}/coded_pairs")
+    pairs = coded_pairs(spark, base_dir, root)
     model = fit_als(pairs, "user_idx", "movie_idx", "rating", seed=seed)
     users = pairs.groupBy("user_idx").agg(F.ceil(F.log(8.0, F.count(F.lit(1)))).cast("int").alias("class"))
     classes = [row[0] for row in users.select("class").distinct().orderBy("class").collect()]

@@ -25,9 +25,12 @@ def sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rep_sales")
 
 
-def unique_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per sale_id, NaN amounts as NULL."""
-    df = first_per_key(sales(spark, base_dir), ["sale_id"])
+def unique_sales(spark: SparkSession, base_dir: str, company: str | None = None) -> DataFrame:
+    """One row per sale_id, NaN amounts as NULL; of all companies or one."""
+    found = sales(spark, base_dir)
+    if company is not None:
+        found = found.where(normalized_key("company") == normalized_key(F.lit(company)))
+    df = first_per_key(found, ["sale_id"])
     return df.withColumn("amount", nan_to_null("amount"))
 
 
@@ -67,10 +70,8 @@ FROM {UNIQUE_SALES} GROUP BY lower(trim(company))
 def company_single_sum(spark: SparkSession, base_dir: str,
                        company: str = "Brightwater Looms") -> DataFrame:
     """Total sale amount of one company (case and surrounding spaces ignored)."""
-    df = unique_sales(spark, base_dir)
-    key = normalized_key(F.lit(company))
-    mine = df.filter(normalized_key("company") == key)
-    return mine.agg(key.alias("company_key"), F.count(F.lit(1)).alias("n_sales"),
+    mine = unique_sales(spark, base_dir, company)
+    return mine.agg(normalized_key(F.lit(company)).alias("company_key"), F.count(F.lit(1)).alias("n_sales"),
                     F.sum("amount").alias("sum_amount"))
 
 

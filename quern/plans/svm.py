@@ -16,7 +16,7 @@ from quern.ml.models import (
     training_history, tune_linear,
 )
 from quern.plans.regression import linear_fit_report
-from quern.session import cut_lineage, job_dir, spread
+from quern.session import job_dir, spread
 from quern.sources.libsvm import sparse_features, parse_svm_text, read_libsvm, with_width, write_libsvm
 from quern.sources.tables import read_table
 
@@ -50,17 +50,16 @@ def parse_svm_lines(spark: SparkSession, base_dir: str, out_dir: str | None = No
         "line_id", "dataset", "label", "indices", "values", "width")
 
 
-def samples(spark: SparkSession, base_dir: str, dataset: str) -> tuple[DataFrame, int]:
-    """Parsed samples of one dataset with dense-width feature vectors, and the width."""
-    rows, _ = parsed_lines(spark, base_dir, dataset)
-    width = rows.agg(F.coalesce(F.max("width"), F.lit(0))).first()[0]
-    return cut_lineage(sparse_features(rows)), int(width)
+def samples(spark: SparkSession, base_dir: str, dataset: str, root: str) -> tuple[DataFrame, int]:
+    """Parsed samples of one dataset with feature vectors of its width, stored under ``root``, and the width."""
+    rows = sparse_features(parsed_lines(spark, base_dir, dataset)[0], f"{root}/vectors")
+    return rows, int(rows.agg(F.coalesce(F.max("width"), F.lit(0))).first()[0])
 
 
 def svm_linear_fit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Elastic-net linear model of the parsed regression samples: coefficients, RMSE, R²."""
     root = job_dir(spark, "svm_linear_fit", base_dir, out_dir)
-    data, width = samples(spark, base_dir, "regression")
+    data, width = samples(spark, base_dir, "regression", root)
     names = [f"x{j}" for j in range(width)]
     return linear_fit_report(spark, data, "line_id", "label", None, root, names, features_col="features")
 
@@ -73,8 +72,7 @@ def svm_logistic_fit(spark: SparkSession, base_dir: str, out_dir: str | None = N
     reader; the objective per iteration is written beside the coefficients.
     """
     root = job_dir(spark, "svm_logistic_fit", base_dir, out_dir)
-    good, _ = parsed_lines(spark, base_dir)
-    rows = good.filter(F.col("dataset") == "binary")
+    rows, _ = parsed_lines(spark, base_dir, "binary")
     width = int(rows.agg(F.coalesce(F.max("width"), F.lit(0))).first()[0])
     write_libsvm(rows, f"{root}/libsvm")
     data = read_libsvm(spark, f"{root}/libsvm", width)
@@ -89,7 +87,7 @@ def svm_regression_tuning(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Tune a linear model on the regression samples over a 12-point grid by lowest
     validation RMSE; refit the best and write test predictions keyed by line_id."""
     root = job_dir(spark, "svm_regression_tuning", base_dir, out_dir)
-    data, _ = samples(spark, base_dir, "regression")
+    data, _ = samples(spark, base_dir, "regression", root)
     data = data.select("line_id", "label", "features")
     train, test = split_by_key(data, "line_id", seed, train_share)
     fitted, grid, est = tune_linear(train, SVM_REG_PARAMS, "rmse", seed=seed)
@@ -106,7 +104,7 @@ def svm_kmeans(spark: SparkSession, base_dir: str, out_dir: str | None = None, k
     the squared distance to the nearer centre.
     """
     root = job_dir(spark, "svm_kmeans", base_dir, out_dir)
-    data, _ = samples(spark, base_dir, "binary")
+    data, _ = samples(spark, base_dir, "binary", root)
     model = fit_kmeans(data, k=k, seed=seed, max_iter=max_iter)
     centres = centre_rows(model)
     scored = assign_clusters(data, as_array("features"), centres)

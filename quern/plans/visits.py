@@ -78,7 +78,7 @@ def ad_click_classifier(spark: SparkSession, base_dir: str, out_dir: str | None
     df = drop_missing_any(df.select("visit_id", *CLICK_FEATURES, F.col("clicked").alias("label")),
                           [*CLICK_FEATURES, "label"])
     train, test = split_by_key(df, "visit_id", seed, train_share)
-    model = classifier_pipeline([], CLICK_FEATURES).fit(train)
+    model = classifier_pipeline(CLICK_FEATURES).fit(train)
     pred = model.transform(test).select("visit_id", F.col("label").cast("int").alias("actual"),
                                         F.col("prediction").cast("int").alias("predicted"))
     pred.write.mode("overwrite").parquet(f"{root}/test_predictions")
@@ -90,7 +90,7 @@ def write_click_model(spark: SparkSession, base_dir: str, path: str, cutoff: str
     hour = SQLTransformer(statement="SELECT *, hour(visited_at) AS hour FROM __THIS__")
     seen = visits(spark, base_dir).where(F.col("visited_at") < F.lit(cutoff).cast("timestamp_ntz")).withColumnRenamed("clicked", "label")
     known = drop_missing_any(seen, [*(c for c in CLICK_FEATURES if c != "hour"), "label"])
-    Pipeline(stages=[hour, classifier_pipeline([], CLICK_FEATURES)]).fit(known).write().overwrite().save(path)
+    Pipeline(stages=[hour, classifier_pipeline(CLICK_FEATURES)]).fit(known).write().overwrite().save(path)
 
 
 def score_arriving_visits(spark: SparkSession, source: str, model_path: str, out_dir: str, cutoff: str,

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from quern.operators.joins import join_lookup
 from quern.session import cut_lineage
 
@@ -90,21 +91,19 @@ def with_width(parsed: DataFrame, group: str) -> DataFrame:
     return join_lookup(parsed, widths, group, how="left", check_unique=False)
 
 
-@F.udf(VectorUDT())
-def _sparse_vector(width, indices, values):
-    return SparseVector(width, indices, values)
+def sparse_features(df: DataFrame, path: str, output: str = "features") -> DataFrame:
+    """Write ``df`` to ``path`` with a sparse vector column of each row's ``width`` from
+    ``indices``/``values``, and return what was written.
 
-
-def sparse_features(df: DataFrame, output: str = "features") -> DataFrame:
-    """A sparse vector column of each row's ``width`` from ``indices``/``values``.
-
-    Spark SQL has no constructor for sparse ML vectors, so a one-line Python
-    helper builds each vector from its (already parsed and validated)
-    arrays.  Dense arrays of the full width would cost width x rows memory
-    and an interpreted per-element lambda; the sparse form costs only the
-    stored pairs.
+    Spark SQL has no constructor for sparse ML vectors.  The vector's fields are therefore
+    written as a struct and read back under a schema that declares them a vector, which
+    needs no Python.  Fits read their samples many times, so they want them stored anyway.
     """
-    return df.withColumn(output, _sparse_vector(F.col("width"), F.col("indices"), F.col("values")))
+    fields = F.struct(F.lit(0).cast("byte").alias("type"), F.col("width").cast("int").alias("size"),
+                      F.col("indices").cast("array<int>").alias("indices"), F.col("values").cast("array<double>").alias("values"))
+    df.withColumn(output, fields).write.mode("overwrite").parquet(path)
+    schema = StructType([*(f for f in df.schema if f.name != output), StructField(output, VectorUDT())])
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def libsvm_lines(parsed: DataFrame) -> Column:

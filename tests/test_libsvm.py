@@ -73,6 +73,8 @@ def test_libsvm_round_trip(spark, tmp_path):
     good = with_width(good, "dataset")
     write_libsvm(good, str(tmp_path / "out"))
     back = read_libsvm(spark, str(tmp_path / "out"), 692).collect()
-    mine = sparse_features(good).select("label", "features").collect()
+    vectors = sparse_features(good, str(tmp_path / "vectors")).select("label", "features")
+    assert "Python" not in vectors._jdf.queryExecution().toString()
+    mine = vectors.collect()
     key = lambda r: (r.label, tuple(r.features.toArray().tolist()))
     assert sorted(map(key, back)) == sorted(map(key, mine))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quern.ml.evaluation import confusion_matrix, regression_metrics
 from quern.ml.features import as_array, assemble, split_by_key
-from quern.ml.models import fit_logistic, fit_linear
+from quern.ml.models import fit_categorical_classifier, fit_logistic, fit_linear
 from quern.plans import listings, passengers, ratings, scans, svm, visits, wholesale
 from tests.exact_solvers import elastic_net
 
@@ -120,3 +120,11 @@ def test_sample_is_reproducible_and_sized(spark, medium):
     assert sorted(ids) == sorted(r.rating_id for r in s2.collect()) and len(ids) == len(set(ids))
     n = ratings.rating_events(spark, medium, rated_only=False).count()
     assert abs(len(ids) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+
+
+def test_last_known_category_has_no_indicator(spark):
+    rows = [("a", 1.0, 0), ("a", 2.0, 1), ("a", 5.0, 0), ("b", 3.0, 1), ("b", 1.0, 0), ("c", 2.0, 1)]
+    model = fit_categorical_classifier(spark.createDataFrame(rows, "kind string, size double, label int"), ["kind"], ["size"])
+    asked = spark.createDataFrame([(k, 7.0) for k in ("a", "b", "c", "new")], "kind string, size double")
+    got = {r.kind: r.features.toArray().tolist() for r in model.transform(asked).collect()}
+    assert got == {"a": [1, 0, 0, 7], "b": [0, 1, 0, 7], "c": [0, 0, 0, 7], "new": [0, 0, 1, 7]}

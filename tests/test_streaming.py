@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +144,17 @@ def test_current_ratings_and_streams_match_sql(spark, small, odd, tmp_path):
     assert_same(ingest_ratings_stream(spark, odd, out_dir=out), duck(odd, CURRENT_RATINGS_SQL))
     out = str(tmp_path / "hourly")
     assert_same(hourly_movie_ratings_stream(spark, odd, out_dir=out), duck(odd, HOURLY_MOVIE_RATINGS_STREAM_SQL))
+
+
+def test_watermark_drops_late_events_only(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    # Made-up ratings: when the last file arrives, 20:00 has been seen, so hours up to 18:00 are closed.
+    for number, hours in enumerate([[12], [20], [10, 19]]):
+        rows = pa.table({"rating_id": [number * 10 + h for h in hours], "user_id": [1] * len(hours), "movie_id": [5] * len(hours),
+                         "rating": [4.0] * len(hours), "rated_at": [datetime(2024, 1, 1, h) for h in hours]})
+        pq.write_table(rows, feed / f"{number}.parquet")
+        os.utime(feed / f"{number}.parquet", (1_700_000_000 + number * 60,) * 2)
+    out = str(tmp_path / "out")
+    run_watermarked_hourly_ratings(spark, str(feed), out, lateness="2 hours", max_files_per_trigger=1)
+    assert sorted(r.window_start.hour for r in read_watermarked_hourly_ratings(spark, out).collect()) == [12, 19, 20]
