@@ -62,9 +62,10 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     ``n_near`` counts the documents with a near fingerprint for every fiftieth id.
     """
     found = cut_lineage(fingerprint_documents(_texts(spark, base_dir)))
-    near = count_near(found, found.where("doc_id % 50 = 0"))
-    return (found.join(near, "fingerprint", "left")
-            .withColumn("n_near", F.expr("if(doc_id % 50 = 0, n_near, null)")))
+    asked = found.where("doc_id % 50 = 0")
+    # Only the rows that ask are joined, so copies of a frequent text stay where they are.
+    rest = found.where("doc_id is null or doc_id % 50 != 0").withColumn("n_near", F.lit(None).cast("long"))
+    return asked.join(count_near(found, asked), "fingerprint").select(rest.columns).union(rest)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

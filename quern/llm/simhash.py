@@ -1,26 +1,28 @@
 """SimHash fingerprints of documents, and the search for near fingerprints.
 
-Every term of a text (a pair of neighbouring words) votes with its weight for or
-against each bit of the fingerprint, so texts with many terms in common get
-fingerprints that differ in few bits.
+Every term of a text (a word) votes with its weight for or against each bit of the
+fingerprint, so texts with many terms in common get fingerprints that differ in few
+bits.  Near fingerprints are found through tables keyed by their blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.llm.hashing import blocks, mix64, seed, word_hashes
 
 BITS = 128
-# Texts that share 80 % of their word pairs differ in 19 bits on average, and 99.5 % of them in at most 30.
-# Unrelated texts differ in 64 on average, and hardly ever in fewer than 40.
-RADIUS = 30
+# Nearly all copies with one word in twenty replaced differ in at most this many bits; unrelated texts differ in 64 on average.
+RADIUS = 23
+# Blocks of a fingerprint, each the key of a table.
+TABLES = 8
 
 
 def fingerprints(texts: Sequence[str | None]) -> np.ndarray:
@@ -32,8 +34,7 @@ def fingerprints(texts: Sequence[str | None]) -> np.ndarray:
             own = words[firsts[i]:firsts[i + 1]]
             if not len(own):
                 continue
-            terms = own[:-1] + own[1:] * np.uint64(3) if len(own) > 1 else own
-            terms, counts = np.unique(terms, return_counts=True)
+            terms, counts = np.unique(own, return_counts=True)
             votes = np.zeros(BITS)
             for a in range(0, len(terms), 8192):
                 part = terms[a:a + 8192]
@@ -106,38 +107,38 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                                  "edited_fingerprint string, near_edited double, near_next double"))
 
 
-def _signs(codes: Sequence[bytes]) -> np.ndarray:
-    """A row of 1 and -1 for the bits of each fingerprint."""
-    bits = np.unpackbits(np.frombuffer(b"".join(codes), np.uint8).reshape(-1, BITS // 8), axis=1)
-    return bits.astype(np.float32) * 2 - 1
+def _differing(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b))
 
 
-def _near_counts(batches: Iterator[pd.DataFrame], asked: list[bytes]) -> Iterator[pd.DataFrame]:
-    """Number of rows near each fingerprint in ``asked``, added up over a task."""
-    counts = np.zeros(len(asked), np.int64)
-    for batch in batches:
-        own, n = _signs(batch["code"]), batch["n"].to_numpy()
-        for a in range(0, len(asked), 4096):
-            # The product is the number of equal bits less that of the others.
-            rows, columns = np.nonzero(own @ _signs(asked[a:a + 4096]).T >= BITS - 2 * RADIUS)
-            np.add.at(counts, a + columns, n[rows])
-    held = np.flatnonzero(counts)
-    yield pd.DataFrame({"fingerprint": [asked[k].hex() for k in held], "n": counts[held]})
+def _blocks(fingerprint: str = "fingerprint") -> list[Column]:
+    """The fingerprint cut into ``TABLES`` whole numbers."""
+    digits = BITS // TABLES // 4
+    return [F.conv(F.substring(fingerprint, 1 + k * digits, digits), 16, 10).cast("int").alias(f"b{k}") for k in range(TABLES)]
 
 
 def count_near(fingerprint: DataFrame, queries: DataFrame) -> DataFrame:
-    """Number of rows whose fingerprint lies within ``RADIUS`` bits, for each fingerprint in ``queries``.
+    """Number of rows whose fingerprint lies within ``RADIUS`` bits, for each fingerprint in ``queries``
+    (``fingerprint``, ``n_near``).  Rows without a fingerprint count nowhere.
 
-    Every different fingerprint is compared with every query, so none is missed, and the
-    work grows with the product of their numbers.  At this radius, tables keyed by parts
-    of the fingerprint would have to look at a large share of the rows for each query.
-    Each task holds all queries, at 16 bytes each.
+    There is a table for each block of the fingerprint, keyed by that block.  Two fingerprints
+    within the radius have a block with at most ``RADIUS // TABLES`` different bits, so looking up
+    all keys that near in every table misses none.  A pair counts in the first such table only.
+    Fingerprints are first made distinct, so copies are looked up once and add to a count.
     """
-    asked = [bytes(r.code) for r in queries.selectExpr("unhex(fingerprint) as code").distinct().toLocalIterator()]
-    sent = fingerprint.sparkSession.sparkContext.broadcast(asked)
-
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _near_counts(batches, sent.value)
-
-    return (fingerprint.groupBy("fingerprint").agg(F.count("*").alias("n")).selectExpr("unhex(fingerprint) as code", "n")
-            .mapInPandas(counts, "fingerprint string, n long").groupBy("fingerprint").agg(F.sum("n").alias("n_near")))
+    flips = RADIUS // TABLES
+    width = BITS // TABLES
+    masks = [sum(1 << bit for bit in bits) for k in range(flips + 1) for bits in combinations(range(width), k)]
+    names = [f"b{k}" for k in range(TABLES)]
+
+    held = fingerprint.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n")).select("n", *_blocks())
+    tables = held.select("*", F.posexplode(F.array(*names)).alias("table", "key"))
+    asked = (queries.where("fingerprint is not null").select("fingerprint").distinct()
+             .select("fingerprint", *[c.alias(f"q{k}") for k, c in enumerate(_blocks())]))
+    probes = (asked.select("*", F.posexplode(F.array(*[f"q{k}" for k in range(TABLES)])).alias("table", "own"))
+              .select("*", F.explode(F.lit(masks)).alias("mask"))
+              .withColumn("key", F.col("own").bitwiseXOR(F.col("mask"))).drop("own", "mask"))
+    apart = [_differing(F.col(f"b{k}"), F.col(f"q{k}")) for k in range(TABLES)]
+    first = F.coalesce(*[F.when(bits <= flips, F.lit(k)) for k, bits in enumerate(apart)])
+    return (tables.join(probes, ["table", "key"]).where((sum(apart[1:], apart[0]) <= RADIUS) & (first == F.col("table")))
+            .groupBy("fingerprint").agg(F.sum("n").alias("n_near")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from quern.llm.simhash import count_near, fingerprints
+from quern.llm.simhash import BITS, RADIUS, count_near, fingerprints
 
 
 def test_copies_with_four_fifths_in_common_are_near(spark):
@@ -21,3 +21,17 @@ def test_copies_with_four_fifths_in_common_are_near(spark):
     assert len(near) == 400
     assert sum(n == 2 for n in near.values()) >= 390
     assert max(near.values()) == 2
+
+
+def test_counts_equal_brute_force(spark):
+    pick = random.Random(3)
+    codes = [0, (1 << BITS) - 1]
+    for _ in range(20):
+        centre = pick.getrandbits(BITS)
+        codes += [centre, centre]
+        for flips in range(RADIUS - 4, RADIUS + 4):
+            codes.append(centre ^ sum(1 << bit for bit in pick.sample(range(BITS), flips)))
+    rows = spark.createDataFrame([(f"{c:032x}",) for c in codes] + [(None,)], "fingerprint string")
+    got = {int(r.fingerprint, 16): r.n_near for r in count_near(rows, rows).collect()}
+    assert got == {c: sum((c ^ other).bit_count() <= RADIUS for other in codes) for c in codes}
+    assert count_near(rows.limit(0), rows.limit(0)).count() == 0
