@@ -140,5 +140,6 @@ def count_near(fingerprint: DataFrame, queries: DataFrame) -> DataFrame:
               .withColumn("key", F.col("own").bitwiseXOR(F.col("mask"))).drop("own", "mask"))
     apart = [_differing(F.col(f"b{k}"), F.col(f"q{k}")) for k in range(TABLES)]
     first = F.coalesce(*[F.when(bits <= flips, F.lit(k)) for k, bits in enumerate(apart)])
-    return (tables.join(probes, ["table", "key"]).where((sum(apart[1:], apart[0]) <= RADIUS) & (first == F.col("table")))
+    # Look-ups compress well, so Spark would take them for small and broadcast them.
+    return (tables.join(probes.hint("merge"), ["table", "key"]).where((sum(apart[1:], apart[0]) <= RADIUS) & (first == F.col("table")))
             .groupBy("fingerprint").agg(F.sum("n").alias("n_near")))
