@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|[^<]+|<", re.S)
+# A tag with a quote that nothing closes ends at the next sign >.
+BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+REST = re.compile(r".+", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,64 +37,90 @@ MAX_DEPTH = 150
 
 
 class Node:
-    __slots__ = ("children", "hidden", "tag")
+    __slots__ = ("children", "columns", "hidden", "rows", "tag")
 
-    def __init__(self, tag: str, hidden: bool = False):
-        self.tag, self.hidden, self.children = tag, hidden, []
+    def __init__(self, tag: str, attributes: str = ""):
+        self.tag, self.hidden, self.children = tag, tag in UNSEEN, []
+        self.columns = self.rows = 1
+        if attributes.strip():
+            given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+            self.hidden |= "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style", "")))
+            self.columns, self.rows = _span(given.get("colspan")), _span(given.get("rowspan"))
 
 
-def _is_hidden(tag: str, attributes: str) -> bool:
-    if tag in UNSEEN:
-        return True
-    if not attributes.strip():
-        return False
-    given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    return "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style", "")))
+def _span(value: str | None) -> int:
+    """Columns or rows that a cell covers; what is no number from 1 to 1000 counts as the nearest one."""
+    return min(1000, max(1, int(value[:9]))) if value and value.isascii() and value.isdigit() else 1
 
 
 def parse(source: str) -> Node:
     """Tree of the page, with tags that authors may leave out put in.
 
-    Elements nested deeper than ``MAX_DEPTH`` become children of the last one within it.
+    Elements nested deeper than ``MAX_DEPTH`` pass what they hold to the last one within it,
+    unless they are hidden.
     """
     root = Node("html")
-    stack, at = [root], 0
-    while match := TOKEN.match(source, at):
+    stack, at, last, broken = [root], 0, source.rfind(">"), False
+    opened: Counter[str] = Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(node.tag for node in stack[depth:])
+        del stack[depth:]
+
+    while at < len(source):
+        if at > last and not source.startswith("<!--", at):
+            # No tag ends after this place.
+            end = source.find("<!--", at)
+            match = REST.match(source, at, end if end > 0 else len(source))
+        else:
+            match = (broken and BROKEN_TAG.match(source, at)) or TOKEN.match(source, at)
+            if match[0] == "<" and (tag := BROKEN_TAG.match(source, at)):
+                match, broken = tag, True
         at = match.end()
+        if match.re.groups == 0:
+            while stack[-1].tag == "head" and match[0].strip():
+                close(len(stack) - 1)
+            stack[-1].children.append(html.unescape(match[0]))
+            continue
         tag = (match[2] or "").lower()
         if not tag:
             if not match[0].startswith(("<!", "<?")):
                 while stack[-1].tag == "head" and match[0].strip():
-                    stack.pop()
+                    close(len(stack) - 1)
                 stack[-1].children.append(html.unescape(match[0]))
             continue
         if match[1]:
-            if any(node.tag == tag for node in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            if opened[tag] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag))
             continue
         while stack[-1].tag == "head" and tag not in HEAD:
-            stack.pop()
+            close(len(stack) - 1)
         ends, until = IMPLIED.get(tag, ("", ""))
         if tag in BLOCKS and tag not in IMPLIED:
             ends, until = "p", "table td th li dd button"
+        ends, until = ends.split(), until.split()
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in until.split():
+            if stack[depth].tag in until or not any(opened[end] > 0 for end in ends):
                 break
-            if stack[depth].tag in ends.split():
-                del stack[depth:]
+            if stack[depth].tag in ends:
+                close(depth)
         if tag in ("td", "th") and (stack[-1].tag == "table" or stack[-1].tag in GROUPS):
             row = Node("tr")
             stack[-1].children.append(row)
             stack.append(row)
-        node = Node(tag, _is_hidden(tag, match[3]))
+            opened["tr"] += 1
+        node = Node(tag, match[3])
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
             node.children.append(html.unescape(source[at:end.start() if end else len(source)]))
             at = end.end() if end else len(source)
-        elif tag not in VOID and not match[3].endswith("/") and len(stack) < MAX_DEPTH:
+        elif tag not in VOID and not match[3].endswith("/"):
+            if len(stack) >= MAX_DEPTH:
+                deep, node = node, Node(tag)
+                node.children = deep.children if deep.hidden else stack[-1].children
             stack.append(node)
+            opened[tag] += 1
     return root
 
 
@@ -147,21 +177,39 @@ def _render_table(table: Node, out: _Lines) -> None:
     rows, stray = [], Node("div")
     stray.children = list(_stray(table))
     _render(stray, out)
+    below: dict[int, int] = {}  # for each column, how many of the next rows a cell from above covers
     for row in _rows(table):
         out.end_line()
         if row.tag == "caption":
             _render(row, out)
             continue
-        cells = [c for c in row.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden]
-        if not cells:
-            continue
-        rows.append([layout(cell).split("\n") for cell in cells])
-    widths = [max((len(line) for row in rows if k < len(row) for line in row[k]), default=0)
-              for k in range(max(map(len, rows), default=0))]
+        cells, column = [], 0
+        for cell in row.children:
+            if not isinstance(cell, Node) or cell.tag not in ("td", "th") or cell.hidden:
+                continue
+            while below.get(column, 0) > 0:
+                column += 1
+            cells.append((column, cell.columns, layout(cell).split("\n")))
+            for _ in range(cell.columns):
+                below[column] = cell.rows
+                column += 1
+        for column in below:
+            below[column] -= 1
+        if cells:
+            rows.append(cells)
+    widths = [0] * (1 + max((column for row in rows for column, _, _ in row), default=-1))
+    # Cells of one column set the widths; where a wider cell needs more room, its last column grows.
+    for wide in (False, True):
+        for column, columns, lines in (cell for row in rows for cell in row if (cell[1] > 1) == wide):
+            covered = widths[column:column + columns]
+            missing = max(map(len, lines)) - sum(covered) - 2 * (len(covered) - 1)
+            widths[column + len(covered) - 1] += max(0, missing)
+    starts = [sum(widths[:k]) + 2 * k for k in range(len(widths))]
     for row in rows:
-        for k in range(max(map(len, row))):
+        for k in range(max(len(lines) for _, _, lines in row)):
             out.end_line()
-            out.line = "  ".join((cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths, strict=False))
+            for column, _, lines in row:
+                out.line = out.line.ljust(starts[column]) + (lines[k] if k < len(lines) else "")
     out.end_line()
 
 
