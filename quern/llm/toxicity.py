@@ -92,6 +92,8 @@ def make_lexicon(terms: dict[str, float]) -> Lexicon:
     for term in raw:
         if len(term) >= FUZZY_LETTERS:
             half = len(term) // 2
+            while term[half] & 0xC0 == 0x80:  # inside a letter of several bytes
+                half -= 1
             halves.setdefault((True, half), []).append(term[:half])
             halves.setdefault((False, len(term) - half), []).append(term[half:])
     gaps = {f"{t[:i]}\0{t[i + 1:]}": t for t in sorted(terms, key=terms.get) if len(t) >= DISGUISED_LETTERS for i in range(len(t))}

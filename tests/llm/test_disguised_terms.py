@@ -19,3 +19,8 @@ def test_digits_and_signs_do_not_hide_terms(text, weight):
 
 def test_a_term_is_counted_once():
     assert text_features(["moron-like"], LEXICON, _matcher(LEXICON))[0].tolist()[1:4] == [4, 0, 0]
+
+
+def test_accents_may_be_left_out():
+    lexicon = make_lexicon({"blöde": 4.0, "ñoño": 3.0, "éééé": 2.0})
+    assert text_features(["so blode", "ñono du", "eééé"], lexicon, _matcher(lexicon))[:2, 3].tolist() == [4, 0]
