@@ -62,3 +62,18 @@ TEXTS = {
 def test_standard_texts(spark):
     docs = spark.createDataFrame(list(enumerate([*TEXTS.values(), LATER])), "doc_id long, text string")
     assert [r.license for r in scan_licenses(docs).orderBy("doc_id").collect()] == [*TEXTS, "GPL-2.0-or-later"]
+
+
+def test_titles_tags_and_sentences_that_only_hold_the_word(spark):
+    lines = {
+        "SPDX-License-Identifier: MIT": "MIT", "MIT License": "MIT", "BSD 3-Clause License": "BSD-3-Clause",
+        "Licensed under the Apache License 2.0": "Apache-2.0", "Apache License\nVersion 2.0, January 2004": "Apache-2.0",
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later",
+        "SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1", "Released under the GPLv2.": "GPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This file is licensed under the Example Terms.": "unknown-license",
+        "You need a license to drive a car.": None, "Her licence expired.": None, "": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {list(lines)[r.doc_id]: r.license for r in scan_licenses(docs).collect()} == lines
