@@ -15,6 +15,11 @@ from quern.session import cut_lineage
 
 # A run of key characters with a digit in it, not inside a longer run.  The sign = only ends one, so NAME=value gives the value.
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,200}[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
+# Signed web tokens, passwords in addresses and quoted passwords: their place alone tells what they are.
+CERTAIN = "|".join([
+    r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}",
+    r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s@/\"']{4,}(?=@)",
+    r"(?<=[\"'])(?<=(?i:password|passwd|passphrase|pwd)[\"']?\s{0,3}[=:]\s{0,3}[\"'])[^\s\"']{6,}(?=[\"'])"])
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|auth|credential)\W{0,4}$"
 KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9]{20,}|xox[abp]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35})$"
 FEATURES = ["size", "transitions", "digits", "capitals", "distinct", "coverage", "in_path", "named", "assigned", "quoted"]
@@ -28,19 +33,21 @@ MASK = "[SECRET]"
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Possible secrets of every document with the features that tell real ones from others.
 
-    Returns ``doc_id``, ``candidate``, ``before`` (text in front of its first place) and
-    ``FEATURES``.  A candidate that a document repeats is returned once.  Missing and
+    Returns ``doc_id``, ``candidate``, ``certain`` (one of the forms of ``CERTAIN``), ``before``
+    (text in front of its first place) and ``FEATURES``.  A candidate that a document repeats is returned once.  Missing and
     empty texts have none.
     """
-    hits = (docs.select("doc_id", "text", F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("found"))
+    hits = (docs.select("doc_id", "text", F.array_distinct(F.regexp_extract_all("text", F.lit(f"{CERTAIN}|{CANDIDATE}"), F.lit(0))).alias("found"))
             .where("size(found) > 0"))
     # The dictionary has the words that stand alone in enough documents; parts of keys do not count.
     least = max(WORD_DOCUMENTS, docs.count() * WORD_SHARE)
     words = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
              .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("word"))
-    found = cut_lineage(hits.select("doc_id", "text", F.explode("found").alias("candidate")).withColumn(
+    found = cut_lineage(hits.select(
+        "doc_id", "text", F.regexp_extract_all("text", F.lit(CERTAIN), F.lit(0)).alias("sure"), F.explode("found").alias("candidate")).withColumn(
         "at", F.expr("locate(candidate, text)")).select(
-            "doc_id", "candidate", F.expr("substring(text, greatest(1, at - 24), least(24, at - 1))").alias("before"),
+            "doc_id", "candidate", F.expr("array_contains(sure, candidate)").alias("certain"),
+            F.expr("substring(text, greatest(1, at - 24), least(24, at - 1))").alias("before"),
             F.expr("substring(text, at + length(candidate), 1)").alias("after")))
     known = (found.select("candidate").distinct()
              .select("candidate", F.explode(F.expr("regexp_extract_all(lower(candidate), '[a-z]{3,}', 0)")).alias("word"))
@@ -51,7 +58,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         return F.regexp_count("candidate", F.lit(pattern)) / size
 
     return found.join(known, "candidate", "left").select(
-        "doc_id", "candidate", "before", size.cast("double").alias("size"),
+        "doc_id", "candidate", "certain", "before", size.cast("double").alias("size"),
         share("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])").alias("transitions"),
         share("[0-9]").alias("digits"), share("[A-Z]").alias("capitals"),
         (F.size(F.array_distinct(F.split("candidate", ""))) / size).alias("distinct"),
@@ -93,17 +100,19 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
     ``labelled`` has findings with ``FEATURES`` and ``label``; by default the certain ones
     among the candidates are used.  Without examples of both kinds, a candidate counts as a
-    secret if a credential's name or a known format says so.
+    secret if a credential's name or a known format says so.  ``certain`` ones always do,
+    and the forest does not learn from them.
     """
     candidates = cut_lineage(find_candidates(docs))
-    model = learn_secrets(label_findings(candidates) if labelled is None else labelled)
+    model = learn_secrets(label_findings(candidates.where("not certain")) if labelled is None else labelled)
     if model is None:
         sure = (F.col("named") == 1) | F.col("candidate").rlike(KNOWN_FORMAT)
         scored = candidates.withColumn("probability", sure.cast("double"))
     else:
         scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    return scored.select("doc_id", "candidate", "before", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
+    scored = scored.withColumn("probability", F.when(F.col("certain"), 1.0).otherwise(F.col("probability")))
+    return scored.select("doc_id", "candidate", "certain", "before", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
@@ -113,7 +122,10 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     found = (scan_secrets(rows.select(F.col("_row").alias("doc_id"), "text")).where("is_secret").groupBy(F.col("doc_id").alias("_row"))
-             .agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), asc=False).alias("_secrets")))
-    masked = F.expr(f"aggregate(_secrets.candidate, text, (t, s) -> replace(t, s, '{MASK}'))")
-    return rows.join(found, "_row", "left").withColumn(
+             .agg(F.sort_array(F.collect_set(
+                 F.when(~F.col("certain"), F.struct(F.length("candidate").alias("n"), "candidate"))), asc=False).alias("_secrets")))
+    # What only its place gives away is masked there alone, as a password may be a usual word.
+    placed = rows.join(found, "_row", "left").withColumn("_text", F.when(F.col("_secrets").isNotNull(), F.regexp_replace("text", CERTAIN, MASK)))
+    masked = F.expr(f"aggregate(_secrets.candidate, _text, (t, s) -> replace(t, s, '{MASK}'))")
+    return placed.withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
