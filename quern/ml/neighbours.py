@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ from quern.ml.models import fit_kmeans
 # Vectors that centres are fitted on, and vectors that the number of cells to search is measured on.
 FITTED_ROWS, MEASURED_ROWS = 50_000, 200
 COMPARED_AT_ONCE = 1 << 22
+# Vectors of one part in a search, and parts at least, which keep all cores busy.
+PART_ROWS, LEAST_PARTS = 100_000, 8
+STRIPS = 32
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,38 +96,96 @@ def write_index(vectors: DataFrame, path: str, k: int = 10, recall: float = 0.97
     spark.createDataFrame([(searched,)], "cells int").write.mode("overwrite").parquet(f"{path}/searched")
 
 
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _lowest(values: np.ndarray, count: int) -> np.ndarray:
+    """Columns of the ``count`` lowest values of each row, in any order."""
+    width = values.shape[1] // STRIPS
+    if width <= 2 * count:
+        return np.argpartition(values, min(count, values.shape[1]) - 1, axis=1)[:, :count]
+    # Columns that are ``width`` apart form a set.  The lowest values lie in the sets with the lowest minima.
+    minima = values[:, :STRIPS * width].reshape(len(values), STRIPS, width).min(axis=1)
+    sets = np.argpartition(minima, count - 1, axis=1)[:, :count]
+    rest = np.arange(STRIPS * width, values.shape[1])
+    columns = np.hstack([*(sets + i * width for i in range(STRIPS)), np.broadcast_to(rest, (len(values), len(rest)))])
+    best = np.argpartition(np.take_along_axis(values, columns, axis=1), count - 1, axis=1)[:, :count]
+    return np.take_along_axis(columns, best, axis=1)
+
+
+def _search_cells(stored: pa.Table, asking: pa.Table, centres: np.ndarray, searched: int, count: int) -> pa.Table:
+    """The ``count`` nearest of ``stored`` for each of ``asking``, one row for each, with exact distances.
+
+    Vectors with the same nearest centre are looked up together, in all cells that any of them needs.
+    """
+    names, near, sizes, distances, places = asking["asked"].to_numpy(), [], [], [], []
+    if len(stored) and len(asking):
+        asked, order = _matrix(asking["embedding"]), np.argsort(stored["cell"].to_numpy(), kind="stable")
+        points = _matrix(stored["embedding"])[order]
+        lengths, cells = (points ** 2).sum(axis=1), stored["cell"].to_numpy()[order]
+        step = max(1, COMPARED_AT_ONCE // max(len(centres), len(points)))
+        home = np.concatenate([_distances(asked[i:i + step], centres).argmin(axis=1) for i in range(0, len(asked), step)])
+        alike = np.argsort(home, kind="stable")
+        for group in np.split(alike, np.flatnonzero(np.diff(home[alike])) + 1):
+            for start in range(0, len(group), step):
+                rows = group[start:start + step]
+                part, wanted = asked[rows], np.zeros(len(centres), bool)
+                wanted[np.argpartition(_distances(part, centres), searched - 1, axis=1)[:, :searched]] = True
+                own = slice(None) if wanted.all() else np.flatnonzero(wanted[cells])
+                compared = points[own]
+                if not len(compared):
+                    continue
+                # The length of the asked vector is the same for all, so it does not change the order.
+                apart = (-2 * part) @ compared.T
+                apart += lengths[own]
+                best = _lowest(apart, count)
+                distances.append(np.sqrt(((part[:, None] - compared[best]) ** 2).sum(axis=2)).ravel())
+                places.append(order[own][best].ravel())
+                near.append(names[rows])
+                sizes.append(np.full(len(rows), best.shape[1]))
+    ends = np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int32)
+    ids = stored["ids"].combine_chunks().take(pa.array(np.concatenate([np.empty(0, np.int64), *places])))
+    found = pa.StructArray.from_arrays([pa.array(np.concatenate([np.empty(0), *distances])), ids], ["distance", "ids"])
+    return pa.table({"asked": np.concatenate([np.empty(0, np.int64), *near]), "near": pa.ListArray.from_arrays(pa.array(ends), found)})
+
+
 def search_index(spark: SparkSession, path: str, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest stored vectors of each row of ``queries`` (``vec_id``, ``embedding``).
 
     Returns ``vec_id``, ``rank``, ``neighbour_id`` and ``distance``.  A stored vector with the query's own
     vec_id is no neighbour.  ``k`` is at most that of the index.
+
+    Stored and asked vectors are dealt into parts of bounded size, and each task searches one part for
+    another.  So a vector is copied once for each part, not for each of the cells to search.
     """
-    stored, schema = spark.read.parquet(f"{path}/vectors"), "asked long, distance double, ids array<long>, cell int"
-    if stored.isEmpty():
+    stored = spark.read.parquet(f"{path}/vectors")
+    total = stored.count()
+    if total == 0:
         return spark.createDataFrame([], "vec_id long, rank int, neighbour_id long, distance double")
     # The centres are about as many as the root of the number of vectors.
     centres = np.array([r.centre for r in spark.read.parquet(f"{path}/centres").orderBy("cell").collect()])
     searched = spark.read.parquet(f"{path}/searched").first().cells
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                near = np.argpartition(_distances(np.stack(batch["embedding"]), centres), searched - 1, axis=1)[:, :searched]
-                yield batch.loc[batch.index.repeat(searched)].assign(cell=near.ravel())
+    def search(vectors: pa.Table, asking: pa.Table) -> pa.Table:
+        return _search_cells(vectors, asking, centres, searched, k + 1)
 
-    def compare(cell: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if cell.empty or asking.empty:
-            return pd.DataFrame({"asked": [], "distance": [], "ids": [], "cell": []})
-        return _nearest(cell, np.stack(asking["embedding"]), asking["asked"].to_numpy(), k + 1)
+    def parts(rows: int) -> int:
+        return max(LEAST_PARTS, -(-rows // PART_ROWS))
 
+    stored_parts, asking_parts = parts(total), parts(queries.count())
+    vectors = stored.select("*", F.pmod(F.xxhash64("embedding"), F.lit(stored_parts)).cast("int").alias("part"),
+                            F.explode(F.sequence(F.lit(0), F.lit(asking_parts - 1))).alias("asking_part"))
     # Equal queries are searched once.
-    different = queries.select("embedding").distinct().withColumn("asked", F.xxhash64("embedding"))
-    asking = different.mapInPandas(deal, "embedding array<double>, asked long, cell int")
-    found = _keep_nearest(stored.groupBy("cell").cogroup(asking.groupBy("cell")).applyInPandas(compare, schema), k + 1)
-    near = found.select("asked", "distance", F.explode("ids").alias("neighbour_id"))
-    first = Window.partitionBy("asked").orderBy("distance", "neighbour_id")
-    near = near.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k + 1)
-    lists = near.groupBy("asked").agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("near"))
+    asking = queries.select("embedding").distinct().withColumn("asked", F.xxhash64("embedding")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(stored_parts - 1))).alias("part"),
+        F.pmod("asked", F.lit(asking_parts)).cast("int").alias("asking_part"))
+    found = vectors.groupBy("part", "asking_part").cogroup(asking.groupBy("part", "asking_part")).applyInArrow(
+        search, "asked long, near array<struct<distance: double, ids: array<long>>>")
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k + 1)
+    lists = found.groupBy("asked").agg(nearest.alias("near")).select("asked", F.slice(F.sort_array(F.flatten(F.transform(
+        "near", lambda n: F.transform(n["ids"], lambda i: F.struct(n["distance"].alias("distance"), i.alias("neighbour_id")))))),
+        1, k + 1).alias("near"))
     return (queries.withColumn("asked", F.xxhash64("embedding")).join(lists, "asked")
             .select("vec_id", F.posexplode(F.slice(F.filter("near", lambda n: n["neighbour_id"] != F.col("vec_id")), 1, k)).alias("pos", "of"))
             .select("vec_id", (F.col("pos") + 1).alias("rank"), "of.neighbour_id", "of.distance"))
