@@ -85,10 +85,13 @@ def parse_svm_text(df: DataFrame, line: str = "line", materialize: bool = True)
 
 
 def with_width(parsed: DataFrame, group: str) -> DataFrame:
-    """Add ``width`` = the largest 1-based index over the parsed rows of each group (0 if none)."""
+    """Add ``width`` = the largest 1-based index over the parsed rows of each group (0 if none).
+
+    There are few groups, so every task gets all widths.  A join by group would put all rows of a group into one task.
+    """
     widths = parsed.groupBy(group).agg(
         F.coalesce(F.max(F.array_max("indices") + 1), F.lit(0)).cast("int").alias("width"))
-    return join_lookup(parsed, widths, group, how="left", check_unique=False)
+    return join_lookup(parsed, F.broadcast(widths), group, how="left", check_unique=False)
 
 
 def sparse_features(df: DataFrame, path: str, output: str = "features") -> DataFrame:

@@ -78,3 +78,14 @@ def test_libsvm_round_trip(spark, tmp_path):
     mine = vectors.collect()
     key = lambda r: (r.label, tuple(r.features.toArray().tolist()))
     assert sorted(map(key, back)) == sorted(map(key, mine))
+
+
+def test_rows_of_one_dataset_stay_in_several_tasks(spark):
+    rows = spark.range(400, numPartitions=8).selectExpr("'d' as dataset", "array(int(id)) as indices")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables whose size is not known to be small
+    try:
+        found = with_width(rows, "dataset").groupBy(F.spark_partition_id(), "width").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(found) == 8 and {r.width for r in found} == {400}
