@@ -62,22 +62,32 @@ def build_trie(terms: Sequence[str]) -> dict:
 def terms_within(word: str, trie: dict, edits: int = 1) -> list[str]:
     """Terms of the trie within so many insertions, deletions or substitutions of ``word``.
 
-    The automaton's state is the row of edit distances for the path so far; paths
-    whose row has no value within the bound are left at once.
+    The automaton's state is a place in the word and the number of edits left.  Once none
+    is left, only the rest of the word itself can lead to a term.
     """
-    found, stack = [], [(trie, list(range(len(word) + 1)))]
+    found, stack = set(), [(trie, 0, edits)]
     while stack:
-        node, row = stack.pop()
+        node, at, left = stack.pop()
+        if not left:
+            for letter in word[at:]:
+                node = node.get(letter)
+                if node is None:
+                    break
+            else:
+                if "" in node:
+                    found.add(node[""])
+            continue
+        own = word[at:at + 1]
+        if own:
+            stack.append((node, at + 1, left - 1))
+        elif "" in node:
+            found.add(node[""])
         for letter, child in node.items():
             if letter == "":
-                if row[-1] <= edits:
-                    found.append(child)
                 continue
-            new = [row[0] + 1]
-            for i, own in enumerate(word):
-                new.append(min(new[i] + 1, row[i + 1] + 1, row[i] + (own != letter)))
-            if min(new) <= edits:
-                stack.append((child, new))
+            stack.append((child, at, left - 1))
+            if own:
+                stack.append((child, at + 1, left - (letter != own)))
     return sorted(found)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quern.llm.toxicity import _matcher, make_lexicon, text_features
+from quern.llm.toxicity import _matcher, build_trie, make_lexicon, terms_within, text_features
 
 LEXICON = make_lexicon({"moron": 4.0, "stupid": 5.0, "scum": 6.0, "hell": 3.0})
 
@@ -24,3 +24,21 @@ def test_a_term_is_counted_once():
 def test_accents_may_be_left_out():
     lexicon = make_lexicon({"blöde": 4.0, "ñoño": 3.0, "éééé": 2.0})
     assert text_features(["so blode", "ñono du", "eééé"], lexicon, _matcher(lexicon))[:2, 3].tolist() == [4, 0]
+
+
+def test_only_the_word_itself_opens_branches():
+    opened = []
+
+    class Node(dict):
+        def items(self):
+            opened.append(self)
+            return super().items()
+
+    def counted(node):
+        return Node({letter: child if letter == "" else counted(child) for letter, child in node.items()})
+
+    word = "abcdefghijkl"
+    close = [f"{word[:i]}z{word[i + 1:]}" for i in range(len(word))]
+    trie = counted(build_trie(close + [f"{word[:i]}zz{word[i + 2:]}" for i in range(len(word) - 1)]))
+    assert terms_within(word, trie) == sorted(close)
+    assert len(opened) <= len(word) + 1
