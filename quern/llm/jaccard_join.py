@@ -21,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,7 @@ def _parity_sketch(tokens: np.ndarray) -> np.ndarray:
 NAMED = {"doc_id": "long", "n_shingles": "long", "node": "long", "low1": "long", "low2": "long"}
 PREFIXES = {"doc_id": "long", "node": "long", "n_shingles": "long",
             "prefix": "array<int>", "prefix2": "array<int>", "sketch": "array<long>"}
+LINKS = {"a": "long", "b": "long", "border": "long", "node": "long", "tokens": "binary", "x": "long"}
 
 
 def _schema(columns: dict[str, str]) -> str:
@@ -155,7 +157,12 @@ def _link_neighbours(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[
 
     Sets that already belong together are not compared, so a large group costs little
     more than a comparison for each of its sets.
+
+    A large group may go on in the next task.  The first and last sets of each task are
+    therefore returned too, with the number of the border between tasks that they lie at.
     """
+    task = TaskContext.get().partitionId()
+    begin: list[tuple[int, bytes, int]] = []
     recent: deque[tuple[int, np.ndarray]] = deque(maxlen=NEIGHBOURS)
     roots: dict[int, int] = {}
     shared = None
@@ -172,15 +179,19 @@ def _link_neighbours(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[
                 shared = low
                 recent.clear()
                 roots.clear()
+            if not begin or (len(begin) < NEIGHBOURS // 2 and low == begin[0][2]):
+                begin.append((node, packed, low))
             tokens = _unpack(packed)
             roots.setdefault(node, node)
             for other, theirs in reversed(recent):
                 a, b = root(node), root(other)
                 if a != b and _similar(tokens, theirs, percent):
-                    links.append((node, b))
+                    links.append((node, b, None, None, None, None))
                     roots[a] = b
             recent.append((node, tokens))
-        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        yield _frame(links, LINKS)
+    end = [(node, _pack(tokens), shared) for node, tokens in list(recent)[-(NEIGHBOURS // 2):]]
+    yield _frame([(None, None, task, *row) for row in begin] + [(None, None, task + 1, *row) for row in end], LINKS)
 
 
 def _verify(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
@@ -236,10 +247,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     near = cut_lineage(
         _sets_of(docs, lows, size).join(lows, "node")
         .repartitionByRange("pass", "x", "y", "node").sortWithinPartitions("pass", "x", "y", "node")
-        .select("node", "tokens", "x").mapInPandas(partial(_link_neighbours, percent=percent), "a long, b long"))
+        .select("node", "tokens", "x").mapInPandas(partial(_link_neighbours, percent=percent), _schema(LINKS)))
+    # The same at the borders between tasks, or a large group would fall apart into one component for each task.
+    borders = (near.where("border is not null").repartition("border").sortWithinPartitions("border", "x", "node")
+               .select("node", "tokens", "x").mapInPandas(partial(_link_neighbours, percent=percent), _schema(LINKS)))
+    links = near.union(borders).where("a is not null").select("a", "b")
 
     # What is still unknown: links between the components found so far.
-    parts = cut_lineage(known.join(connected_components(near).withColumnRenamed("id", "node"), "node", "left")
+    parts = cut_lineage(known.join(connected_components(links).withColumnRenamed("id", "node"), "node", "left")
                         .select("node", "doc_id", F.coalesce("component", "node").alias("part")))
     nodes = cut_lineage(docs.mapInPandas(prefixes, _schema(PREFIXES)).join(parts, ["node", "doc_id"])
                         .dropDuplicates(["node", "doc_id"]))
