@@ -9,7 +9,6 @@ rating, and one movie holds about a tenth of all events.  A re-rating of a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from quern.functions.expressions import seeded_uniform
 from quern.ml.features import split_by_key
 from quern.ml.models import fit_als
+from quern.ml.recommend import best_new_items
 from quern.operators.dedupe import first_per_key
 from quern.operators.joins import join_lookup
 from quern.operators.ordering import dense_positions, file_order_positions
@@ -451,26 +451,15 @@ def coded_pairs(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
 
 def recommend_movies(spark: SparkSession, base_dir: str, out_dir: str | None = None, count: int = 10,
                      seed: int = 42) -> DataFrame:
-    """The movies that each user has not rated and would rate highest by a factorisation of all ratings.
-
-    A user with n ratings needs the best ``count`` + n movies, as n of them may be rated
-    already.  Users are therefore served in classes of similar n, which keeps the
-    lists of the many less active users short.
-    """
+    """The movies that each user has not rated and would rate highest by a factorisation of all ratings."""
     root = job_dir(spark, "recommend_movies", base_dir, out_dir)
     pairs = coded_pairs(spark, base_dir, root)
-    model = fit_als(pairs, "user_idx", "movie_idx", "rating", seed=seed)
-    users = pairs.groupBy("user_idx").agg(F.ceil(F.log(8.0, F.count(F.lit(1)))).cast("int").alias("class"))
-    classes = [row[0] for row in users.select("class").distinct().orderBy("class").collect()]
-    if not classes:
+    if pairs.isEmpty():
         return spark.createDataFrame([], "user_id long, rank int, movie_id long, predicted_rating double, title string")
-    best = reduce(DataFrame.union, [
-        model.recommendForUserSubset(users.where(F.col("class") == c), count + 8 ** c) for c in classes])
-    ahead = (best.select("user_idx", F.inline("recommendations"))
-             .join(pairs.select("user_idx", "movie_idx"), ["user_idx", "movie_idx"], "left_anti")
-             .withColumn("rank", F.row_number().over(Window.partitionBy("user_idx").orderBy(F.desc("rating"), "movie_idx")))
-             .where(F.col("rank") <= count))
-    return (ahead.join(pairs.select("user_idx", "user_id").distinct(), "user_idx")
+    model = fit_als(pairs, "user_idx", "movie_idx", "rating", seed=seed)
+    best = best_new_items(model.userFactors, model.itemFactors, pairs.selectExpr("user_idx as user", "movie_idx as item"), count)
+    return (best.withColumnsRenamed({"user": "user_idx", "item": "movie_idx"})
+            .join(pairs.select("user_idx", "user_id").distinct(), "user_idx")
             .join(pairs.select("movie_idx", "movie_id").distinct(), "movie_idx")
             .join(movies(spark, base_dir).select("movie_id", "title"), "movie_id", "left")
-            .select("user_id", "rank", "movie_id", F.col("rating").cast("double").alias("predicted_rating"), "title"))
+            .select("user_id", "rank", "movie_id", F.col("score").cast("double").alias("predicted_rating"), "title"))
